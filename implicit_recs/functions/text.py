@@ -9,7 +9,7 @@ staying inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An integer field: an optional sign and ASCII digits, nothing else.
@@ -57,3 +57,13 @@ def valid_int32_text(text: Column) -> Column:
 def parse_int32(text: Column) -> Column:
     """The int value of ``text``, or null when it is not a valid integer field."""
     return F.when(text.rlike(INT_TEXT_PATTERN), text.try_cast("int"))
+
+
+def with_fields(lines: DataFrame, delimiter: str, column: str = "_fields") -> DataFrame:
+    """Add the ``jvm_split`` fields of ``line`` as an array column, computed once per line.
+
+    The split sits in a one-element generator, so the optimizer cannot inline it
+    into every filter and projection that reads a field; without that barrier a
+    validity check over several fields would split the line once per reference.
+    """
+    return lines.select("*", F.explode(F.array(jvm_split(F.col("line"), delimiter))).alias(column))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from implicit_recs.functions.text import jvm_split, parse_int32
+from implicit_recs.functions.text import with_fields, parse_int32
 from implicit_recs.sources.ingest import DROP, REJECT, Ingested, tag
 
 ALIAS_COLUMNS = ("line_id", "alias", "canonical")
@@ -21,11 +21,12 @@ def read_aliases_strict(lines: DataFrame) -> Ingested:
     A line with an empty first field is skipped.  Any other line that is not
     two good integers (blank lines and three-field lines included) is rejected.
     """
-    fields = jvm_split(F.col("line"), "\t")
+    split = with_fields(lines, "\t")
+    fields = F.col("_fields")
     alias = parse_int32(F.get(fields, 0))
     canonical = parse_int32(F.get(fields, 1))
     return tag(
-        lines,
+        split,
         {"line_id": F.col("line_id"), "alias": alias, "canonical": canonical},
         [
             (F.col("line").isNull(), REJECT, "null line"),
@@ -33,6 +34,7 @@ def read_aliases_strict(lines: DataFrame) -> Ingested:
             (F.get(fields, 0) == "", DROP, "empty alias"),
             (alias.isNull() | canonical.isNull(), REJECT, "not an integer"),
         ],
+        source_columns=tuple(lines.columns),
     )
 
 
@@ -42,11 +44,12 @@ def read_aliases_loose(lines: DataFrame) -> Ingested:
     Lines with an empty first field, blank lines included, are skipped.  A
     line with no fields, a missing target or a bad integer is rejected.
     """
-    fields = jvm_split(F.col("line"), "\t")
+    split = with_fields(lines, "\t")
+    fields = F.col("_fields")
     alias = parse_int32(F.get(fields, 0))
     canonical = parse_int32(F.get(fields, 1))
     return tag(
-        lines,
+        split,
         {"line_id": F.col("line_id"), "alias": alias, "canonical": canonical},
         [
             (F.col("line").isNull(), REJECT, "null line"),
@@ -55,4 +58,5 @@ def read_aliases_loose(lines: DataFrame) -> Ingested:
             (F.size(fields) < 2, REJECT, "missing target"),
             (alias.isNull() | canonical.isNull(), REJECT, "not an integer"),
         ],
+        source_columns=tuple(lines.columns),
     )

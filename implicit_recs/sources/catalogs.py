@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from implicit_recs.functions.text import jvm_split, jvm_trim, parse_int32
+from implicit_recs.functions.text import with_fields, jvm_trim, parse_int32
 from implicit_recs.sources.ingest import DROP, REJECT, Ingested, tag
 
 
@@ -19,16 +19,18 @@ def read_catalog_first_tab(lines: DataFrame, name_column: str = "name") -> Inges
 
     Lines without a tab or with a bad id are skipped; nothing is rejected.
     """
-    parts = F.split(F.col("line"), "\t", 2)
+    split = lines.select("*", F.explode(F.array(F.split(F.col("line"), "\t", 2))).alias("_fields"))
+    parts = F.col("_fields")
     item = parse_int32(F.get(parts, 0))
     return tag(
-        lines,
+        split,
         {"id": item, name_column: jvm_trim(F.get(parts, 1))},
         [
             (F.col("line").isNull(), DROP, "null line"),
             (F.size(parts) < 2, DROP, "no tab"),
             (item.isNull(), DROP, "bad id"),
         ],
+        source_columns=tuple(lines.columns),
     )
 
 
@@ -38,10 +40,11 @@ def read_catalog_second_field(lines: DataFrame, name_column: str = "name") -> In
     A one-field line is skipped; a line of tabs only has no fields and is
     rejected.
     """
-    fields = jvm_split(F.col("line"), "\t")
+    split = with_fields(lines, "\t")
+    fields = F.col("_fields")
     item = parse_int32(F.get(fields, 0))
     return tag(
-        lines,
+        split,
         {"id": item, name_column: jvm_trim(F.get(fields, 1))},
         [
             (F.col("line").isNull(), REJECT, "null line"),
@@ -49,21 +52,24 @@ def read_catalog_second_field(lines: DataFrame, name_column: str = "name") -> In
             (F.size(fields) == 1, DROP, "one field"),
             (item.isNull(), DROP, "bad id"),
         ],
+        source_columns=tuple(lines.columns),
     )
 
 
 def read_catalog_two_fields(lines: DataFrame, name_column: str = "name") -> Ingested:
     """Only lines of exactly two fields are kept; nothing is rejected."""
-    fields = jvm_split(F.col("line"), "\t")
+    split = with_fields(lines, "\t")
+    fields = F.col("_fields")
     item = parse_int32(F.get(fields, 0))
     return tag(
-        lines,
+        split,
         {"id": item, name_column: jvm_trim(F.get(fields, 1))},
         [
             (F.col("line").isNull(), DROP, "null line"),
             (F.size(fields) != 2, DROP, "not two fields"),
             (item.isNull(), DROP, "bad id"),
         ],
+        source_columns=tuple(lines.columns),
     )
 
 

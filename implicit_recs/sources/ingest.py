@@ -113,10 +113,19 @@ class Ingested:
         return counted.filter(F.col(STATUS) == OK).select(*self.columns), observation
 
 
-def tag(raw: DataFrame, outputs: dict[str, Column], rules: list[tuple[Column, str, str]]) -> Ingested:
-    """Tag ``raw`` with typed output columns and a status from ``rules``."""
+def tag(
+    raw: DataFrame,
+    outputs: dict[str, Column],
+    rules: list[tuple[Column, str, str]],
+    source_columns: tuple[str, ...] | None = None,
+) -> Ingested:
+    """Tag ``raw`` with typed output columns and a status from ``rules``.
+
+    ``source_columns`` names the raw columns kept for quarantine (default: all);
+    other columns of ``raw`` are helpers that are not carried.
+    """
     status, reason = classify(*rules)
-    source_columns = tuple(raw.columns)
+    source_columns = tuple(raw.columns) if source_columns is None else tuple(source_columns)
     # An output that reuses a source column's name (such as a line id) replaces it.
     tagged = raw.select(
         *[F.col(c) for c in source_columns if c not in outputs],

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from implicit_recs.functions.text import jvm_split, parse_int32
+from implicit_recs.functions.text import with_fields, parse_int32
 from implicit_recs.functions.vectors import in_int32_range
 from implicit_recs.sources.ingest import DROP, REJECT, Ingested, tag
 
@@ -128,12 +128,13 @@ def read_clip_log(lines: DataFrame) -> Ingested:
     user field is empty or any field is not a 32-bit integer, which covers
     header lines, decimals and stray spaces.
     """
-    fields = jvm_split(F.col("line"), ",")
+    split = with_fields(lines, ",")
+    fields = F.col("_fields")
     user = parse_int32(F.get(fields, 0))
     item = parse_int32(F.get(fields, 1))
     time = parse_int32(F.get(fields, 2))
     return tag(
-        lines,
+        split,
         {"user": user, "item": item, "rating": time.cast("double")},
         [
             (F.col("line").isNull(), REJECT, "null line"),
@@ -141,6 +142,7 @@ def read_clip_log(lines: DataFrame) -> Ingested:
             (F.get(fields, 0) == "", DROP, "empty user"),
             (user.isNull() | item.isNull() | time.isNull(), DROP, "not an integer"),
         ],
+        source_columns=tuple(lines.columns),
     )
 
 
