@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+log = logging.getLogger(__name__)
+
 
 def shared_checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder named in the session, registered with the context.
@@ -25,15 +28,20 @@ def shared_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder when one is configured.
+    """Materialise ``df`` in the shared checkpoint folder and read it back.
 
-    Iterative steps call this so a lost executor recomputes from the written
-    table rather than from the start.  Without a configured folder the
-    DataFrame is returned unchanged: every step here is deterministic, so a
-    recomputation gives the same rows.
+    Iterative steps and tables reused across trials call this, so a lost
+    executor recomputes from the written table rather than from the start,
+    and reuse does not recompute.  The folder is ``spark.checkpoint.dir``;
+    a local session without one gets a fresh temporary folder.  On a
+    cluster with no folder configured the DataFrame is returned unchanged:
+    every step here is deterministic, so a recomputation gives the same rows.
     """
-    if shared_checkpoint_dir(df.sparkSession) is None:
+    spark = df.sparkSession
+    if shared_checkpoint_dir(spark) is None and not spark.sparkContext.master.startswith("local"):
+        log.warning("%s is not set; lineage is kept and reused tables are recomputed", CHECKPOINT_CONF)
         return df
+    shared_scratch_dir(spark)
     return df.checkpoint(eager=True)
 
 

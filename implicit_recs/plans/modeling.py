@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,10 @@ from implicit_recs.operators.recommend import recommend_for_all_users
 from implicit_recs.operators.scoring import model_scorer
 from implicit_recs.plans.checkpoints import fresh_path
 from implicit_recs.plans.evaluation import HoldoutData, leaderboard, prepare_holdout
-from implicit_recs.plans.inputs import scaled_watch_rows, view_interactions, view_log_rate_variant
+from implicit_recs.plans import inputs
+from implicit_recs.plans.inputs import view_interactions, view_log_rate_variant
+
+log = logging.getLogger(__name__)
 
 # Presets of the original programs.
 VIEW_MODEL = als.AlsParams(rank=10, max_iter=5, reg=0.01, alpha=1.0)
@@ -24,17 +28,18 @@ TUNING_REGS = (1.0, 0.0001)
 TUNING_ALPHAS = (1.0, 40.0)
 TUNING_ITERATIONS = 10
 
-# Block count for ALS; fixed so that refits reproduce the factors.
-DEFAULT_BLOCKS = 4
+# Block count for ALS: None uses the cluster's default parallelism.  Pass a
+# fixed number to reproduce factors across clusters of different sizes.
+DEFAULT_BLOCKS: int | None = None
 
 
-def train_implicit_als(spark: SparkSession, base_dir: str, num_blocks: int = DEFAULT_BLOCKS) -> DataFrame:
+def train_implicit_als(spark: SparkSession, base_dir: str, num_blocks: int | None = DEFAULT_BLOCKS) -> DataFrame:
     """Fit the view model and return its factors as ``(side, id, features)``."""
     model = als.train_implicit_als(view_interactions(spark, base_dir), VIEW_MODEL, num_blocks)
     return als.factor_table(model)
 
 
-def export_factors(spark: SparkSession, base_dir: str, num_blocks: int = DEFAULT_BLOCKS) -> DataFrame:
+def export_factors(spark: SparkSession, base_dir: str, num_blocks: int | None = DEFAULT_BLOCKS) -> DataFrame:
     """Fit the view model and flatten its factors to one row per component."""
     model = als.train_implicit_als(view_interactions(spark, base_dir), VIEW_MODEL, num_blocks)
     return als.export_factors(model)
@@ -70,7 +75,10 @@ def fit_and_save_job(spark: SparkSession, base_dir: str, path: str | None = None
     ingested = view_log_rate_variant(spark, base_dir)
     rows, observation = ingested.observed_rows("fit_and_save_input")
     model = als.train_implicit_als(rows, FIT_AND_SAVE_MODEL, DEFAULT_BLOCKS)
-    als.save_model(model, path or fresh_path(spark, "fit-and-save-model"), overwrite=True)
+    log.info("fit-and-save input: %s", observation.get)
+    target = path or fresh_path(spark, "fit-and-save-model")
+    als.save_model(model, target, overwrite=True)
+    log.info("fit-and-save model written to %s", target)
     error = metrics.prediction_error(ingested.rows, model_scorer(model)).collect()[0]
     return spark.createDataFrame([tuple(error)], "n_rows bigint, mse double, rmse double")
 
@@ -111,9 +119,13 @@ def grid_search(
 
 
 def tune_view_grid_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The eight-trial view grid ranked by mean per-user AUC, best first."""
-    rows = view_interactions(spark, base_dir)
-    data = prepare_holdout(rows)
+    """The eight-trial view grid ranked by mean per-user AUC, best first.
+
+    Rejected view rows are counted per reason and logged.
+    """
+    ingested = inputs.view_log(spark, base_dir)
+    log.info("tuning: rejected view rows %s", ingested.reject_counts())
+    data = prepare_holdout(ingested.rows)
     trials = []
     for trial, (rank, reg, alpha) in enumerate(itertools.product(TUNING_RANKS, TUNING_REGS, TUNING_ALPHAS)):
         params = als.AlsParams(rank=rank, max_iter=TUNING_ITERATIONS, reg=reg, alpha=alpha)
@@ -127,8 +139,12 @@ def tune_view_grid_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def watch_time_eval_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scaled watch hours: one trial's holdout mean AUC and all-row RMSE."""
-    rows = scaled_watch_rows(spark, base_dir)
+    """Scaled watch hours: one trial's holdout mean AUC and all-row RMSE.
+
+    Rejected watch rows are counted per reason and logged.
+    """
+    log.info("watch-time evaluation: rejected watch rows %s", inputs.watch_log(spark, base_dir).reject_counts())
+    rows = inputs.scaled_watch_rows(spark, base_dir)
     data = prepare_holdout(rows)
     params = WATCH_TIME_MODEL
     auc, rmse, n_users = _evaluate_trial(data, params, rows)

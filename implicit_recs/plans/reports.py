@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from implicit_recs.operators import als
@@ -36,7 +36,8 @@ DEFAULT_LISTENER = 1000000
 ARTIST_MODEL = als.AlsParams(rank=10, max_iter=5, reg=0.01, alpha=1.0)
 CLIP_MODEL = als.AlsParams(rank=10, max_iter=10, reg=0.01, alpha=40.0)
 TITLE_MODEL = als.AlsParams(rank=10, max_iter=5, reg=0.01, alpha=1.0)
-MODEL_BLOCKS = 4
+# ALS block count; None uses the cluster's default parallelism.
+MODEL_BLOCKS: int | None = None
 
 
 @dataclass
@@ -111,6 +112,27 @@ def artist_report_fixed(spark: SparkSession, base_dir: str, user: int = DEFAULT_
     return named.select("rank", "item", "name", "prediction", "seen")
 
 
+def top_artists(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` canonical artists with the most distinct listeners, with catalog names.
+
+    Ties go to more plays, then the lower id.  Listeners are counted from
+    distinct ``(item, user)`` pairs, which spreads a heavily played artist over
+    many tasks before the per-artist count; the ranking is a top-k.  An artist
+    missing from the catalog keeps a null name; a repeated catalog id gives
+    several rows with the same rank.
+    """
+    plays = inputs.canonical_plays(spark, base_dir)
+    per_artist = plays.groupBy("item").agg(
+        F.count_distinct("user").alias("listeners"), F.sum("rating").alias("plays")
+    )
+    order = [F.col("listeners").desc(), F.col("plays").desc(), F.col("item").asc()]
+    top = per_artist.orderBy(*order).limit(int(n))
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    catalog = inputs.artist_catalog(spark, base_dir).rows.select(F.col("id").alias("_id"), "name")
+    named = ranked.join(catalog, ranked["item"] == catalog["_id"], "left")
+    return named.select("rank", "item", "name", "listeners", "plays")
+
+
 def _model_top_n(model: ALSModel, user: int, n: int, history: DataFrame, catalog: DataFrame, name: str) -> DataFrame:
     top = top_n_from_model(model, user, n)
     labelled = label_seen(top, history, by_user=False)

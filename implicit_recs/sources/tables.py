@@ -14,10 +14,11 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as lines, keeping each line's position in its file.
 
-    Returns ``line`` and ``line_order``, a struct of (file path, split start,
-    position within the split) that sorts lines in file order.  Spark packs
-    file splits into tasks by size, so the partition order alone is not the
-    file order; the struct is, whatever the partitioning.
+    Returns ``line`` and ``line_id``, a struct of (file path, split start,
+    position within the split) that sorts lines in file order, so readers
+    that let the last line win (aliases) work on text files directly.  Spark
+    packs file splits into tasks by size, so the partition order alone is not
+    the file order; the struct is, whatever the partitioning.
     """
     return spark.read.text(path).select(
         F.col("value").alias("line"),
@@ -25,5 +26,5 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
-        ).alias("line_order"),
+        ).alias("line_id"),
     )
