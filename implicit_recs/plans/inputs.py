@@ -90,3 +90,25 @@ def scaled_watch_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid watch rows with hours scaled by ten and NaN hours removed."""
     scaled = scale_strength(watch_log(spark, base_dir).rows, WATCH_SCALE)
     return scaled.filter(~F.isnan(F.col("rating")))
+
+
+def _of_user(raw: DataFrame, column: str, user: int) -> DataFrame:
+    # Validity is decided row by row, so filtering raw rows on the raw id is
+    # the same as filtering valid rows on the typed id; on the raw column the
+    # filter reaches the Parquet scan and skips row groups of other users.
+    return raw.filter(F.col(column) == F.lit(int(user)))
+
+
+def user_view_rows(spark: SparkSession, base_dir: str, user: int) -> DataFrame:
+    """Valid view rows of one viewer, read with the user filter pushed to the scan."""
+    return read_view_log(_of_user(load_table(spark, base_dir, "view_log"), "user_id", user)).rows
+
+
+def user_play_rows(spark: SparkSession, base_dir: str, user: int) -> DataFrame:
+    """Valid plays of one listener as logged, with the user filter pushed to the scan."""
+    return read_play_log(_of_user(load_table(spark, base_dir, "play_log"), "user_id", user)).rows
+
+
+def user_canonical_plays(spark: SparkSession, base_dir: str, user: int) -> DataFrame:
+    """One listener's valid plays with canonical artist ids."""
+    return canonicalize_items(user_play_rows(spark, base_dir, user), alias_map(spark, base_dir))

@@ -73,7 +73,7 @@ def lookup_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lookup_artist_names(spark: SparkSession, base_dir: str, user: int = DEFAULT_LISTENER) -> DataFrame:
     """Catalog rows of the canonical artists one listener played."""
-    items = user_history(inputs.canonical_plays(spark, base_dir), user).select("item")
+    items = inputs.user_canonical_plays(spark, base_dir, user).select("item")
     return lookup_item_names(inputs.artist_catalog(spark, base_dir).rows, items)
 
 
@@ -93,7 +93,7 @@ def listening_history_report(spark: SparkSession, base_dir: str, user: int = DEF
     for reason, n in loose.reject_counts().items():
         counts[f"rejected_alias_lines:{reason}"] = n
     log.info("listening history counts: %s", counts)
-    history = user_history(plays.rows, user).select("item")
+    history = inputs.user_play_rows(spark, base_dir, user).select("item")
     names = lookup_item_names(catalog, history)
     return Report(names, {"rejected_plays": plays.rejected, "rejected_alias_lines": loose.rejected}, counts)
 
@@ -107,7 +107,7 @@ def artist_report_fixed(spark: SparkSession, base_dir: str, user: int = DEFAULT_
     """A listener's top ten artists by stand-in scores, seen or new, with names."""
     plays = inputs.canonical_plays(spark, base_dir)
     top = rank_for_user(distinct_items(plays), user, stand_in_scorer(), 10)
-    labelled = label_seen(top, user_history(plays, user), by_user=False)
+    labelled = label_seen(top, inputs.user_canonical_plays(spark, base_dir, user), by_user=False)
     named = name_items(labelled, inputs.artist_catalog(spark, base_dir).rows, "name")
     return named.select("rank", "item", "name", "prediction", "seen")
 
@@ -150,7 +150,7 @@ def artist_report(
     path = model_path or fresh_path(spark, "artist-model")
     als.save_model(model, path, overwrite=True)
     catalog = inputs.artist_catalog(spark, base_dir).rows
-    history = user_history(plays, user)
+    history = inputs.user_canonical_plays(spark, base_dir, user)
     result = _model_top_n(model, user, n, history, catalog, "name")
     counts = {f"rejected_plays:{r}": c for r, c in plays_in.reject_counts().items()}
     counts.update({f"rejected_alias_lines:{r}": c for r, c in aliases_in.reject_counts().items()})
@@ -222,7 +222,7 @@ def title_report_fixed(spark: SparkSession, base_dir: str, user: int = GUEST_VIE
     """A viewer's watched titles and top five stand-in recommendations, with titles."""
     views = inputs.view_interactions(spark, base_dir)
     catalog = inputs.title_catalog_second_field(spark, base_dir).rows
-    history = _history_rows(user_history(views, user), catalog)
+    history = _history_rows(inputs.user_view_rows(spark, base_dir, user), catalog)
     top = rank_for_user(distinct_items(views), user, stand_in_scorer(), 5)
     recommended = name_items(top, catalog, "title").select(
         F.lit("recommended").alias("list"), "rank", "item", "title", "prediction"
@@ -236,7 +236,7 @@ def recommend_titles(spark: SparkSession, base_dir: str, user: int = GUEST_VIEWE
     views = views_in.rows
     model = als.train_implicit_als(views, TITLE_MODEL, MODEL_BLOCKS)
     catalog = inputs.title_catalog_second_field(spark, base_dir).rows
-    history = _history_rows(user_history(views, user), catalog)
+    history = _history_rows(inputs.user_view_rows(spark, base_dir, user), catalog)
     users = spark.range(1).select(F.lit(int(user)).cast("int").alias("user"))
     top = recommend_for_users(model, users, n).drop("user")
     recommended = name_items(top, catalog, "title").select(
@@ -265,11 +265,11 @@ def recommended_seen(spark: SparkSession, base_dir: str, user: int = GUEST_VIEWE
     """The viewer's stand-in top ``n`` already watched."""
     views = inputs.view_interactions(spark, base_dir)
     top = rank_for_user(distinct_items(views), user, stand_in_scorer(), n)
-    return keep_seen(top, user_history(views, user))
+    return keep_seen(top, inputs.user_view_rows(spark, base_dir, user))
 
 
 def recommended_unseen(spark: SparkSession, base_dir: str, user: int = GUEST_VIEWER, n: int = 10) -> DataFrame:
     """The viewer's stand-in top ``n`` not yet watched."""
     views = inputs.view_interactions(spark, base_dir)
     top = rank_for_user(distinct_items(views), user, stand_in_scorer(), n)
-    return keep_unseen(top, user_history(views, user))
+    return keep_unseen(top, inputs.user_view_rows(spark, base_dir, user))

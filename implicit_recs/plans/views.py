@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from implicit_recs.operators import interactions as ops
 from implicit_recs.operators.recommend import candidate_items as pair_with_items
 from implicit_recs.operators.sequences import adjacent_pairs
-from implicit_recs.plans.inputs import view_interactions
+from implicit_recs.plans.inputs import user_view_rows, view_interactions
 from implicit_recs.sources import load_table
 
 # The shared guest account of the video service, the default viewer.
@@ -21,8 +21,8 @@ def user_item_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_history(spark: SparkSession, base_dir: str, user: int = GUEST_VIEWER) -> DataFrame:
-    """One viewer's valid view rows."""
-    return ops.user_history(view_interactions(spark, base_dir), user)
+    """One viewer's valid view rows; the user filter reaches the scan."""
+    return user_view_rows(spark, base_dir, user)
 
 
 def distinct_items(spark: SparkSession, base_dir: str) -> DataFrame:
