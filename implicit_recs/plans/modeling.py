@@ -7,7 +7,6 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from implicit_recs.operators import als, metrics
 from implicit_recs.operators.recommend import recommend_for_all_users
