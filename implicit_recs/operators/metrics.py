@@ -8,6 +8,8 @@ a different number.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,41 +60,46 @@ def prediction_error(interactions: DataFrame, scorer: Scorer, per_row: bool = Fa
     return totals.select("n_rows", mse.alias("mse"), F.sqrt(mse).alias("rmse"))
 
 
-def compare_pos_neg(positives: DataFrame, negatives: DataFrame) -> DataFrame:
+def compare_pos_neg(positives: DataFrame, negatives: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per user with both sides: ``total = P * N`` and ``correct`` pairs won by the positive.
 
     ``positives`` and ``negatives`` are scored rows ``(user, prediction)``;
     every row counts.  Instead of comparing all pairs, rows are counted per
     ``(user, score)``; a running sum of negatives strictly below each score
     then gives the wins.  The per-user window holds one row per distinct
-    score, which is bounded by the number of items.
+    score, which is bounded by the number of items.  Extra ``keys`` (such as
+    a trial number) evaluate several scorings side by side in one pass.
     """
-    both = positives.select("user", "prediction", F.lit(1).alias("_pos"), F.lit(0).alias("_neg")).unionByName(
-        negatives.select("user", "prediction", F.lit(0).alias("_pos"), F.lit(1).alias("_neg"))
+    group = [*keys, "user"]
+    both = positives.select(*group, "prediction", F.lit(1).alias("_pos"), F.lit(0).alias("_neg")).unionByName(
+        negatives.select(*group, "prediction", F.lit(0).alias("_pos"), F.lit(1).alias("_neg"))
     )
-    per_score = both.groupBy("user", "prediction").agg(
+    per_score = both.groupBy(*group, "prediction").agg(
         F.sum("_pos").cast("bigint").alias("_p"), F.sum("_neg").cast("bigint").alias("_n")
     )
-    below = Window.partitionBy("user").orderBy("prediction").rowsBetween(Window.unboundedPreceding, -1)
+    below = Window.partitionBy(*group).orderBy("prediction").rowsBetween(Window.unboundedPreceding, -1)
     running = per_score.withColumn("_neg_below", F.coalesce(F.sum("_n").over(below), F.lit(0)))
-    per_user = running.groupBy("user").agg(
+    per_user = running.groupBy(*group).agg(
         F.sum(F.col("_p") * F.col("_neg_below")).cast("bigint").alias("correct"),
         F.sum("_p").alias("_P"),
         F.sum("_n").alias("_N"),
     )
     return per_user.filter((F.col("_P") > 0) & (F.col("_N") > 0)).select(
-        "user", "correct", (F.col("_P") * F.col("_N")).cast("bigint").alias("total")
+        *group, "correct", (F.col("_P") * F.col("_N")).cast("bigint").alias("total")
     )
 
 
-def auc_per_user(comparisons: DataFrame) -> DataFrame:
+def auc_per_user(comparisons: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``auc = correct / total`` per user."""
-    return comparisons.select("user", (F.col("correct").cast("double") / F.col("total")).alias("auc"))
+    return comparisons.select(*keys, "user", (F.col("correct").cast("double") / F.col("total")).alias("auc"))
 
 
-def mean_auc(per_user: DataFrame) -> DataFrame:
-    """One row: the unweighted mean of per-user AUC (null with no user) and the user count."""
-    return per_user.agg(F.avg("auc").alias("mean_auc"), F.count(F.lit(1)).alias("n_users"))
+def mean_auc(per_user: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row (per key): the unweighted mean of per-user AUC (null with no user) and the user count."""
+    aggregates = [F.avg("auc").alias("mean_auc"), F.count(F.lit(1)).alias("n_users")]
+    if keys:
+        return per_user.groupBy(*keys).agg(*aggregates)
+    return per_user.agg(*aggregates)
 
 
 def evaluate_auc(holdout_rows: DataFrame, negatives: DataFrame, scorer: Scorer) -> DataFrame:

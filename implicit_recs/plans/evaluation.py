@@ -8,12 +8,13 @@ and check the evaluation machinery independently of training.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from implicit_recs.operators import metrics, sampling
-from implicit_recs.operators.scoring import Scorer, popularity_scorer, stand_in_scorer
+from implicit_recs.operators.scoring import Scorer, popularity_scorer, stand_in_factor, stand_in_scorer
 from implicit_recs.plans.checkpoints import cut_lineage
 from implicit_recs.plans.inputs import scaled_watch_rows, view_interactions
 
@@ -133,18 +134,28 @@ def mean_auc_random_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.evaluate_auc(data.holdout, data.negatives, stand_in_scorer())
 
 
-def rank_trials(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Four stand-in models using 1 to 4 factor components, ranked by mean AUC.
+def rank_trials(spark: SparkSession, base_dir: str, n_trials: int = 4) -> DataFrame:
+    """Stand-in models using the first 1 to ``n_trials`` factor components, ranked by mean AUC.
 
-    All trials share one split and one draw of negatives.  Each trial is one
-    small aggregate; the four results are ranked on the driver.
+    All trials share one split and one draw of negatives.  Each pair's
+    component products are computed once; their running sums are the trial
+    scores, exploded to one row per trial, so every trial is evaluated in the
+    same pass over positives and negatives.
     """
     data = view_holdout(spark, base_dir)
-    results = []
-    for trial in range(4):
-        row = metrics.evaluate_auc(data.holdout, data.negatives, stand_in_scorer(trial + 1)).collect()[0]
-        results.append((trial, trial + 1, row["mean_auc"]))
-    return leaderboard(spark, results)
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        products = [
+            stand_in_factor("user", F.col("user"), j) * stand_in_factor("item", F.col("item"), j) for j in range(n_trials)
+        ]
+        prefixes = [reduce(lambda a, b: a + b, products[: t + 1]) for t in range(n_trials)]
+        return pairs.select("user", F.posexplode(F.array(*prefixes)).alias("trial", "prediction"))
+
+    pos, neg = scored(data.holdout.select("user", "item")), scored(data.negatives.select("user", "item"))
+    keys = ["trial"]
+    per_trial = metrics.mean_auc(metrics.auc_per_user(metrics.compare_pos_neg(pos, neg, keys), keys), keys)
+    aucs = {r["trial"]: r["mean_auc"] for r in per_trial.collect()}
+    return leaderboard(spark, [(t, t + 1, aucs.get(t)) for t in range(n_trials)])
 
 
 def leaderboard(spark: SparkSession, results: list[tuple[int, int, float | None]]) -> DataFrame:
