@@ -45,13 +45,13 @@ def export_factors(spark: SparkSession, base_dir: str, num_blocks: int | None =
 
 
 def save_and_reload_model(
-    spark: SparkSession, base_dir: str, path: str | None = None, overwrite: bool = True
+    spark: SparkSession, base_dir: str, path: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Fit the view model, save it to ``path``, read it back and return the reloaded factors.
 
     Without ``overwrite`` an existing model at ``path`` makes the save fail
-    and stay as it was.  With no path, a fresh one under the shared scratch
-    folder is used.
+    and stay as it was; with it, the model there is replaced.  With no path,
+    a fresh one under the shared scratch folder is used.
     """
     model = als.train_implicit_als(view_interactions(spark, base_dir), VIEW_MODEL, DEFAULT_BLOCKS)
     target = path or fresh_path(spark, "view-model")
@@ -65,18 +65,22 @@ def recommend_products(spark: SparkSession, base_dir: str, n: int = 5) -> DataFr
     return recommend_for_all_users(model, n)
 
 
-def fit_and_save_job(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+def fit_and_save_job(
+    spark: SparkSession, base_dir: str, path: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Train on all view rows (watch time ignored), save, and report training error.
 
     The error joins every row's pair prediction back to the rows, so a pair
-    with ``k`` rows weighs ``k * k``, as the classic job does.
+    with ``k`` rows weighs ``k * k``, as the classic job does.  The model goes
+    to ``path`` (replacing a model there only with ``overwrite``) or to a
+    fresh folder under the shared scratch folder.
     """
     ingested = view_log_rate_variant(spark, base_dir)
     rows, observation = ingested.observed_rows("fit_and_save_input")
     model = als.train_implicit_als(rows, FIT_AND_SAVE_MODEL, DEFAULT_BLOCKS)
     log.info("fit-and-save input: %s", observation.get)
     target = path or fresh_path(spark, "fit-and-save-model")
-    als.save_model(model, target, overwrite=True)
+    als.save_model(model, target, overwrite=overwrite)
     log.info("fit-and-save model written to %s", target)
     error = metrics.prediction_error(ingested.rows, model_scorer(model)).collect()[0]
     return spark.createDataFrame([tuple(error)], "n_rows bigint, mse double, rmse double")

@@ -140,15 +140,24 @@ def _model_top_n(model: ALSModel, user: int, n: int, history: DataFrame, catalog
 
 
 def artist_report(
-    spark: SparkSession, base_dir: str, user: int = DEFAULT_LISTENER, model_path: str | None = None, n: int = 10
+    spark: SparkSession,
+    base_dir: str,
+    user: int = DEFAULT_LISTENER,
+    model_path: str | None = None,
+    n: int = 10,
+    overwrite: bool = False,
 ) -> Report:
-    """Fit on canonical plays, save the model, and label the listener's top ``n`` artists."""
+    """Fit on canonical plays, save the model, and label the listener's top ``n`` artists.
+
+    The model goes to ``model_path`` (replacing a model there only with
+    ``overwrite``) or to a fresh folder under the shared scratch folder.
+    """
     plays_in = inputs.play_log(spark, base_dir)
     aliases_in = inputs.aliases_strict(spark, base_dir)
     plays = canonicalize_items(plays_in.rows, reduce_aliases(aliases_in.rows))
     model = als.train_implicit_als(plays, ARTIST_MODEL, MODEL_BLOCKS)
     path = model_path or fresh_path(spark, "artist-model")
-    als.save_model(model, path, overwrite=True)
+    als.save_model(model, path, overwrite=overwrite)
     catalog = inputs.artist_catalog(spark, base_dir).rows
     history = inputs.user_canonical_plays(spark, base_dir, user)
     result = _model_top_n(model, user, n, history, catalog, "name")

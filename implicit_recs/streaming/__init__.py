@@ -1,10 +1,9 @@
 """Incremental ingest with Structured Streaming.
 
-Both streams write each micro-batch with an idempotent overwrite of the
-batch's own folder (``batch_id=N``) under the output and quarantine tables.
-A batch that is replayed after a failure rewrites the same folder, so
-together with the stream's checkpoint every input row lands exactly once,
-however often the stream is stopped and restarted.
+Both streams append accepted and rejected rows through Spark's file sink,
+whose commit log and per-query checkpoints make every input row land
+exactly once however often the stream is stopped and restarted; nothing
+already written is deleted or rewritten.
 """
 
 from implicit_recs.streaming.ingest import (

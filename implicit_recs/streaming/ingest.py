@@ -1,4 +1,11 @@
-"""Streams that validate raw log files as they arrive and append them to tables."""
+"""Streams that validate raw log files as they arrive and append them to tables.
+
+Each stream runs two queries over the same source: accepted rows go to the
+output table and rejected rows, with their reason, to a quarantine table.
+Both use Spark's file sink, whose commit log makes every micro-batch land
+exactly once; with a checkpoint folder per query, a stopped stream resumes
+where it left off and nothing is ever deleted or rewritten.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from implicit_recs.operators.aliases import canonicalize_items
 from implicit_recs.plans.checkpoints import cut_lineage
-from implicit_recs.sources.ingest import OK, REJECT, STATUS
+from implicit_recs.sources.ingest import OK, STATUS
 from implicit_recs.sources.logs import read_play_log, read_view_log
 
 PLAY_LOG_SCHEMA = "user_id bigint, artist_id bigint, play_count int"
@@ -18,16 +25,29 @@ VIEW_LOG_SCHEMA = (
 )
 
 
-def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    # Overwriting the batch's own folder makes a replayed batch idempotent.
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
-
-
 def read_batches(spark: SparkSession, table: str) -> DataFrame:
-    """Read a table written by these streams; ``batch_id`` comes from the folder names."""
+    """Read a table written by these streams (only committed files are read)."""
     return spark.read.parquet(table)
 
 
+def _append(df: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    return (
+        df.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", table)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def _finish(queries: list[StreamingQuery], await_completion: bool) -> list[StreamingQuery]:
+    if await_completion:
+        for query in queries:
+            query.awaitTermination()
+    return queries
+
+
 def run_play_ingest(
     spark: SparkSession,
     source: str,
@@ -37,34 +57,23 @@ def run_play_ingest(
     checkpoint: str,
     max_files_per_trigger: int = 1,
     await_completion: bool = True,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Validate and canonicalise play-log files under ``source``, appending to ``output``.
 
     Each row is validated as ``read_play_log`` does; valid rows get their
-    canonical artist from ``alias_map`` (built once, before the stream starts)
-    and go to ``output``; rejected rows, with their reason, go to
-    ``quarantine``.  The stream processes what is available and stops; run
-    it again to pick up files that arrived since, from where it left off.
+    canonical artist from ``alias_map`` (materialised once, before the stream
+    starts) and go to ``output``; rejected rows go to ``quarantine``.  The
+    queries process what is available and stop; run again to pick up files
+    that arrived since.
     """
     aliases = cut_lineage(alias_map.select("alias", "canonical"))
     stream = spark.readStream.schema(PLAY_LOG_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
         source
     )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        ingested = read_play_log(batch)
-        _write_batch(canonicalize_items(ingested.rows, aliases), output, batch_id)
-        _write_batch(ingested.rejected, quarantine, batch_id)
-
-    query = (
-        stream.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    if await_completion:
-        query.awaitTermination()
-    return query
+    ingested = read_play_log(stream)
+    rows = _append(canonicalize_items(ingested.rows, aliases), output, f"{checkpoint}/rows")
+    rejected = _append(ingested.rejected, quarantine, f"{checkpoint}/quarantine")
+    return _finish([rows, rejected], await_completion)
 
 
 def run_view_ingest(
@@ -76,7 +85,7 @@ def run_view_ingest(
     max_lateness: str = "10 days",
     max_files_per_trigger: int = 1,
     await_completion: bool = True,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Deduplicate and validate view-log files in arrival order, appending to ``output``.
 
     A record is its ``view_id``: a re-delivered copy is dropped, using state
@@ -90,19 +99,8 @@ def run_view_ingest(
         source
     )
     records = stream.withWatermark("viewed_at", max_lateness).dropDuplicatesWithinWatermark(["view_id"])
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        ingested = read_view_log(batch)
-        valid = ingested.tagged.filter(F.col(STATUS) == OK).select("view_id", "user", "item", "rating", "viewed_at")
-        _write_batch(valid, output, batch_id)
-        _write_batch(ingested.tagged.filter(F.col(STATUS) == REJECT).drop(STATUS), quarantine, batch_id)
-
-    query = (
-        records.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    if await_completion:
-        query.awaitTermination()
-    return query
+    ingested = read_view_log(records)
+    valid = ingested.tagged.filter(F.col(STATUS) == OK).select("view_id", "user", "item", "rating", "viewed_at")
+    rows = _append(valid, output, f"{checkpoint}/rows")
+    rejected = _append(ingested.rejected, quarantine, f"{checkpoint}/quarantine")
+    return _finish([rows, rejected], await_completion)

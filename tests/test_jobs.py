@@ -52,5 +52,6 @@ def test_save_refuses_an_existing_model_without_overwrite(spark, small):
     path = fresh_path(spark, "job-model")
     first = modeling.save_and_reload_model(spark, small, path=path)
     with pytest.raises(Exception):
-        modeling.save_and_reload_model(spark, small, path=path, overwrite=False)
-    assert first.count() > 0
+        modeling.save_and_reload_model(spark, small, path=path)
+    again = modeling.save_and_reload_model(spark, small, path=path, overwrite=True)
+    assert first.count() == again.count() > 0
