@@ -50,8 +50,8 @@ def test_random_negatives_give_an_auc(spark, small):
 
 def test_save_refuses_an_existing_model_without_overwrite(spark, small):
     path = fresh_path(spark, "job-model")
-    first = modeling.save_and_reload_model(spark, small, path=path)
+    first = modeling.save_and_reload_model(spark, small, path=path).count()
     with pytest.raises(Exception):
         modeling.save_and_reload_model(spark, small, path=path)
-    again = modeling.save_and_reload_model(spark, small, path=path, overwrite=True)
-    assert first.count() == again.count() > 0
+    again = modeling.save_and_reload_model(spark, small, path=path, overwrite=True).count()
+    assert first == again > 0
