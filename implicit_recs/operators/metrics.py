@@ -74,6 +74,11 @@ def compare_pos_neg(positives: DataFrame, negatives: DataFrame, keys: Sequence[s
     both = positives.select(*group, "prediction", F.lit(1).alias("_pos"), F.lit(0).alias("_neg")).unionByName(
         negatives.select(*group, "prediction", F.lit(0).alias("_pos"), F.lit(1).alias("_neg"))
     )
+    return _compare_flagged(both, group)
+
+
+def _compare_flagged(both: DataFrame, group: list[str]) -> DataFrame:
+    """``compare_pos_neg`` over scored rows flagged ``_pos`` / ``_neg``."""
     per_score = both.groupBy(*group, "prediction").agg(
         F.sum("_pos").cast("bigint").alias("_p"), F.sum("_neg").cast("bigint").alias("_n")
     )
@@ -105,8 +110,12 @@ def mean_auc(per_user: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def evaluate_auc(holdout_rows: DataFrame, negatives: DataFrame, scorer: Scorer) -> DataFrame:
     """Mean per-user AUC of a scorer on holdout positives and sampled negatives.
 
-    Pairs the scorer cannot score drop out on either side before comparing.
+    Positives and negatives are flagged and scored together, so a scorer
+    that joins factor tables does so once for both sides.  Pairs the scorer
+    cannot score drop out on either side before comparing.
     """
-    pos = scorer(holdout_rows.select("user", "item"))
-    neg = scorer(negatives.select("user", "item"))
-    return mean_auc(auc_per_user(compare_pos_neg(pos, neg)))
+    both = holdout_rows.select("user", "item", F.lit(1).alias("_pos"), F.lit(0).alias("_neg")).unionByName(
+        negatives.select("user", "item", F.lit(0).alias("_pos"), F.lit(1).alias("_neg"))
+    )
+    scored = scorer(both).select("user", "prediction", "_pos", "_neg")
+    return mean_auc(auc_per_user(_compare_flagged(scored, ["user"])))
