@@ -47,12 +47,12 @@ def prepare_holdout(
 ) -> HoldoutData:
     """Split rows, index the item universe (all rows) and draw negatives once.
 
-    The negatives are written through the shared checkpoint folder when one
-    is configured, so that every trial scored against them reads the same
-    rows without recomputing the sampler.
+    The item index and the negatives are written through the shared
+    checkpoint folder, so every sampler round and every trial reads them
+    without recomputing.
     """
     rows = sampling.holdout_split(interactions, split_seed)
-    universe = sampling.item_universe_index(interactions)
+    universe = cut_lineage(sampling.item_universe_index(interactions))
     holdout = rows.filter(F.col("holdout")).select("user", "item")
     negatives = sampling.sample_negatives(holdout, universe, sampler_seed, first_budget)
     return HoldoutData(rows, universe, cut_lineage(negatives))
