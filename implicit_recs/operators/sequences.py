@@ -15,6 +15,7 @@ def adjacent_pairs(
     value_cols: Sequence[str],
     bucket: Column,
     prefix: str = "prev_",
+    skip_repeats: bool = False,
 ) -> DataFrame:
     """Pair each record with the one just before it in its group.
 
@@ -27,6 +28,10 @@ def adjacent_pairs(
     first record of a bucket takes the last record of the group's previous
     non-empty bucket.  A heavy group is thereby spread over many tasks, and
     each window partition holds one bucket, not the whole group.
+
+    With ``skip_repeats``, rows equal on every order column are copies of one
+    record: only the first is kept, inside the same window pass, so no
+    separate deduplication shuffle is needed.
     """
     group = list(group_cols)
     values = list(value_cols)
@@ -35,13 +40,25 @@ def adjacent_pairs(
     position = F.struct(*[F.col(c) for c in order_cols])
 
     inside = Window.partitionBy(*group, "_bucket").orderBy(*order_cols)
-    with_prev = keyed.withColumn("_prev_in", F.lag(record).over(inside))
+    records = keyed
+    if skip_repeats:
+        repeat = F.coalesce(F.lag(position).over(inside) == position, F.lit(False))
+        records = keyed.withColumn("_repeat", repeat).filter(~F.col("_repeat")).drop("_repeat")
+    with_prev = records.withColumn("_prev_in", F.lag(record).over(inside)).withColumn(
+        "_is_last", F.lead(F.lit(1)).over(inside).isNull()
+    )
 
-    last_of_bucket = keyed.groupBy(*group, "_bucket").agg(F.max_by(record, position).alias("_last"))
+    # The last record of each bucket comes from the same sorted window pass.
+    last_of_bucket = with_prev.filter(F.col("_is_last")).select(*group, "_bucket", record.alias("_last"))
     by_bucket = Window.partitionBy(*group).orderBy("_bucket")
     carried = last_of_bucket.select(*group, "_bucket", F.lag("_last").over(by_bucket).alias("_prev_bucket"))
 
-    joined = with_prev.join(carried, [*group, "_bucket"], "left")
+    # Null-safe keys: a null group is still a group, and both sides keep the
+    # same plan, so the shuffle feeding them is reused.
+    keys = [*group, "_bucket"]
+    right = carried.select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(keys)], "_prev_bucket")
+    condition = [with_prev[k].eqNullSafe(right[f"_r{i}"]) for i, k in enumerate(keys)]
+    joined = with_prev.join(right, condition, "left")
     prev = F.coalesce(F.col("_prev_in"), F.col("_prev_bucket"))
     return (
         joined.withColumn("_prev", prev)

@@ -53,14 +53,15 @@ def adjacent_views(spark: SparkSession, base_dir: str) -> DataFrame:
     bucketed by event hour so a heavy viewer is spread across tasks.
     """
     raw = load_table(spark, base_dir, "view_log")
-    records = raw.select(
-        F.col("user_id").alias("user"), "view_id", F.col("item_id").alias("item"), "viewed_at"
-    ).dropDuplicates(["view_id"])
+    records = raw.select(F.col("user_id").alias("user"), "view_id", F.col("item_id").alias("item"), "viewed_at")
+    # Copies of a record share its id, viewer and event time, so they sit next
+    # to each other in the window order and are skipped there.
     pairs = adjacent_pairs(
         records,
         group_cols=["user"],
         order_cols=["viewed_at", "view_id"],
         value_cols=["view_id", "item"],
         bucket=F.date_trunc("hour", F.col("viewed_at")),
+        skip_repeats=True,
     )
     return pairs.select("user", "view_id", "item", "prev_view_id", "prev_item")
