@@ -32,15 +32,12 @@ def distinct_items(interactions: DataFrame) -> DataFrame:
 def user_item_sets(interactions: DataFrame) -> DataFrame:
     """Per user, the ascending array of distinct items and its size.
 
-    Pairs are made distinct first, on ``(user, item)``, so a heavy user's rows
-    spread over many tasks before the per-user collection; each array is
-    bounded by the number of distinct items.
+    ``collect_set`` deduplicates on each task before the shuffle, so a heavy
+    user sends at most one copy of each item per task; each array is bounded
+    by the number of distinct items.
     """
-    pairs = interactions.select("user", "item").distinct()
-    return pairs.groupBy("user").agg(
-        F.sort_array(F.collect_list("item")).alias("items"),
-        F.count(F.lit(1)).alias("n_items"),
-    )
+    sets = interactions.groupBy("user").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    return sets.select("user", "items", F.size("items").cast("bigint").alias("n_items"))
 
 
 def preview_rows(interactions: DataFrame, n: int = 10, order: tuple[str, ...] = ("user", "item", "rating")) -> DataFrame:
