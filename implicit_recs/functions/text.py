@@ -1,7 +1,7 @@
 """Text parsing that follows the JVM's ``String`` rules.
 
-Raw exports are parsed the way the original batch programs parsed them with
-``String.split``, ``String.trim`` and ``Integer.parseInt``.  Spark's own
+The raw export formats are defined by JVM parsing with ``String.split``,
+``String.trim`` and ``Integer.parseInt``.  Spark's own
 ``split``, ``trim`` and casts differ in small ways (trailing empty fields,
 tabs, surrounding spaces), so these expressions close those gaps while
 staying inside whole-stage code generation.

@@ -43,7 +43,7 @@ def prediction_error(interactions: DataFrame, scorer: Scorer, per_row: bool = Fa
     """One row ``(n_rows, mse, rmse)`` between ratings and predictions.
 
     By default every row's pair is predicted once per row and joined back,
-    so a pair with ``k`` rows weighs ``k * k`` (the classic training-error
+    so a pair with ``k`` rows weighs ``k * k`` (the training-error
     join).  The sums are taken per row with weight ``k`` instead of building
     the ``k * k`` rows.  ``per_row=True`` scores each row once.  Pairs the
     scorer cannot score drop out.

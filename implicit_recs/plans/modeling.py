@@ -18,7 +18,7 @@ from implicit_recs.plans.inputs import view_interactions, view_log_rate_variant
 
 log = logging.getLogger(__name__)
 
-# Presets of the original programs.
+# Hyperparameter presets of the standard jobs.
 VIEW_MODEL = als.AlsParams(rank=10, max_iter=5, reg=0.01, alpha=1.0)
 FIT_AND_SAVE_MODEL = als.AlsParams(rank=50, max_iter=10, reg=1.0, alpha=40.0)
 WATCH_TIME_MODEL = als.AlsParams(rank=10, max_iter=10, reg=0.05, alpha=0.01)
@@ -71,7 +71,7 @@ def fit_and_save_job(
     """Train on all view rows (watch time ignored), save, and report training error.
 
     The error joins every row's pair prediction back to the rows, so a pair
-    with ``k`` rows weighs ``k * k``, as the classic job does.  The model goes
+    with ``k`` rows weighs ``k * k``.  The model goes
     to ``path`` (replacing a model there only with ``overwrite``) or to a
     fresh folder under the shared scratch folder.
     """

@@ -84,7 +84,7 @@ def test_clip_lines(spark):
     assert sorted(r["line"] for r in ingested.rejected.collect()) == sorted(["1,2,", "1,2,3,4", ""])
 
 
-def test_strict_rows_fail_like_the_original_parser(spark):
+def test_strict_rows_fail_like_a_throwing_parser(spark):
     ingested = read_clip_log(_lines(spark, ["1,2,3", "1,2"]))
     with pytest.raises(Exception, match="rejected record"):
         ingested.strict_rows().collect()
