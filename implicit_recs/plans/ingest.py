@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from implicit_recs.plans import inputs
 from implicit_recs.sources import scale_strength
@@ -61,3 +64,30 @@ def read_aliases_strict(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_aliases_loose(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loosely parsed alias lines ``(line_id, alias, canonical)``."""
     return inputs.aliases_loose(spark, base_dir).rows
+
+
+def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per raw table, how many rows each reader accepted, skipped or rejected, and why.
+
+    One row per ``(source, status, reason)`` with its row count; ``status`` is
+    ``ok``, ``drop`` (skipped by the format's rules) or ``reject`` (a record
+    the format forbids).  Each reader's counts are one partial-then-final
+    aggregate over its own scan; the per-table results are unioned.
+    """
+    readers = {
+        "play_log": inputs.play_log,
+        "view_log": inputs.view_log,
+        "view_log_rate_variant": inputs.view_log_rate_variant,
+        "watch_log": inputs.watch_log,
+        "clip_lines": inputs.clip_log,
+        "artist_lines": inputs.artist_catalog,
+        "title_lines_second_field": inputs.title_catalog_second_field,
+        "title_lines_two_fields": inputs.title_catalog_two_fields,
+        "alias_lines_strict": inputs.aliases_strict,
+        "alias_lines_loose": inputs.aliases_loose,
+    }
+    parts = [
+        read(spark, base_dir).status_counts().select(F.lit(name).alias("source"), "status", "reason", "n")
+        for name, read in readers.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

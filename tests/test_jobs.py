@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from implicit_recs.plans import evaluation, inputs, modeling, reports
+from implicit_recs.plans import evaluation, ingest, inputs, modeling, reports
 from implicit_recs.plans.checkpoints import fresh_path
 
 
@@ -55,3 +55,15 @@ def test_save_refuses_an_existing_model_without_overwrite(spark, small):
         modeling.save_and_reload_model(spark, small, path=path)
     again = modeling.save_and_reload_model(spark, small, path=path, overwrite=True).count()
     assert first == again > 0
+
+
+def test_quality_report_accounts_for_every_row(spark, small):
+    report = {(r["source"], r["status"], r["reason"]): r["n"] for r in ingest.quality_report(spark, small).collect()}
+    raw = {
+        "view_log": spark.read.parquet(f"{small}/view_log.parquet").count(),
+        "clip_lines": spark.read.parquet(f"{small}/clip_lines.parquet").count(),
+    }
+    for source, rows in raw.items():
+        assert sum(n for (s, _, _), n in report.items() if s == source) == rows
+    assert report[("view_log", "ok", None)] == ingest.read_view_log(spark, small).count()
+    assert report[("clip_lines", "ok", None)] == ingest.read_clip_log(spark, small).count()
