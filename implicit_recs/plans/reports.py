@@ -207,6 +207,15 @@ def clip_report(spark: SparkSession, base_dir: str, user: int = GUEST_VIEWER, n:
     )
 
 
+def clip_history_titles(spark: SparkSession, base_dir: str, user: int = GUEST_VIEWER) -> DataFrame:
+    """The catalog rows (two-field layout) of the titles one viewer's clip lines name.
+
+    A repeated catalog id gives several rows; a title missing from the catalog gives none.
+    """
+    items = user_history(inputs.clip_log(spark, base_dir).rows, user).select("item")
+    return lookup_item_names(inputs.title_catalog_two_fields(spark, base_dir).rows, items)
+
+
 def clip_report_job(spark: SparkSession, base_dir: str, user: int = GUEST_VIEWER) -> DataFrame:
     """A viewer's top ten clip titles from a freshly fitted model, seen or new."""
     return clip_report(spark, base_dir, user).result
