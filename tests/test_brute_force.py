@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from implicit_recs.operators import metrics
 from implicit_recs.operators.indexing import positions_within
+from implicit_recs.operators.sampling import sample_negatives
+from implicit_recs.operators.sequences import adjacent_pairs
 
 SCORED = st.lists(st.tuples(st.integers(1, 4), st.sampled_from([0.0, 0.25, 0.5, 0.75, 1.0])), max_size=25)
 
@@ -37,3 +43,48 @@ def test_positions_match_sorting(spark, keys):
         for pos, k in enumerate(sorted(k for gg, k in keys if gg == g)):
             expected[(g, k)] = pos
     assert got == expected
+
+
+def _h(*parts) -> int:
+    text = ":".join(str(p) for p in parts)
+    return int(hashlib.md5(text.encode()).hexdigest()[:8], 16)
+
+
+def _brute_negatives(positives, n_items, seed):
+    out = []
+    for user in sorted({u for u, _ in positives}):
+        held = {i for u, i in positives if u == user}
+        accepted = 0
+        for t in range(n_items):
+            if accepted == len(held):
+                break
+            item = _h("neg", seed, user, t) % n_items
+            if item not in held:
+                out.append((user, t, item))
+                accepted += 1
+    return sorted(out)
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    positives=st.lists(st.tuples(st.integers(1, 5), st.integers(0, 11)), min_size=1, max_size=40, unique=True),
+    first_budget=st.sampled_from([None, 1, 3]),
+)
+def test_sampler_matches_the_n_attempt_rule(spark, positives, first_budget):
+    n_items = 12
+    pos = spark.createDataFrame(positives, "user int, item int")
+    universe = spark.createDataFrame([(i, i) for i in range(n_items)], "item int, idx bigint")
+    got = sorted(tuple(r) for r in sample_negatives(pos, universe, seed=7, first_budget=first_budget).collect())
+    assert got == _brute_negatives(positives, n_items, 7)
+
+
+@settings(max_examples=6, deadline=None)
+@given(rows=st.lists(st.tuples(st.integers(0, 2), st.integers(0, 30)), max_size=30, unique=True))
+def test_adjacent_pairs_match_sorting(spark, rows):
+    df = spark.createDataFrame(rows, "g int, v int")
+    got = sorted((r["g"], r["prev_v"], r["v"]) for r in adjacent_pairs(df, ["g"], ["v"], ["v"], F.floor(F.col("v") / 4)).collect())
+    expected = []
+    for g in {g for g, _ in rows}:
+        vs = sorted(v for gg, v in rows if gg == g)
+        expected += [(g, a, b) for a, b in zip(vs, vs[1:])]
+    assert got == sorted(expected)
