@@ -30,6 +30,13 @@ def read_batches(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
+def _source(spark: SparkSession, schema: str, source: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
+
+
 def _append(df: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
     return (
         df.writeStream.format("parquet")
@@ -55,7 +62,7 @@ def run_play_ingest(
     output: str,
     quarantine: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     await_completion: bool = True,
 ) -> list[StreamingQuery]:
     """Validate and canonicalise play-log files under ``source``, appending to ``output``.
@@ -64,12 +71,11 @@ def run_play_ingest(
     canonical artist from ``alias_map`` (materialised once, before the stream
     starts) and go to ``output``; rejected rows go to ``quarantine``.  The
     queries process what is available and stop; run again to pick up files
-    that arrived since.
+    that arrived since.  ``max_files_per_trigger`` caps the files per
+    micro-batch (default: everything available).
     """
     aliases = cut_lineage(alias_map.select("alias", "canonical"))
-    stream = spark.readStream.schema(PLAY_LOG_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
-        source
-    )
+    stream = _source(spark, PLAY_LOG_SCHEMA, source, max_files_per_trigger)
     ingested = read_play_log(stream)
     rows = _append(canonicalize_items(ingested.rows, aliases), output, f"{checkpoint}/rows")
     rejected = _append(ingested.rejected, quarantine, f"{checkpoint}/quarantine")
@@ -83,7 +89,7 @@ def run_view_ingest(
     quarantine: str,
     checkpoint: str,
     max_lateness: str = "10 days",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     await_completion: bool = True,
 ) -> list[StreamingQuery]:
     """Deduplicate and validate view-log files in arrival order, appending to ``output``.
@@ -95,9 +101,7 @@ def run_view_ingest(
     Valid records go to ``output`` as ``(view_id, user, item, rating,
     viewed_at)``; invalid ones, with their reason, to ``quarantine``.
     """
-    stream = spark.readStream.schema(VIEW_LOG_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
-        source
-    )
+    stream = _source(spark, VIEW_LOG_SCHEMA, source, max_files_per_trigger)
     records = stream.withWatermark("viewed_at", max_lateness).dropDuplicatesWithinWatermark(["view_id"])
     ingested = read_view_log(records)
     valid = ingested.tagged.filter(F.col(STATUS) == OK).select("view_id", "user", "item", "rating", "viewed_at")
