@@ -76,9 +76,8 @@ def fit_and_save_job(
     fresh folder under the shared scratch folder.
     """
     ingested = view_log_rate_variant(spark, base_dir)
-    rows, observation = ingested.observed_rows("fit_and_save_input")
-    model = als.train_implicit_als(rows, FIT_AND_SAVE_MODEL, DEFAULT_BLOCKS)
-    log.info("fit-and-save input: %s", observation.get)
+    log.info("fit-and-save: rejected view rows %s", ingested.reject_counts())
+    model = als.train_implicit_als(ingested.rows, FIT_AND_SAVE_MODEL, DEFAULT_BLOCKS)
     target = path or fresh_path(spark, "fit-and-save-model")
     als.save_model(model, target, overwrite=overwrite)
     log.info("fit-and-save model written to %s", target)

@@ -100,7 +100,9 @@ class Ingested:
         """Accepted rows that also count every status while they are read.
 
         The counts come from the same scan as the rows, with no extra job;
-        read them with ``observation.get`` after the first action.
+        read them with ``observation.get`` after the first DataFrame action on
+        the rows.  Consumers that turn the rows into an RDD (ALS training, for
+        one) do not fill the observation; use ``reject_counts`` there.
         """
         observation = Observation(name)
         counted = self.tagged.observe(
