@@ -55,7 +55,7 @@ def prepare_holdout(
     universe = cut_lineage(sampling.item_universe_index(interactions))
     holdout = rows.filter(F.col("holdout")).select("user", "item")
     negatives = sampling.sample_negatives(holdout, universe, sampler_seed, first_budget)
-    return HoldoutData(rows, universe, cut_lineage(negatives))
+    return HoldoutData(rows, universe, negatives)
 
 
 def view_holdout(spark: SparkSession, base_dir: str) -> HoldoutData:
