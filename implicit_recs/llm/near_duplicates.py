@@ -198,3 +198,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the group of near copies it belongs to, and whether it is the one to keep."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of near copies, the one with the smallest ``doc_id``; columns unchanged."""
+    dropped = near_duplicates(docs).filter("NOT kept").select(F.col("doc_id").alias("_dropped"))
+    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
