@@ -1,68 +1,64 @@
-"""Lineage cutting through the cluster's shared checkpoint folder."""
+"""Intermediate tables in the cluster's shared folder.
+
+The folder is the context's checkpoint folder: the one named in
+``spark.checkpoint.dir`` or set with ``SparkContext.setCheckpointDir``.
+Nothing here changes the session's settings.
+"""
 
 from __future__ import annotations
 
-import logging
-import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-log = logging.getLogger(__name__)
-
 
 def shared_checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named in the session, registered with the context.
-
-    Returns ``None`` when the session names none.
-    """
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        return None
+    """The context's checkpoint folder, or ``None`` when neither it nor the session names one."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(configured)
-    return configured
+        configured = spark.conf.get(CHECKPOINT_CONF, None)
+        if configured:
+            context.setCheckpointDir(configured)
+    return context.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and read it back.
-
-    Iterative steps and tables reused across trials call this, so a lost
-    executor recomputes from the written table rather than from the start,
-    and reuse does not recompute.  The folder is ``spark.checkpoint.dir``;
-    a local session without one gets a fresh temporary folder.  On a
-    cluster with no folder configured the DataFrame is returned unchanged:
-    every step here is deterministic, so a recomputation gives the same rows.
+    """Materialise ``df`` so that later steps reuse it instead of recomputing it.
+
+    With a checkpoint folder the rows are written there, so they survive lost
+    executors.  Without one they are persisted; every step of this library is
+    deterministic, so a lost block is recomputed to the same rows.
     """
-    spark = df.sparkSession
-    if shared_checkpoint_dir(spark) is None and not spark.sparkContext.master.startswith("local"):
-        log.warning("%s is not set; lineage is kept and reused tables are recomputed", CHECKPOINT_CONF)
-        return df
-    shared_scratch_dir(spark)
+    if shared_checkpoint_dir(df.sparkSession) is None:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
     return df.checkpoint(eager=True)
 
 
 def shared_scratch_dir(spark: SparkSession) -> str:
-    """A folder for checkpoints and saved models that every executor can reach.
+    """A folder that every executor can reach, for saved models and intermediate tables.
 
-    This is the session's ``spark.checkpoint.dir``.  When it is unset and the
-    session runs in local mode, a fresh temporary folder is created and named
-    in the session; on a cluster an unset folder is an error.
+    This is the checkpoint folder or, where there is none, the session's warehouse.
     """
-    configured = shared_checkpoint_dir(spark)
-    if configured:
-        return configured
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise ValueError(f"set {CHECKPOINT_CONF} to a shared folder for checkpoints and models")
-    folder = tempfile.mkdtemp(prefix="implicit-recs-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    return shared_checkpoint_dir(spark) or folder
+    return shared_checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
-    """A new, unused path under the shared scratch folder."""
+    """A new, unused path under the shared scratch folder.
+
+    What is written there stays until its owner deletes it: results may still
+    read it after the call that wrote it.
+    """
     return f"{shared_scratch_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as compressed Parquet in the shared folder and read it back.
+
+    Cheaper on disk than ``cut_lineage`` for wide rows, and later reads prune columns.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
