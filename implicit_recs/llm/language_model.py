@@ -59,20 +59,26 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes[np.arange(len(inverse)) + owner] = inverse
         held_out = block.column("held_out").astype(bool)
         counts = np.bincount(codes[np.repeat(~held_out, n_tokens)], minlength=len(letters))
+        listed = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
         row = {
-            "block": next_block,
-            "doc_ids": block.rows.column("doc_id").to_pylist(),
-            "held_out": held_out,
-            "n_tokens": n_tokens,
-            "codes": codes.tobytes(),
-            "words": np.append(keys, np.uint64(0)).view(np.int64),
-            "counts": counts,
-            "lengths": np.array([len(x) for x in letters], np.int32),
-            "letters": b"".join(letters),
+            "block": pa.array([next_block]),
+            "doc_ids": listed(block.rows.column("doc_id")),
+            "held_out": listed(block.rows.column("held_out")),
+            "n_tokens": listed(pa.array(n_tokens)),
+            "codes": pa.array([codes.tobytes()]),
+            "words": listed(pa.array(np.append(keys, np.uint64(0)).view(np.int64))),
+            "counts": listed(pa.array(counts)),
+            "lengths": listed(pa.array(np.fromiter(map(len, letters), np.int32, len(letters)))),
+            "letters": pa.array([b"".join(letters)]),
         }
         next_block += 1
-        types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types, strict=True)], list(row))
+        yield pa.RecordBatch.from_arrays(list(row.values()), list(row))
+
+
+def _listed(batch: pa.RecordBatch, name: str, row: int) -> np.ndarray:
+    """A list column's values in one row; none for a null."""
+    value = batch.column(name)[row]
+    return value.values.to_numpy(zero_copy_only=False) if value.is_valid else np.zeros(0, np.int64)
 
 
 def _stream(codes: np.ndarray, lengths: np.ndarray, letters: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -93,18 +99,19 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of every byte with the DEPTH bytes before it, over training texts."""
     parts: list[tuple[np.ndarray, np.ndarray]] = []
     for batch in batches:
-        for row in batch.to_pylist():
-            n_tokens, held_out = np.array(row["n_tokens"]), np.array(row["held_out"])
-            codes = np.frombuffer(row["codes"], np.uint32)[np.repeat(~held_out, n_tokens)]
+        for row in range(batch.num_rows):
+            n_tokens, held_out = _listed(batch, "n_tokens", row), _listed(batch, "held_out", row).astype(bool)
+            codes = np.frombuffer(batch.column("codes")[row].as_py(), np.uint32)[np.repeat(~held_out, n_tokens)]
             if not len(codes):
                 continue
-            stream, ends = _stream(codes, np.array(row["lengths"], np.int64), row["letters"])
+            lengths = _listed(batch, "lengths", row).astype(np.int64)
+            stream, ends = _stream(codes, lengths, batch.column("letters")[row].as_py())
             wide = stream.astype(np.uint64)
             grams = wide[: len(wide) - DEPTH].copy()
             for k in range(1, DEPTH + 1):
                 grams = (grams << np.uint64(8)) | wide[k : len(wide) - DEPTH + k]
             scored = np.ones(len(grams), bool)
-            text_ends = ends[codes == len(row["lengths"]) - 1] - DEPTH  # as places in grams
+            text_ends = ends[codes == len(lengths) - 1] - DEPTH  # as places in grams
             for k in range(1, DEPTH + 1):
                 scored[text_ends - k] = False
             parts.append(np.unique(grams[scored], return_counts=True))
@@ -112,9 +119,8 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 parts = [_merge(parts)]
     if parts:
         keys, counts = _merge(parts)
-        yield from pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts)], ["gram", "n"]).to_pandas().pipe(
-            lambda frame: pa.Table.from_pandas(frame, preserve_index=False).to_batches(max_chunksize=100_000)
-        )
+        table = pa.table({"gram": keys.astype(np.int64), "n": counts})
+        yield from table.to_batches(max_chunksize=100_000)
 
 
 @dataclass
@@ -226,14 +232,12 @@ def score_texts(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                row = {name: batch.column(name)[i] for name in batch.schema.names}
-                listed = lambda name: np.asarray(row[name].values) if row[name].is_valid else np.zeros(0, np.int64)
-                n_tokens, lengths = listed("n_tokens"), listed("lengths").astype(np.int64)
-                codes = np.frombuffer(row["codes"].as_py(), np.uint32)
+            for row in range(batch.num_rows):
+                n_tokens, lengths = _listed(batch, "n_tokens", row), _listed(batch, "lengths", row).astype(np.int64)
+                codes = np.frombuffer(batch.column("codes")[row].as_py(), np.uint32)
                 seen = np.zeros(len(lengths))
-                seen[listed("known")] = listed("known_counts")
-                stream, ends = _stream(codes, lengths, row["letters"].as_py())
+                seen[_listed(batch, "known", row)] = _listed(batch, "known_counts", row)
+                stream, ends = _stream(codes, lengths, batch.column("letters")[row].as_py())
                 first = np.cumsum(n_tokens) - n_tokens
                 # Spelling each token; of an end, only the first line break counts.
                 so_far = np.concatenate([[0.0], np.cumsum(tree.value.score(stream), dtype=np.float64)])
@@ -245,8 +249,8 @@ def score_texts(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
                 model = np.where(seen[codes] > 0, model, np.log10(new))
                 base = np.log10((seen + ADDED) / (tokens + ADDED * (distinct + 1)))
                 columns = {
-                    "doc_id": row["doc_ids"].values,
-                    "held_out": row["held_out"].values,
+                    "doc_id": batch.column("doc_ids")[row].values,
+                    "held_out": batch.column("held_out")[row].values,
                     "n_tokens": pa.array(n_tokens),
                     "n_known": pa.array(np.add.reduceat((seen > 0)[codes].astype(np.int64), first)),
                     "train_tokens": pa.array(np.full(len(first), tokens, np.int64)),

@@ -124,8 +124,13 @@ def ablation(ledger: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
 
 
 def accepted(docs: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
-    """The documents that pass a policy, with their columns unchanged."""
-    return rule_ledger(docs).filter(passes(F.col("ledger.failed"), policy)).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The documents that pass a policy, with their columns unchanged.
+
+    Rows are dropped by a generator: Spark would push a filter below the ledger and
+    repeat all of its measurements in the condition.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    return rule_ledger(docs).select(F.inline(F.when(passes(F.col("ledger.failed"), policy), F.array(row))))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
