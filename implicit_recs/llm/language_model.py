@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from implicit_recs.llm.blocks import Fingerprints, lower_ascii, text_blocks, word_spans
-from implicit_recs.plans.checkpoints import cut_lineage, written
+from implicit_recs.plans.checkpoints import written
 
 DEPTH = 5
 # A context must precede at least this share of all bytes, so a tree has at most
@@ -50,12 +50,15 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, block_bytes=CODED_BYTES):
         data = lower_ascii(block.data)
         starts, ends, first = word_spans(data, block.offsets)
-        keys, at, inverse = np.unique(Fingerprints(data).of(starts, ends), return_index=True, return_inverse=True)
+        keys, at, inverse, uses = np.unique(Fingerprints(data).of(starts, ends), return_index=True, return_inverse=True, return_counts=True)
+        # Frequent words come first: small codes compress well.
+        order = np.argsort(-uses, kind="stable")
+        keys, at, inverse = keys[order], at[order], np.argsort(order)[inverse]
         letters = [data[a:b].tobytes() + b" " for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
         letters.append(END)
         n_tokens = np.diff(first) + 1
         owner = np.repeat(np.arange(len(block)), np.diff(first))
-        codes = np.full(n_tokens.sum(), len(keys), np.uint32)
+        codes = np.full(n_tokens.sum(), len(keys), np.uint16 if len(keys) < 1 << 16 else np.uint32)
         codes[np.arange(len(inverse)) + owner] = inverse
         held_out = block.column("held_out").astype(bool)
         counts = np.bincount(codes[np.repeat(~held_out, n_tokens)], minlength=len(letters))
@@ -81,6 +84,12 @@ def _listed(batch: pa.RecordBatch, name: str, row: int) -> np.ndarray:
     return value.values.to_numpy(zero_copy_only=False) if value.is_valid else np.zeros(0, np.int64)
 
 
+def _codes(batch: pa.RecordBatch, row: int, n: int) -> np.ndarray:
+    """The ``n`` token codes of a block, in two or four bytes each."""
+    held = batch.column("codes")[row].as_py()
+    return np.frombuffer(held, np.uint16 if len(held) == 2 * n else np.uint32)
+
+
 def _stream(codes: np.ndarray, lengths: np.ndarray, letters: bytes) -> tuple[np.ndarray, np.ndarray]:
     """All texts of a block as bytes, after one more context of line breaks; and where each token ends."""
     begins = np.cumsum(lengths) - lengths
@@ -101,7 +110,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
             n_tokens, held_out = _listed(batch, "n_tokens", row), _listed(batch, "held_out", row).astype(bool)
-            codes = np.frombuffer(batch.column("codes")[row].as_py(), np.uint32)[np.repeat(~held_out, n_tokens)]
+            codes = _codes(batch, row, n_tokens.sum())[np.repeat(~held_out, n_tokens)]
             if not len(codes):
                 continue
             lengths = _listed(batch, "lengths", row).astype(np.int64)
@@ -197,8 +206,9 @@ def build_tree(depths: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> Suf
 
 def fit_tree(coded: DataFrame, min_share: float = MIN_SHARE) -> SuffixTree:
     """Count contexts over all training texts and build the tree from the frequent ones."""
-    grams = cut_lineage(
-        coded.select("n_tokens", "held_out", "codes", "lengths", "letters").mapInArrow(_count_grams, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    grams = written(
+        coded.select("n_tokens", "held_out", "codes", "lengths", "letters").mapInArrow(_count_grams, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")),
+        "contexts",
     )
     total = grams.agg(F.sum("n")).collect()[0][0] or 0
     depths = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), F.col("gram").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1)).alias("gram")) for d in range(DEPTH + 1)]))
@@ -217,8 +227,9 @@ def score_texts(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """
     coded = written(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", "held_out").mapInArrow(_encode, CODED), "coded-texts")
     tree = docs.sparkSession.sparkContext.broadcast(fit_tree(coded, min_share))
-    counts = cut_lineage(
-        coded.select(F.explode(F.arrays_zip("words", "counts")).alias("x")).filter("x.counts > 0").groupBy(F.col("x.words").alias("word")).agg(F.sum("x.counts").alias("n"))
+    counts = written(
+        coded.select(F.explode(F.arrays_zip("words", "counts")).alias("x")).filter("x.counts > 0").groupBy(F.col("x.words").alias("word")).agg(F.sum("x.counts").alias("n")),
+        "word-counts",
     )
     tokens, distinct, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).collect()[0]
     freed = DISCOUNT * distinct / tokens if tokens else 1.0
@@ -234,7 +245,7 @@ def score_texts(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 n_tokens, lengths = _listed(batch, "n_tokens", row), _listed(batch, "lengths", row).astype(np.int64)
-                codes = np.frombuffer(batch.column("codes")[row].as_py(), np.uint32)
+                codes = _codes(batch, row, n_tokens.sum())
                 seen = np.zeros(len(lengths))
                 seen[_listed(batch, "known", row)] = _listed(batch, "known_counts", row)
                 stream, ends = _stream(codes, lengths, batch.column("letters")[row].as_py())
