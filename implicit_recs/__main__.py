@@ -11,6 +11,7 @@ Parquet, otherwise the first rows are shown.
 from __future__ import annotations
 
 import argparse
+import ast
 import importlib
 
 from pyspark.sql import SparkSession
@@ -29,16 +30,31 @@ def _resolve(name: str):
     return job
 
 
+def _parameters(settings: list[str]) -> dict[str, object]:
+    """``name=value`` settings as keyword arguments; numbers, booleans and lists are read as such."""
+    parameters: dict[str, object] = {}
+    for setting in settings:
+        name, equals, text = setting.partition("=")
+        if not equals:
+            raise SystemExit(f"--set takes NAME=VALUE, not {setting}")
+        try:
+            parameters[name] = ast.literal_eval(text)
+        except (SyntaxError, ValueError):
+            parameters[name] = text
+    return parameters
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(prog="python -m implicit_recs", description=__doc__.split("\n")[0])
     parser.add_argument("job", help="<module>.<function>, for example reports.artist_report_job")
     parser.add_argument("tables", help="folder holding the input Parquet tables")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--rows", type=int, default=20, help="rows to show when not writing")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job, for example user=1000000")
     args = parser.parse_args()
 
     spark = SparkSession.builder.appName(f"implicit-recs {args.job}").getOrCreate()
-    result = _resolve(args.job)(spark, args.tables)
+    result = _resolve(args.job)(spark, args.tables, **_parameters(args.set))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

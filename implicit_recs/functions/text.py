@@ -59,6 +59,16 @@ def parse_int32(text: Column) -> Column:
     return F.when(text.rlike(INT_TEXT_PATTERN), text.try_cast("int"))
 
 
+# A number field as Double.parseDouble reads it: decimal, with an exponent, NaN or Infinity.
+DOUBLE_TEXT_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
+
+
+def parse_double(text: Column) -> Column:
+    """The double value of ``text``, spaces around it ignored, or null when it is not a number."""
+    trimmed = jvm_trim(text)
+    return F.when(trimmed.rlike(DOUBLE_TEXT_PATTERN), trimmed.try_cast("double"))
+
+
 def with_fields(lines: DataFrame, delimiter: str, column: str = "_fields") -> DataFrame:
     """Add the ``jvm_split`` fields of ``line`` as an array column, computed once per line.
 

@@ -32,11 +32,12 @@ def distinct_items(interactions: DataFrame) -> DataFrame:
 def user_item_sets(interactions: DataFrame) -> DataFrame:
     """Per user, the ascending array of distinct items and its size.
 
-    ``collect_set`` deduplicates on each task before the shuffle, so a heavy
-    user sends at most one copy of each item per task; each array is bounded
-    by the number of distinct items.
+    Pairs are deduplicated over all tasks first, so a heavy user's rows are
+    spread by item and its array is built from each item once; arrays are
+    bounded by the number of distinct items.
     """
-    sets = interactions.groupBy("user").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    pairs = interactions.select("user", "item").distinct()
+    sets = pairs.groupBy("user").agg(F.array_sort(F.collect_list("item")).alias("items"))
     return sets.select("user", "items", F.size("items").cast("bigint").alias("n_items"))
 
 

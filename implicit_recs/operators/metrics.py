@@ -43,20 +43,27 @@ def prediction_error(interactions: DataFrame, scorer: Scorer, per_row: bool = Fa
     """One row ``(n_rows, mse, rmse)`` between ratings and predictions.
 
     By default every row's pair is predicted once per row and joined back,
-    so a pair with ``k`` rows weighs ``k * k`` (the training-error
-    join).  The sums are taken per row with weight ``k`` instead of building
-    the ``k * k`` rows.  ``per_row=True`` scores each row once.  Pairs the
-    scorer cannot score drop out.
+    so a pair with ``k`` rows weighs ``k * k`` (the training-error join).  A
+    pair's count, mean and squared deviations are enough for its share of that
+    error, so neither the ``k * k`` rows nor a join are made.  ``per_row=True``
+    scores each row once.  Pairs the scorer cannot score drop out; without any
+    rows ``n_rows`` is 0 and the errors are null.
     """
-    scored = scorer(_pair_counts(interactions))
-    joined = interactions.select("user", "item", "rating").join(scored, ["user", "item"])
-    weight = F.lit(1) if per_row else F.col("_k")
-    err = F.col("rating") - F.col("prediction")
-    totals = joined.agg(
-        F.sum(weight).cast("bigint").alias("n_rows"),
-        F.sum(weight * err * err).alias("_sse"),
+    if per_row:
+        scored = scorer(interactions.select("user", "item", "rating"))
+        n, squares = F.lit(1), F.pow(F.col("rating") - F.col("prediction"), F.lit(2))
+    else:
+        pairs = interactions.groupBy("user", "item").agg(
+            F.count("*").alias("_k"), F.avg("rating").alias("_mean"), F.var_pop("rating").alias("_spread")
+        )
+        scored = scorer(pairs)
+        n = F.col("_k") * F.col("_k")
+        squares = n * (F.col("_spread") + F.pow(F.col("_mean") - F.col("prediction"), F.lit(2)))
+    totals = scored.filter(F.col("prediction").isNotNull()).agg(
+        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.sum(squares).alias("_sse"),
     )
-    mse = F.col("_sse") / F.col("n_rows")
+    mse = F.col("_sse") / F.nullif(F.col("n_rows"), F.lit(0))
     return totals.select("n_rows", mse.alias("mse"), F.sqrt(mse).alias("rmse"))
 
 

@@ -177,9 +177,31 @@ def artist_report(
     )
 
 
-def artist_report_job(spark: SparkSession, base_dir: str, user: int = DEFAULT_LISTENER) -> DataFrame:
-    """A listener's top ten artists from a freshly fitted model, seen or new, with names."""
-    return artist_report(spark, base_dir, user).result
+def _exported(report: Report, output: str) -> DataFrame:
+    """Write the report's factor tables, history and rejected rows under ``output``; returns its result."""
+    for name, table in report.tables.items():
+        table.write.parquet(f"{output}/{name}")
+    if any(report.counts.values()):
+        log.warning("rejected rows: %s", report.counts)
+    log.info("report tables written to %s", output)
+    return report.result
+
+
+def artist_report_job(
+    spark: SparkSession,
+    base_dir: str,
+    user: int = DEFAULT_LISTENER,
+    output: str | None = None,
+    model_path: str | None = None,
+    overwrite: bool = False,
+) -> DataFrame:
+    """A listener's top ten artists from a freshly fitted model, seen or new, with names.
+
+    The factors, the listener's named history and rejected rows are written under
+    ``output``, a new folder each time (default: one under the shared scratch folder).
+    """
+    report = artist_report(spark, base_dir, user, model_path, overwrite=overwrite)
+    return _exported(report, output or fresh_path(spark, "artist-report"))
 
 
 # ---------------------------------------------------------------- clips
@@ -216,9 +238,9 @@ def clip_history_titles(spark: SparkSession, base_dir: str, user: int = GUEST_VI
     return lookup_item_names(inputs.title_catalog_two_fields(spark, base_dir).rows, items)
 
 
-def clip_report_job(spark: SparkSession, base_dir: str, user: int = GUEST_VIEWER) -> DataFrame:
-    """A viewer's top ten clip titles from a freshly fitted model, seen or new."""
-    return clip_report(spark, base_dir, user).result
+def clip_report_job(spark: SparkSession, base_dir: str, user: int = GUEST_VIEWER, output: str | None = None) -> DataFrame:
+    """A viewer's top ten clip titles from a freshly fitted model, seen or new; tables go to ``output`` as for artists."""
+    return _exported(clip_report(spark, base_dir, user), output or fresh_path(spark, "clip-report"))
 
 
 # ---------------------------------------------------------------- titles

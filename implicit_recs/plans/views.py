@@ -50,7 +50,7 @@ def adjacent_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Re-delivered copies share a ``view_id`` and are one record.  Late rows fall
     into place because the order is event time, not arrival.  Records are
-    bucketed by event hour so a heavy viewer is spread across tasks.
+    bucketed by event minute so a heavy viewer is spread across tasks.
     """
     raw = load_table(spark, base_dir, "view_log")
     records = raw.select(F.col("user_id").alias("user"), "view_id", F.col("item_id").alias("item"), "viewed_at")
@@ -61,7 +61,7 @@ def adjacent_views(spark: SparkSession, base_dir: str) -> DataFrame:
         group_cols=["user"],
         order_cols=["viewed_at", "view_id"],
         value_cols=["view_id", "item"],
-        bucket=F.date_trunc("hour", F.col("viewed_at")),
+        bucket=F.date_trunc("minute", F.col("viewed_at")),
         skip_repeats=True,
     )
     return pairs.select("user", "view_id", "item", "prev_view_id", "prev_item")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from implicit_recs.functions.text import with_fields, parse_int32
+from implicit_recs.functions.text import parse_double, parse_int32, with_fields
 from implicit_recs.functions.vectors import in_int32_range
 from implicit_recs.sources.ingest import DROP, REJECT, Ingested, tag
 
@@ -146,6 +146,57 @@ def read_clip_log(lines: DataFrame) -> Ingested:
     )
 
 
+def _read_int_lines(lines: DataFrame, delimiter: str, n_fields: int) -> Ingested:
+    split = with_fields(lines, delimiter)
+    numbers = [parse_int32(F.get(F.col("_fields"), i)) for i in range(n_fields)]
+    bad = F.lit(False)
+    for number in numbers:
+        bad = bad | number.isNull()
+    return tag(
+        split,
+        {"user": numbers[0], "item": numbers[1], "rating": numbers[2].cast("double")},
+        [
+            (F.col("line").isNull(), REJECT, "null line"),
+            (F.size("_fields") != n_fields, REJECT, "wrong field count"),
+            (bad, REJECT, "not a 32-bit integer"),
+        ],
+        source_columns=tuple(lines.columns),
+    )
+
+
+def read_play_lines(lines: DataFrame) -> Ingested:
+    """Plays exported as text, ``user artist count`` with one space between."""
+    return _read_int_lines(lines, " ", 3)
+
+
+def read_view_lines(lines: DataFrame) -> Ingested:
+    """Views exported as text, ``user title count seconds`` with tabs; every field must be an integer."""
+    return _read_int_lines(lines, "\t", 4)
+
+
+def read_watch_lines(lines: DataFrame) -> Ingested:
+    """Watch time exported as text, ``user title hours`` with tabs, every field a double.
+
+    Ids are truncated toward zero; hours are kept as they are.
+    """
+    split = with_fields(lines, "\t")
+    # The doubles are computed behind a generator as well, once per line.
+    parsed = split.select("*", F.explode(F.array(F.transform("_fields", parse_double))).alias("_numbers"))
+    user, item, hours = (F.get(F.col("_numbers"), i) for i in range(3))
+    fits = lambda x: x.isNotNull() & ~F.isnan(x) & (x > _TRUNC_LOW) & (x < _TRUNC_HIGH)
+    return tag(
+        parsed,
+        {"user": F.when(fits(user), user.cast("int")), "item": F.when(fits(item), item.cast("int")), "rating": hours},
+        [
+            (F.col("line").isNull(), REJECT, "null line"),
+            (F.size("_fields") != 3, REJECT, "wrong field count"),
+            (user.isNull() | item.isNull() | hours.isNull(), REJECT, "not a number"),
+            (~fits(user) | ~fits(item), REJECT, "id not a 32-bit number"),
+        ],
+        source_columns=tuple(lines.columns),
+    )
+
+
 def scale_strength(interactions: DataFrame, factor: float) -> DataFrame:
     """Multiply ``rating`` by a constant; NaN and negative values pass through."""
     return interactions.withColumn("rating", F.col("rating") * F.lit(float(factor)))

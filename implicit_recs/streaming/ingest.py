@@ -1,14 +1,15 @@
 """Streams that validate raw log files as they arrive and append them to tables.
 
-Each stream runs two queries over the same source: accepted rows go to the
-output table and rejected rows, with their reason, to a quarantine table.
-Both use Spark's file sink, whose commit log makes every micro-batch land
-exactly once; with a checkpoint folder per query, a stopped stream resumes
-where it left off and nothing is ever deleted or rewritten.
+Accepted rows go to an output table and rejected rows, with their reason, to a
+quarantine table.  Every micro-batch lands exactly once: plays through the commit
+log of Spark's file sink, views because ids that are already there are left out.  With
+its checkpoint folder a stopped stream resumes where it left off, and nothing is ever
+deleted or rewritten.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -82,29 +83,49 @@ def run_play_ingest(
     return _finish([rows, rejected], await_completion)
 
 
+def _known_ids(spark: SparkSession, table: str) -> DataFrame:
+    """The record ids in a table of this stream; none before its first batch."""
+    try:
+        return spark.read.parquet(table).select("view_id")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "view_id bigint")
+
+
 def run_view_ingest(
     spark: SparkSession,
     source: str,
     output: str,
     quarantine: str,
     checkpoint: str,
-    max_lateness: str = "10 days",
     max_files_per_trigger: int | None = None,
     await_completion: bool = True,
 ) -> list[StreamingQuery]:
-    """Deduplicate and validate view-log files in arrival order, appending to ``output``.
-
-    A record is its ``view_id``: a re-delivered copy is dropped, using state
-    kept per id until the event-time watermark (``max_lateness`` behind the
-    latest ``viewed_at`` seen) passes it.  A record that arrives no more than
-    ``max_lateness`` after its ``viewed_at`` is never dropped as late.
-    Valid records go to ``output`` as ``(view_id, user, item, rating,
-    viewed_at)``; invalid ones, with their reason, to ``quarantine``.
+    """Deduplicate and validate view-log files as they arrive, appending to ``output``.
+
+    A record is its ``view_id``.  Each micro-batch keeps the ids that neither
+    ``output`` nor ``quarantine`` holds, so a record is taken once however late it or
+    its copies arrive, and whatever its clock says: no watermark discards anything.
+    A batch that is run again after a failure adds only what is missing.  Valid
+    records go to ``output`` as ``(view_id, user, item, rating, viewed_at)``; invalid
+    ones, with their reason, to ``quarantine``.
     """
-    stream = _source(spark, VIEW_LOG_SCHEMA, source, max_files_per_trigger)
-    records = stream.withWatermark("viewed_at", max_lateness).dropDuplicatesWithinWatermark(["view_id"])
-    ingested = read_view_log(records)
-    valid = ingested.tagged.filter(F.col(STATUS) == OK).select("view_id", "user", "item", "rating", "viewed_at")
-    rows = _append(valid, output, f"{checkpoint}/rows")
-    rejected = _append(ingested.rejected, quarantine, f"{checkpoint}/quarantine")
-    return _finish([rows, rejected], await_completion)
+
+    def add(batch: DataFrame, _batch_id: int) -> None:
+        session = batch.sparkSession
+        known = _known_ids(session, output).unionByName(_known_ids(session, quarantine))
+        records = cut_lineage(batch.dropDuplicates(["view_id"]).join(known, "view_id", "left_anti").select(*batch.columns))
+        ingested = read_view_log(records)
+        valid = ingested.tagged.filter(F.col(STATUS) == OK).select("view_id", "user", "item", "rating", "viewed_at")
+        valid.write.mode("append").parquet(output)
+        ingested.rejected.write.mode("append").parquet(quarantine)
+
+    query = (
+        _source(spark, VIEW_LOG_SCHEMA, source, max_files_per_trigger)
+        .writeStream.foreachBatch(add)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    return _finish([query], await_completion)
