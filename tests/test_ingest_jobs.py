@@ -51,4 +51,4 @@ def test_clip_report_writes_its_tables(spark, data_dir, tmp_path):
     result = reports.clip_report_job(spark, str(data_dir / "sf0.001"), output=str(tmp_path / "report"))
     assert 0 < result.count() <= 10
     assert spark.read.parquet(str(tmp_path / "report" / "user_factors")).count() > 0
-    assert spark.read.parquet(str(tmp_path / "report" / "history")).count() >= 0
+    assert spark.read.parquet(str(tmp_path / "report" / "history")).columns
