@@ -99,6 +99,48 @@ def _stream(codes: np.ndarray, lengths: np.ndarray, letters: bytes) -> tuple[np.
     return np.concatenate([np.full(DEPTH, 10, np.uint8), np.frombuffer(letters, np.uint8)[source]]), ends + DEPTH
 
 
+def _split_words(buckets: int):
+    """Deal a block's distinct words over buckets by hash, packed into a row for each bucket."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                words, counts = _listed(batch, "words", row), _listed(batch, "counts", row).astype(np.int32)
+                bucket = words.view(np.uint64) % np.uint64(buckets)
+                order = np.argsort(bucket, kind="stable")
+                names, starts = np.unique(bucket[order], return_index=True)
+                parts = np.split(order.astype(np.int32), starts[1:])
+                packed = [[x[part].tobytes() for part in parts] for x in (words, counts)]
+                block = pa.array(np.full(len(parts), batch.column("block")[row].as_py(), np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names.astype(np.int32)), block, pa.array(packed[0]), pa.array([p.tobytes() for p in parts]), pa.array(packed[1])],
+                    ["bucket", "block", "words", "at", "counts"],
+                )
+
+    return split
+
+
+def _sum_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the counts of each word over all blocks and give every block the sums of its own words.
+
+    The first row also says how many tokens, distinct words and words that occur once the task has met.
+    """
+    held = [b for b in batches if b.num_rows]
+    if not held:
+        return
+    table = pa.Table.from_batches(held)
+    words = [np.frombuffer(w, np.int64) for w in table.column("words").to_pylist()]
+    counts = np.concatenate([np.frombuffer(n, np.int32) for n in table.column("counts").to_pylist()])
+    keys, inverse = np.unique(np.concatenate(words), return_inverse=True)
+    sums = np.bincount(inverse, counts, len(keys)).astype(np.int64)
+    ends = np.cumsum([len(w) for w in words])
+    own = [part.tobytes() for part in np.split(sums[inverse], ends[:-1])]
+    totals = np.zeros((3, len(own)), np.int64)
+    totals[:, 0] = sums.sum(), (sums > 0).sum(), (sums == 1).sum()
+    columns = [table.column("block").combine_chunks(), table.column("at").combine_chunks(), pa.array(own), *map(pa.array, totals)]
+    yield from pa.table(columns, ["block", "at", "counts", "tokens", "n_words", "once"]).to_batches(max_chunksize=1000)
+
+
 def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, inverse = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
     return keys, np.bincount(inverse, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
@@ -227,19 +269,15 @@ def score_texts(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """
     coded = written(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", "held_out").mapInArrow(_encode, CODED), "coded-texts")
     tree = docs.sparkSession.sparkContext.broadcast(fit_tree(coded, min_share))
-    counts = written(
-        coded.select(F.explode(F.arrays_zip("words", "counts")).alias("x")).filter("x.counts > 0").groupBy(F.col("x.words").alias("word")).agg(F.sum("x.counts").alias("n")),
-        "word-counts",
-    )
-    tokens, distinct, once = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).collect()[0]
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    split = coded.select("block", "words", "counts").mapInArrow(_split_words(buckets), "bucket int, block bigint, words binary, at binary, counts binary")
+    summed = written(split.repartition("bucket").mapInArrow(_sum_words, "block bigint, at binary, counts binary, tokens bigint, n_words bigint, once bigint"), "word-counts")
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0))
+    tokens, distinct, once = summed.agg(total("tokens"), total("n_words"), total("once")).collect()[0]
     freed = DISCOUNT * distinct / tokens if tokens else 1.0
     new = min(max(once, 1) / tokens, 0.9 * freed) if tokens else 0.5
-    looked_up = (
-        coded.select("block", F.posexplode("words").alias("at", "word"))
-        .join(counts, "word")
-        .groupBy("block")
-        .agg(F.collect_list("at").alias("known"), F.collect_list("n").alias("known_counts"))
-    )
+    found = F.sort_array(F.collect_list(F.struct("at", "counts")))
+    looked_up = summed.groupBy("block").agg(found.alias("f")).select("block", F.col("f.at").alias("known"), F.col("f.counts").alias("known_counts"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,7 +285,8 @@ def score_texts(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
                 n_tokens, lengths = _listed(batch, "n_tokens", row), _listed(batch, "lengths", row).astype(np.int64)
                 codes = _codes(batch, row, n_tokens.sum())
                 seen = np.zeros(len(lengths))
-                seen[_listed(batch, "known", row)] = _listed(batch, "known_counts", row)
+                known, known_counts = (b"".join(batch.column(name)[row].as_py() or ()) for name in ("known", "known_counts"))
+                seen[np.frombuffer(known, np.int32)] = np.frombuffer(known_counts, np.int64)
                 stream, ends = _stream(codes, lengths, batch.column("letters")[row].as_py())
                 first = np.cumsum(n_tokens) - n_tokens
                 # Spelling each token; of an end, only the first line break counts.
