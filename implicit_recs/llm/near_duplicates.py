@@ -7,10 +7,12 @@ halves the hashing for a signature of the same length.  Values are banded: two s
 share a band become candidates, which finds a pair at the threshold with all but about
 one chance in ten million.  Every link is then decided on the sets themselves.
 
-Candidates that share a band are first compared with one of them only, and documents
-linked that way are one component; afterwards only pairs from different components are
-left to compare.  So a large group of near copies takes about as many comparisons as it
-has members, and no link between different components is missed.
+Candidates that share a band are first compared with one of them only, its pivot, and
+documents linked that way are one component.  A document that is not similar to the
+pivot can still be linked with another candidate, but only if the two differ from the
+pivot in the same shingles (``_differences`` has the bound).  So only candidates that
+share such a difference are compared, rare differences first: a large group of near
+copies takes about as many comparisons as it has members, and no link is missed.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from implicit_recs.llm.blocks import Block, Fingerprints, lower_ascii, mix, text_blocks, word_spans
@@ -108,10 +110,41 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block.rows.select(["a", "b"]).filter(pa.array(similar))
 
 
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles that only one of a document and its pivot holds, and how many of them count.
+
+    Let y differ from pivot p by ``a`` shingles added and ``r`` removed, and let x not be
+    similar to p.  With threshold s and c = s / (1 + s), x is linked with y only if both
+    differ from p in more than ``c * a + (1 - c) * r`` common shingles.  If that is at
+    least t of y's n differences, one of any n - t + 1 of them is among the common ones.
+    ``n_tried`` is that number.
+    """
+    for block in text_blocks(batches, "text_a"):
+        other = next(text_blocks([block.rows], "text_b", block_bytes=1 << 62))
+        (p, n_p), (y, n_y) = shingle_sets(block), shingle_sets(other)
+        ends_p, ends_y = np.cumsum(n_p), np.cumsum(n_y)
+        differ, tried = [], []
+        for row in range(len(n_p)):
+            pivot, own = p[ends_p[row] - n_p[row] : ends_p[row]], y[ends_y[row] - n_y[row] : ends_y[row]]
+            added = np.setdiff1d(own, pivot, assume_unique=True)
+            removed = np.setdiff1d(pivot, own, assume_unique=True)
+            n, common = len(added) + len(removed), (PERCENT * len(added) + 100 * len(removed)) // (100 + PERCENT) + 1
+            differ.append(np.concatenate([added, removed]).view(np.int64))
+            tried.append(n - common + 1)
+        yield pa.RecordBatch.from_arrays(
+            [block.rows.column("a"), block.rows.column("b"), pa.array(tried, pa.int64()), pa.array(differ, pa.list_(pa.int64()))],
+            ["pivot", "doc_id", "n_tried", "differ"],
+        )
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    left, right = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+
+
 def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` that are near duplicates, from ``texts (doc_id, text)``."""
-    left, right = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_compare, "a bigint, b bigint")
+    return _with_texts(pairs, texts).mapInArrow(_compare, "a bigint, b bigint")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -140,6 +173,70 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
+def _sizes_fit(x: str, y: str) -> Column:
+    """Whether sets of these sizes can be similar enough."""
+    return 100 * F.least(x, y) >= PERCENT * F.greatest(x, y)
+
+
+def _pair(x: str, y: str) -> list[Column]:
+    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+
+
+def _band_stars(members: DataFrame) -> DataFrame:
+    """``pivot, doc_id, n_shingles`` for documents that share a band, from ``members (doc_id, n_shingles, band)``.
+
+    The pivot of a band is the member that meets most others over all its bands: in a
+    group of edited copies the one closest to the rest.
+    """
+    shared = members.groupBy("band").agg(F.count("*").alias("n_members")).filter("n_members > 1")
+    banded = written(members.join(shared, "band"), "bands")
+    met = banded.groupBy("doc_id").agg(F.sum("n_members").alias("met"))
+    nearest = F.max(F.struct("met", -F.col("doc_id"), "doc_id"))
+    pivots = banded.join(met, "doc_id").groupBy("band").agg(nearest.getField("doc_id").alias("pivot"))
+    return banded.join(pivots, "band").filter("doc_id != pivot").select("pivot", "doc_id", "n_shingles").distinct()
+
+
+def _open_pairs(stars: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` around a common pivot that are in different components but may still be linked."""
+    own = found.select("doc_id", "component_id")
+    of_pivot = found.select(F.col("doc_id").alias("pivot"), F.col("component_id").alias("_main"))
+    placed = stars.join(own, "doc_id", "left").join(of_pivot, "pivot", "left").select(
+        "pivot",
+        "doc_id",
+        "n_shingles",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        (F.coalesce("component_id", "doc_id") != F.coalesce("_main", "pivot")).alias("stray"),
+    )
+    divided = placed.groupBy("pivot").agg(F.min("component_id").alias("_least"), F.max("component_id").alias("_most"))
+    placed = cut_lineage(placed.join(divided.filter("_least < _most").select("pivot"), "pivot", "left_semi"))
+
+    pairs = placed.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
+    differences = written(
+        _with_texts(pairs, texts).mapInArrow(_differences, "pivot bigint, doc_id bigint, n_tried bigint, differ array<bigint>"),
+        "differences",
+    )
+    each = differences.select("pivot", "doc_id", "n_tried", F.explode("differ").alias("shingle"))
+    frequency = each.groupBy("pivot", "shingle").agg(F.count("*").alias("n_documents")).filter("n_documents > 1")
+    # A difference that no other document has cannot be a common one, but it takes a place among those tried.
+    rarest = Window.partitionBy("pivot", "doc_id").orderBy(F.coalesce("n_documents", F.lit(1)), "shingle")
+    tried = (
+        each.join(frequency, ["pivot", "shingle"], "left")
+        .withColumn("_place", F.row_number().over(rarest))
+        .filter("_place <= n_tried AND n_documents > 1")
+        .select("pivot", "doc_id", "shingle")
+        .join(placed, ["pivot", "doc_id"])
+    )
+    strays = each.select("pivot", "doc_id", "shingle").join(placed.filter("stray"), ["pivot", "doc_id"])
+    x, y = strays.alias("x"), tried.alias("y")
+    return (
+        x.join(y, (F.col("x.pivot") == F.col("y.pivot")) & (F.col("x.shingle") == F.col("y.shingle")))
+        .filter("x.component_id != y.component_id AND (NOT y.stray OR x.doc_id < y.doc_id)")
+        .filter(_sizes_fit("x.n_shingles", "y.n_shingles"))
+        .select(*_pair("x.doc_id", "y.doc_id"))
+        .distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
@@ -157,31 +254,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     first = classes.select(F.col("first").alias("doc_id"))
     members = filled.select("doc_id", "n_shingles", F.explode("bands").alias("band")).join(first, "doc_id", "left_semi")
-    shared = members.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("_last")).filter("pivot < _last")
-    banded = written(members.join(shared.select("band", "pivot"), "band"), "bands")
+    stars = cut_lineage(_band_stars(members))
+    in_stars = stars.select("doc_id").union(stars.select("pivot")).distinct()
+    candidates = written(texts.join(in_stars, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
 
-    # Sets of too different size cannot be similar enough.
-    sizes_fit = lambda x, y: (100 * F.least(x, y) >= PERCENT * F.greatest(x, y))
     sizes = classes.select(F.col("first").alias("pivot"), F.col("n_shingles").alias("n_pivot"))
-    stars = banded.filter("doc_id > pivot").select("doc_id", "pivot", "n_shingles").distinct().join(sizes, "pivot")
-    pairs = stars.filter(sizes_fit(F.col("n_shingles"), F.col("n_pivot"))).select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
-    candidates = written(texts.join(banded.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
+    pairs = stars.join(sizes, "pivot").filter(_sizes_fit("n_shingles", "n_pivot")).select(*_pair("pivot", "doc_id")).distinct()
     links = cut_lineage(linked(pairs, candidates))
     found = components(links)
 
-    # What is left: pairs that share a band and are in different components.
-    placed = banded.join(found, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    mixed = placed.groupBy("band").agg(F.min("component_id").alias("main"), F.max("component_id").alias("_last")).filter("main < _last")
-    open_bands = cut_lineage(placed.join(mixed.select("band", "main"), "band").select("band", "doc_id", "n_shingles", "component_id", "main"))
-    stray = open_bands.filter("component_id != main").alias("x")
-    rest = (
-        stray.join(open_bands.alias("y"), F.col("x.band") == F.col("y.band"))
-        .filter("x.component_id != y.component_id AND (y.component_id = y.main OR x.doc_id < y.doc_id)")
-        .filter(sizes_fit(F.col("x.n_shingles"), F.col("y.n_shingles")))
-        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-        .distinct()
-        .join(pairs, ["a", "b"], "left_anti")
-    )
+    rest = _open_pairs(stars, found, candidates).join(pairs, ["a", "b"], "left_anti")
     more = cut_lineage(linked(rest, candidates))
     if more.limit(1).count():
         found = components(links.unionByName(more))
