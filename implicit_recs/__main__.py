@@ -16,7 +16,7 @@ import importlib
 
 from pyspark.sql import SparkSession
 
-PLAN_MODULES = ("artists", "evaluation", "ingest", "modeling", "reports", "views")
+PLAN_MODULES = ("artists", "backtest", "evaluation", "ingest", "modeling", "reports", "views")
 
 
 def _resolve(name: str):

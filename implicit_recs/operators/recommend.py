@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from implicit_recs.functions.vectors import dot
+from implicit_recs.operators.indexing import positions_within
 from implicit_recs.operators.scoring import Scorer
+from implicit_recs.plans.checkpoints import cut_lineage
 
 
 def candidate_items(items: DataFrame, user: int) -> DataFrame:
@@ -77,6 +81,31 @@ def recommend_for_users(model: ALSModel, users: DataFrame, n: int = 5) -> DataFr
     return _explode_recommendations(recs)
 
 
+def recommend_new_items(model: ALSModel, known: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:
+    """Top ``n`` items that each user of ``users.user`` has no row for in ``known (user, item)``.
+
+    A user with k known items needs the best ``n + k`` at most.  Users are scored in
+    groups whose k is alike, so the rows made stay in proportion to ``known``.
+    """
+    pairs = known.select("user", "item").distinct()
+    counts = pairs.groupBy("user").agg(F.count("*").alias("_k"))
+    sized = cut_lineage(
+        users.select("user").distinct().join(counts, "user", "left").select(
+            "user", F.ceil(F.log2(F.coalesce("_k", F.lit(0)) + F.lit(1))).cast("int").alias("_size")
+        )
+    )
+    sizes = [r["_size"] for r in sized.select("_size").distinct().collect()]
+    ranked = [recommend_for_users(model, sized.filter(F.col("_size") == size), n + 2**size - 1) for size in sorted(sizes)]
+    if not ranked:
+        ranked = [recommend_for_users(model, sized, n)]
+    new = reduce(DataFrame.unionByName, ranked).join(pairs, ["user", "item"], "left_anti")
+    return (
+        positions_within(new, ["user"], "rank", "_place")
+        .filter(F.col("_place") < n)
+        .select("user", (F.col("_place") + 1).cast("int").alias("rank"), "item", "prediction")
+    )
+
+
 def _explode_recommendations(recs: DataFrame) -> DataFrame:
     flat = recs.select("user", F.posexplode("recommendations").alias("_pos", "_rec"))
     return flat.select(

@@ -12,6 +12,7 @@ from implicit_recs.sources.catalogs import (
 from implicit_recs.sources.ingest import Ingested
 from implicit_recs.sources.logs import (
     read_clip_log,
+    read_play_events,
     read_play_log,
     read_view_log,
     read_view_log_rate_variant,
@@ -30,6 +31,7 @@ __all__ = [
     "read_catalog_second_field",
     "read_catalog_two_fields",
     "read_clip_log",
+    "read_play_events",
     "read_play_log",
     "read_title_catalog_second_field",
     "read_title_catalog_two_fields",

@@ -62,6 +62,19 @@ def read_play_log(raw: DataFrame) -> Ingested:
     )
 
 
+def read_play_events(raw: DataFrame) -> Ingested:
+    """Single plays with their time, ``(play_id, user, item, played_at)``; both ids must fit 32 bits."""
+    ids = _typed_ids("user_id", "artist_id", F.lit(1))
+    return tag(
+        raw,
+        {"play_id": F.col("play_id"), "user": ids["user"], "item": ids["item"], "played_at": F.col("played_at")},
+        [
+            (_missing("play_id", "user_id", "artist_id", "played_at"), REJECT, "missing field"),
+            (_out_of_range("user_id", "artist_id"), REJECT, "id out of int range"),
+        ],
+    )
+
+
 def read_view_log(raw: DataFrame) -> Ingested:
     """Video views as ``(user, item, rating = view_count)``.
 
