@@ -10,7 +10,7 @@ deleted or rewritten.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,7 +31,7 @@ def read_batches(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-def _source(spark: SparkSession, schema: str, source: str, max_files_per_trigger: int | None) -> DataFrame:
+def stream_source(spark: SparkSession, schema: str, source: str, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -76,7 +76,7 @@ def run_play_ingest(
     micro-batch (default: everything available).
     """
     aliases = cut_lineage(alias_map.select("alias", "canonical"))
-    stream = _source(spark, PLAY_LOG_SCHEMA, source, max_files_per_trigger)
+    stream = stream_source(spark, PLAY_LOG_SCHEMA, source, max_files_per_trigger)
     ingested = read_play_log(stream)
     rows = _append(canonicalize_items(ingested.rows, aliases), output, f"{checkpoint}/rows")
     rejected = _append(ingested.rejected, quarantine, f"{checkpoint}/quarantine")
@@ -86,13 +86,35 @@ def run_play_ingest(
 def _known_ids(spark: SparkSession, table: str) -> DataFrame:
     """The record ids in a table of this stream; none before its first batch."""
     try:
-        return spark.read.parquet(table).select("view_id")
+        return spark.read.schema("view_id bigint").parquet(table).select("view_id")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], "view_id bigint")
 
 
+def add_new_views(batch: DataFrame, output: str, quarantine: str, by_day: bool = False) -> None:
+    """Append the view records of ``batch`` that neither table holds yet.
+
+    ``by_day`` keeps ``output`` in a folder for each UTC day of ``viewed_at``.
+    """
+    session = batch.sparkSession
+    known = _known_ids(session, output).unionByName(_known_ids(session, quarantine))
+    records = cut_lineage(batch.dropDuplicates(["view_id"]).join(known, "view_id", "left_anti").select(*batch.columns))
+    ingested = read_view_log(records)
+    valid = ingested.tagged.filter(F.col(STATUS) == OK).select("view_id", "user", "item", "rating", "viewed_at")
+    if by_day:
+        valid.withColumn("day", utc_day("viewed_at")).write.mode("append").partitionBy("day").parquet(output)
+    else:
+        valid.write.mode("append").parquet(output)
+    ingested.rejected.write.mode("append").parquet(quarantine)
+
+
+def utc_day(time: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def run_view_ingest(
     spark: SparkSession,
     source: str,
@@ -113,16 +135,10 @@ def run_view_ingest(
     """
 
     def add(batch: DataFrame, _batch_id: int) -> None:
-        session = batch.sparkSession
-        known = _known_ids(session, output).unionByName(_known_ids(session, quarantine))
-        records = cut_lineage(batch.dropDuplicates(["view_id"]).join(known, "view_id", "left_anti").select(*batch.columns))
-        ingested = read_view_log(records)
-        valid = ingested.tagged.filter(F.col(STATUS) == OK).select("view_id", "user", "item", "rating", "viewed_at")
-        valid.write.mode("append").parquet(output)
-        ingested.rejected.write.mode("append").parquet(quarantine)
+        add_new_views(batch, output, quarantine)
 
     query = (
-        _source(spark, VIEW_LOG_SCHEMA, source, max_files_per_trigger)
+        stream_source(spark, VIEW_LOG_SCHEMA, source, max_files_per_trigger)
         .writeStream.foreachBatch(add)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

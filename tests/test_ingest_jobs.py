@@ -8,7 +8,7 @@ import logging
 import pytest
 
 from implicit_recs.plans import ingest, reports
-from implicit_recs.streaming import VIEW_LOG_SCHEMA, read_batches, run_view_ingest
+from implicit_recs.streaming import VIEW_LOG_SCHEMA, read_batches, read_title_charts, run_title_charts, run_view_ingest
 
 
 @pytest.mark.parametrize(
@@ -52,3 +52,24 @@ def test_clip_report_writes_its_tables(spark, data_dir, tmp_path):
     assert 0 < result.count() <= 10
     assert spark.read.parquet(str(tmp_path / "report" / "user_factors")).count() > 0
     assert spark.read.parquet(str(tmp_path / "report" / "history")).columns
+
+
+def test_late_views_correct_past_charts(spark, tmp_path):
+    """Made-up records: title 7 leads a day until late views of title 8 arrive; copies and a view without a count do not matter."""
+    at = lambda day, hour: dt.datetime(2026, 9, day, hour)
+    view = lambda i, user, item, day, count=1: (i, user, item, count, 5, at(day, 12), at(day, 13))
+    arrivals = [
+        [view(9, 1, 7, 1, None)],
+        [view(1, 1, 7, 1), view(2, 2, 7, 1, 3), view(3, 1, 8, 1), view(1, 1, 7, 1)],
+        [view(4, 1, 9, 2), view(2, 2, 7, 1, 3)],
+        [view(5, 2, 8, 1), view(6, 3, 8, 1, 4)],
+    ]
+    folders = [str(tmp_path / name) for name in ("views", "bad", "charts", "checkpoint")]
+    for n, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, VIEW_LOG_SCHEMA).write.parquet(str(tmp_path / "landing" / f"{n}"))
+        run_title_charts(spark, str(tmp_path / "landing" / "*"), *folders)
+    day = lambda n: dt.date(2026, 9, n)
+    assert sorted(tuple(r) for r in read_title_charts(spark, folders[2]).collect()) == [
+        (day(1), 1, 8, 3, 6), (day(1), 2, 7, 2, 4), (day(2), 1, 9, 1, 1)
+    ]
+    assert [r.view_id for r in read_batches(spark, folders[1]).collect()] == [9]
