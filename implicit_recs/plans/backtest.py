@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +13,9 @@ from implicit_recs.operators.indexing import positions_within
 from implicit_recs.operators.recommend import recommend_new_items
 from implicit_recs.plans import inputs
 from implicit_recs.plans.checkpoints import cut_lineage
+from implicit_recs.plans.ingest import reported
 from implicit_recs.sources import load_table, read_play_events
 
-log = logging.getLogger(__name__)
-
 TOP = 10
 
 
@@ -77,13 +75,9 @@ def backtest_artists_job(
     not played before the split are recommended or count as discoveries, and only
     artists known by then.  Re-delivered plays count once.
     """
-    plays, aliases = read_play_events(load_table(spark, base_dir, "play_events")), inputs.aliases_strict(spark, base_dir)
-    for name, ingested in (("plays", plays), ("alias lines", aliases)):
-        counts = ingested.reject_counts()
-        if counts:
-            log.warning("rejected %s: %s", name, counts)
-
-    once = canonicalize_items(plays.rows.dropDuplicates(["play_id"]), dedupe_aliases(aliases.rows))
+    plays = reported("play_events", read_play_events(load_table(spark, base_dir, "play_events")))
+    aliases = reported("alias_lines", inputs.aliases_strict(spark, base_dir))
+    once = canonicalize_items(plays.dropDuplicates(["play_id"]), dedupe_aliases(aliases))
     early = F.coalesce(F.col("played_at") < F.lit(split_at).cast("timestamp"), F.lit(False))
     pairs = cut_lineage(once.groupBy("user", "item", early.alias("early")).agg(F.count("*").alias("rating")))
     trained = pairs.filter("early").select("user", "item", "rating")

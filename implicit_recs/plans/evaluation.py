@@ -47,12 +47,12 @@ def prepare_holdout(
 ) -> HoldoutData:
     """Split rows, index the item universe (all rows) and draw negatives once.
 
-    The item index and the negatives are written through the shared
-    checkpoint folder, so every sampler round and every trial reads them
-    without recomputing.
+    The split rows, the item index and the negatives are written through the
+    shared checkpoint folder, so every sampler round and every trial reads
+    them without parsing the log or hashing its rows again.
     """
-    rows = sampling.holdout_split(interactions, split_seed)
-    universe = cut_lineage(sampling.item_universe_index(interactions))
+    rows = cut_lineage(sampling.holdout_split(interactions, split_seed))
+    universe = cut_lineage(sampling.item_universe_index(rows))
     holdout = rows.filter(F.col("holdout")).select("user", "item")
     negatives = sampling.sample_negatives(holdout, universe, sampler_seed, first_budget)
     return HoldoutData(rows, universe, negatives)

@@ -18,7 +18,7 @@ from implicit_recs.sources.tables import scan_text
 log = logging.getLogger(__name__)
 
 
-def _reported(name: str, ingested: Ingested) -> DataFrame:
+def reported(name: str, ingested: Ingested) -> DataFrame:
     """The accepted rows, after a warning that says how many rows were rejected and why."""
     rejected = ingested.reject_counts()
     if rejected:
@@ -28,22 +28,22 @@ def _reported(name: str, ingested: Ingested) -> DataFrame:
 
 def read_play_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid music plays ``(user, item, rating)``; invalid rows are counted in a warning."""
-    return _reported("play_log", inputs.play_log(spark, base_dir))
+    return reported("play_log", inputs.play_log(spark, base_dir))
 
 
 def read_view_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid views ``(user, item, rating = view_count)``, all four fields required."""
-    return _reported("view_log", inputs.view_log(spark, base_dir))
+    return reported("view_log", inputs.view_log(spark, base_dir))
 
 
 def read_view_log_rate_variant(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid views with watch time ignored."""
-    return _reported("view_log", inputs.view_log_rate_variant(spark, base_dir))
+    return reported("view_log", inputs.view_log_rate_variant(spark, base_dir))
 
 
 def read_watch_time_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Watch rows with ids truncated to ints and hours as the strength."""
-    return _reported("watch_log", inputs.watch_log(spark, base_dir))
+    return reported("watch_log", inputs.watch_log(spark, base_dir))
 
 
 def scale_watch_strength(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,32 +53,32 @@ def scale_watch_strength(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_clip_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clip lines parsed to ``(user, item, rating)``."""
-    return _reported("clip_lines", inputs.clip_log(spark, base_dir))
+    return reported("clip_lines", inputs.clip_log(spark, base_dir))
 
 
 def read_artist_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Artist lines parsed to ``(id, name)``."""
-    return _reported("artist_lines", inputs.artist_catalog(spark, base_dir))
+    return reported("artist_lines", inputs.artist_catalog(spark, base_dir))
 
 
 def read_title_catalog_second_field(spark: SparkSession, base_dir: str) -> DataFrame:
     """Title lines parsed by field position to ``(id, title)``."""
-    return _reported("title_lines", inputs.title_catalog_second_field(spark, base_dir))
+    return reported("title_lines", inputs.title_catalog_second_field(spark, base_dir))
 
 
 def read_title_catalog_two_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two-field title lines parsed to ``(id, title)``."""
-    return _reported("title_lines", inputs.title_catalog_two_fields(spark, base_dir))
+    return reported("title_lines", inputs.title_catalog_two_fields(spark, base_dir))
 
 
 def read_aliases_strict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Strictly parsed alias lines ``(line_id, alias, canonical)``."""
-    return _reported("alias_lines", inputs.aliases_strict(spark, base_dir))
+    return reported("alias_lines", inputs.aliases_strict(spark, base_dir))
 
 
 def read_aliases_loose(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loosely parsed alias lines ``(line_id, alias, canonical)``."""
-    return _reported("alias_lines", inputs.aliases_loose(spark, base_dir))
+    return reported("alias_lines", inputs.aliases_loose(spark, base_dir))
 
 
 def import_lines(lines: dict[str, DataFrame], output: str) -> DataFrame:

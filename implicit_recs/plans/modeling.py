@@ -14,6 +14,7 @@ from implicit_recs.operators.scoring import model_scorer
 from implicit_recs.plans.checkpoints import fresh_path
 from implicit_recs.plans.evaluation import HoldoutData, leaderboard, prepare_holdout
 from implicit_recs.plans import inputs
+from implicit_recs.plans.ingest import reported
 from implicit_recs.plans.inputs import view_interactions, view_log_rate_variant
 
 log = logging.getLogger(__name__)
@@ -75,13 +76,12 @@ def fit_and_save_job(
     to ``path`` (replacing a model there only with ``overwrite``) or to a
     fresh folder under the shared scratch folder.
     """
-    ingested = view_log_rate_variant(spark, base_dir)
-    log.info("fit-and-save: rejected view rows %s", ingested.reject_counts())
-    model = als.train_implicit_als(ingested.rows, FIT_AND_SAVE_MODEL, DEFAULT_BLOCKS)
+    rows = reported("view_log", view_log_rate_variant(spark, base_dir))
+    model = als.train_implicit_als(rows, FIT_AND_SAVE_MODEL, DEFAULT_BLOCKS)
     target = path or fresh_path(spark, "fit-and-save-model")
     als.save_model(model, target, overwrite=overwrite)
     log.info("fit-and-save model written to %s", target)
-    error = metrics.prediction_error(ingested.rows, model_scorer(model)).collect()[0]
+    error = metrics.prediction_error(rows, model_scorer(model)).collect()[0]
     return spark.createDataFrame([tuple(error)], "n_rows bigint, mse double, rmse double")
 
 
@@ -108,12 +108,11 @@ def grid_search(
     Trials are numbered with rank outermost and alpha innermost.  The split
     and the negatives are drawn once and shared, so trials are comparable.
     """
-    rows = view_interactions(spark, base_dir)
-    data = prepare_holdout(rows)
+    data = prepare_holdout(view_interactions(spark, base_dir))
     out = []
     for trial, (rank, reg, alpha) in enumerate(itertools.product(ranks, regs, alphas)):
         params = als.AlsParams(rank=rank, max_iter=max_iter, reg=reg, alpha=alpha)
-        auc, rmse, n_users = _evaluate_trial(data, params, rows)
+        auc, rmse, n_users = _evaluate_trial(data, params, data.rows)
         out.append((trial, int(rank), float(reg), float(alpha), auc, rmse, n_users))
     return spark.createDataFrame(
         out, "trial int, rank int, reg double, alpha double, auc double, rmse double, n_users bigint"
@@ -123,11 +122,9 @@ def grid_search(
 def tune_view_grid_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The eight-trial view grid ranked by mean per-user AUC, best first.
 
-    Rejected view rows are counted per reason and logged.
+    A warning says how many view rows were rejected and why.
     """
-    ingested = inputs.view_log(spark, base_dir)
-    log.info("tuning: rejected view rows %s", ingested.reject_counts())
-    data = prepare_holdout(ingested.rows)
+    data = prepare_holdout(reported("view_log", inputs.view_log(spark, base_dir)))
     trials = []
     for trial, (rank, reg, alpha) in enumerate(itertools.product(TUNING_RANKS, TUNING_REGS, TUNING_ALPHAS)):
         params = als.AlsParams(rank=rank, max_iter=TUNING_ITERATIONS, reg=reg, alpha=alpha)
@@ -143,13 +140,12 @@ def tune_view_grid_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def watch_time_eval_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scaled watch hours: one trial's holdout mean AUC and all-row RMSE.
 
-    Rejected watch rows are counted per reason and logged.
+    A warning says how many watch rows were rejected and why.
     """
-    log.info("watch-time evaluation: rejected watch rows %s", inputs.watch_log(spark, base_dir).reject_counts())
-    rows = inputs.scaled_watch_rows(spark, base_dir)
-    data = prepare_holdout(rows)
+    reported("watch_log", inputs.watch_log(spark, base_dir))
+    data = prepare_holdout(inputs.scaled_watch_rows(spark, base_dir))
     params = WATCH_TIME_MODEL
-    auc, rmse, n_users = _evaluate_trial(data, params, rows)
+    auc, rmse, n_users = _evaluate_trial(data, params, data.rows)
     return spark.createDataFrame(
         [(params.rank, params.reg, params.alpha, auc, rmse, n_users)],
         "rank int, reg double, alpha double, auc double, rmse double, n_users bigint",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from implicit_recs.operators.als import load_model
 from implicit_recs.plans import evaluation, ingest, inputs, modeling, reports
 from implicit_recs.plans.checkpoints import fresh_path
 
@@ -67,3 +68,29 @@ def test_quality_report_accounts_for_every_row(spark, small):
         assert sum(n for (s, _, _), n in report.items() if s == source) == rows
     assert report[("view_log", "ok", None)] == ingest.read_view_log(spark, small).count()
     assert report[("clip_lines", "ok", None)] == ingest.read_clip_log(spark, small).count()
+
+
+def test_fit_and_save_reports_the_saved_models_error(spark, small, tmp_path):
+    path = str(tmp_path / "model")
+    (row,) = modeling.fit_and_save_job(spark, small, path).collect()
+    views = inputs.view_log_rate_variant(spark, small).rows
+    model = load_model(path)
+    users, items = ({r["id"]: r["features"] for r in f.collect()} for f in (model.userFactors, model.itemFactors))
+    per_pair = {}
+    for r in views.collect():
+        per_pair.setdefault((r["user"], r["item"]), []).append(r["rating"])
+    squares = []
+    for (user, item), ratings in per_pair.items():
+        score = sum(a * b for a, b in zip(users[user], items[item]))
+        squares += [(r - score) ** 2 for r in ratings] * len(ratings)
+    assert row["n_rows"] == len(squares)
+    assert row["mse"] == pytest.approx(sum(squares) / len(squares), rel=1e-4)
+    assert row["rmse"] == pytest.approx(row["mse"] ** 0.5)
+
+
+def test_watch_time_evaluation_counts_every_holdout_user(spark, small):
+    (row,) = modeling.watch_time_eval_job(spark, small).collect()
+    data = evaluation.prepare_holdout(inputs.scaled_watch_rows(spark, small))
+    assert (row["rank"], row["reg"], row["alpha"]) == (10, 0.05, 0.01)
+    assert 0 < row["n_users"] <= data.holdout.select("user").distinct().count()
+    assert 0 <= row["auc"] <= 1 and row["rmse"] > 0
