@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from implicit_recs.llm.blocks import Fingerprints, text_blocks
-from implicit_recs.llm.repeats import OCCURRENCES, occurrences, repeated
+from implicit_recs.llm.repeats import OCCURRENCES, occurrences, repeated, versioned
 
 MIN_CHUNK = 32
 # A repeated stretch shorter than this stays: common phrases are not copied passages.
@@ -60,7 +60,7 @@ def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.concatenate([[0], ends[:-1]])
         row = block.row_of(starts)
         digests = Fingerprints(block.data).of(starts, ends)
-        yield occurrences(digests, block.column("doc_id")[row], starts - block.offsets[row], ends - starts, with_first=False)
+        yield occurrences(digests, block.column("doc_id")[row], block.column("version")[row], starts - block.offsets[row], ends - starts, with_first=False)
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -75,8 +75,8 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``spans`` of all chunks that occur earlier, by document and position."""
-    return repeated(docs.select("doc_id", "text").filter("doc_id is not null").mapInArrow(_chunk_rows, OCCURRENCES), with_first=False)
+    """``doc_id``, ``version`` and ``spans`` of all chunks that occur earlier, by document and position."""
+    return repeated(versioned(docs).filter("doc_id is not null").mapInArrow(_chunk_rows, OCCURRENCES), with_first=False)
 
 
 def without_repeats(docs: DataFrame, min_repeat: int = MIN_REPEAT) -> DataFrame:
@@ -85,12 +85,13 @@ def without_repeats(docs: DataFrame, min_repeat: int = MIN_REPEAT) -> DataFrame:
     The passage that stays is the one in the smallest ``doc_id``.  Only stretches of
     ``min_repeat`` bytes or more go.  Adds ``removed``: the (start, end) byte runs taken out of
     the text as it was.  Null texts stay null, rows without a ``doc_id`` are left as
-    they are, and rows that repeat a ``doc_id`` are taken for the same document.
+    they are.  Rows with the same ``doc_id`` and text are one document and keep or lose the
+    same passages; with different texts they are different documents.
     ``n_chars``, if there is one, is counted anew.
     """
     carried = [c for c in docs.columns if c not in ("text", "removed")]
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("_row"), "text", F.col("doc_id").alias("_id"))
-    joined = row.join(repeated_chunks(docs).withColumnRenamed("doc_id", "_id"), "_id", "left").select("_row", "text", "spans")
+    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("_row"), "text", F.col("doc_id").alias("_id"), F.hash("text").alias("_version"))
+    joined = row.join(repeated_chunks(docs).withColumnsRenamed({"doc_id": "_id", "version": "_version"}), ["_id", "_version"], "left").select("_row", "text", "spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):

@@ -18,51 +18,70 @@ from pyspark.sql import functions as F
 
 from implicit_recs.llm.blocks import mix
 
-OCCURRENCES = "key bigint, doc_id bigint, at bigint, size int, known boolean"
+# ``version`` is a hash of the text, so that rows with one doc_id and different texts are told apart.
+OCCURRENCES = "key bigint, doc_id bigint, version int, at bigint, size int, known boolean"
 
 
-def _order(keys: np.ndarray, doc_ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order by key, then document and position; and which rows follow one of the same key."""
-    order = np.lexsort((at, doc_ids, keys))
+def versioned(docs: DataFrame) -> DataFrame:
+    """``doc_id, version, text`` of every row."""
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("version"), "text")
+
+
+def ordered(keys: np.ndarray, *place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order by key, then by place; and which rows follow one of the same key.
+
+    Rows with the same key and place come from a row that was delivered more than once.
+    Only one of them is in the order, as a text is no repeat of itself.
+    """
+    order = np.lexsort((*place[::-1], keys))
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([x[order][1:] != x[order][:-1] for x in (keys, *place)])
+    order = order[new]
     follows = np.zeros(len(order), bool)
     follows[1:] = keys[order][1:] == keys[order][:-1]
     return order, follows
 
 
-def occurrences(keys: np.ndarray, doc_ids: np.ndarray, at: np.ndarray, sizes: np.ndarray, with_first: bool) -> pa.RecordBatch:
+def occurrences(keys: np.ndarray, doc_ids: np.ndarray, versions: np.ndarray, at: np.ndarray, sizes: np.ndarray, with_first: bool) -> pa.RecordBatch:
     """The rows of a block, settled as far as the block can tell.
 
     ``with_first`` says whether the earliest row of a repeated key is wanted as well.
     """
     keys = keys.copy()
-    order, follows = _order(keys, doc_ids, at)
+    order, follows = ordered(keys, doc_ids, versions, at)
     known = np.zeros(len(keys), bool)
     known[order[follows]] = True
     keys[known] = mix(keys[known] + mix(doc_ids[known].astype(np.uint64) + at[known].astype(np.uint64)))
     if with_first:
         known[order[:-1][follows[1:]]] = True
-    return pa.RecordBatch.from_arrays(
-        [pa.array(keys.view(np.int64)), pa.array(doc_ids.astype(np.int64)), pa.array(at.astype(np.int64)), pa.array(sizes.astype(np.int32)), pa.array(known)],
-        ["key", "doc_id", "at", "size", "known"],
-    )
+    rows = np.sort(order)
+    columns = {
+        "key": keys.view(np.int64),
+        "doc_id": doc_ids.astype(np.int64),
+        "version": versions.astype(np.int32),
+        "at": at.astype(np.int64),
+        "size": sizes.astype(np.int32),
+        "known": known,
+    }
+    return pa.RecordBatch.from_arrays([pa.array(x[rows]) for x in columns.values()], list(columns))
 
 
 def repeated(rows: DataFrame, with_first: bool) -> DataFrame:
-    """From the ``occurrences`` of all blocks, the repeated ones as ``doc_id`` and ``spans`` (at, size)."""
+    """From the ``occurrences`` of all blocks, the repeated ones as ``doc_id``, ``version`` and ``spans`` (at, size)."""
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
         if not held:
             return
         table = pa.Table.from_batches(held).combine_chunks()
-        keys, doc_ids, at, known = (table.column(c).to_numpy() for c in ("key", "doc_id", "at", "known"))
-        order, follows = _order(keys, doc_ids, at)
+        keys, doc_ids, versions, at, known = (table.column(c).to_numpy() for c in ("key", "doc_id", "version", "at", "known"))
+        order, follows = ordered(keys, doc_ids, versions, at)
         wanted = known.copy()
         wanted[order[follows]] = True
         if with_first:
             wanted[order[:-1][follows[1:]]] = True
-        found = table.filter(pa.array(wanted)).select(["doc_id", "at", "size"])
+        found = table.filter(pa.array(wanted)).select(["doc_id", "version", "at", "size"])
         yield from found.to_batches(max_chunksize=100_000)
 
-    found = rows.repartition("key").mapInArrow(settle, "doc_id bigint, at bigint, size int")
-    return found.groupBy("doc_id").agg(F.collect_list(F.struct("at", "size")).alias("spans"))
+    found = rows.repartition("key").mapInArrow(settle, "doc_id bigint, version int, at bigint, size int")
+    return found.groupBy("doc_id", "version").agg(F.collect_list(F.struct("at", "size")).alias("spans"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from implicit_recs.llm.blocks import Fingerprints, text_blocks
 from implicit_recs.llm.chunks import merged
-from implicit_recs.llm.repeats import OCCURRENCES, occurrences, repeated
+from implicit_recs.llm.repeats import OCCURRENCES, occurrences, ordered, repeated, versioned
 
 WINDOW = 100
 ANCHOR = 32
@@ -74,7 +74,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchors = Anchors(block.data, block.offsets)
         if len(anchors.at):
             at = anchors.at - block.offsets[anchors.row]
-            yield occurrences(anchors.grams, block.column("doc_id")[anchors.row], at, np.zeros(len(at)), with_first=True)
+            yield occurrences(anchors.grams, block.column("doc_id")[anchors.row], block.column("version")[anchors.row], at, np.zeros(len(at)), with_first=True)
 
 
 def _leading(data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -96,7 +96,7 @@ def _splitters(docs: DataFrame, buckets: int) -> np.ndarray:
     return np.asarray(found, np.int64).astype(np.uint64) << np.uint64(1)
 
 
-SUFFIXES = "bucket int, doc_id bigint, start bigint, length int, lead int, context binary"
+SUFFIXES = "bucket int, doc_id bigint, version int, start bigint, length int, lead int, context binary"
 
 
 def _suffix_rows(splitters: np.ndarray):
@@ -110,22 +110,21 @@ def _suffix_rows(splitters: np.ndarray):
             chosen = np.flatnonzero(np.isin(anchors.at, marked))
             if not len(chosen):
                 continue
-            at, first, end = anchors.at[chosen], anchors.first[chosen], anchors.last[chosen] + WINDOW
-            row = anchors.row[chosen]
-            doc_ids, start = block.column("doc_id")[row], first - block.offsets[row]
+            first, row = anchors.first[chosen], anchors.row[chosen]
             # An equal context earlier in the block: all its windows are repeats.
-            whole = anchors.prints.of(first, end)
-            order = np.lexsort((start, doc_ids, whole))
-            known = np.zeros(len(order), bool)
-            known[order[1:]] = whole[order][1:] == whole[order][:-1]
+            whole = anchors.prints.of(first, anchors.last[chosen] + WINDOW)
+            order, known = ordered(whole, block.column("doc_id")[row], block.column("version")[row], first - block.offsets[row])
+            chosen = chosen[order]
+            at, first, end, row = anchors.at[chosen], anchors.first[chosen], anchors.last[chosen] + WINDOW, anchors.row[chosen]
+            doc_ids, versions, start = block.column("doc_id")[row], block.column("version")[row], first - block.offsets[row]
             lead = _leading(block.data, at)
             low, high = np.searchsorted(splitters, lead, "left"), np.searchsorted(splitters, lead, "right")
             bucket = low + (anchors.grams[chosen] % (high - low + 1).astype(np.uint64)).astype(np.int64)
             bucket[known] = np.arange(known.sum()) % (len(splitters) + 1)
             context = [None if k else block.data[a:b].tobytes() for k, a, b in zip(known.tolist(), first.tolist(), end.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket.astype(np.int32)), pa.array(doc_ids), pa.array(start), pa.array((end - first).astype(np.int32)), pa.array((at - first).astype(np.int32)), pa.array(context, pa.binary())],
-                ["bucket", "doc_id", "start", "length", "lead", "context"],
+                [pa.array(bucket.astype(np.int32)), pa.array(doc_ids), pa.array(versions), pa.array(start), pa.array((end - first).astype(np.int32)), pa.array((at - first).astype(np.int32)), pa.array(context, pa.binary())],
+                ["bucket", "doc_id", "version", "start", "length", "lead", "context"],
             )
 
     return rows
@@ -142,16 +141,14 @@ def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     if table.num_rows:
         batch = table.combine_chunks().to_batches()[0]
         block = next(text_blocks([batch], "context", block_bytes=1 << 62))
-        doc_ids, start, length = (block.column(c) for c in ("doc_id", "start", "length"))
+        doc_ids, versions, start, length = (block.column(c) for c in ("doc_id", "version", "start", "length"))
         prints = Fingerprints(block.data)
         # Of equal contexts only the earliest can hold a window that starts there first.
         whole = prints.of(block.offsets[:-1], block.offsets[1:])
-        order = np.lexsort((start, doc_ids, whole))
-        copies = np.zeros(len(order), bool)
-        copies[order[1:]] = whole[order][1:] == whole[order][:-1]
-        found.append(table.filter(pa.array(copies)))
-        single = np.flatnonzero(~copies)
-        single = single[np.lexsort((start[single], doc_ids[single]))]
+        order, follows = ordered(whole, doc_ids, versions, start)
+        found.append(table.take(pa.array(order[follows])))
+        single = order[~follows]
+        single = single[np.lexsort((start[single], versions[single], doc_ids[single]))]
         counts = length[single] - WINDOW + 1
         within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         windows = np.repeat(block.offsets[single], counts) + within
@@ -166,10 +163,10 @@ def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         a, b = np.flatnonzero(begins), np.flatnonzero(goes_on)
         context = np.repeat(single, counts)[a]
         found.append(
-            pa.table({"doc_id": doc_ids[context], "start": start[context] + within[a], "length": pa.array(b - a + WINDOW, pa.int32())})
+            pa.table({"doc_id": doc_ids[context], "version": versions[context], "start": start[context] + within[a], "length": pa.array(b - a + WINDOW, pa.int32())})
         )
     for part in found:
-        yield from part.select(["doc_id", "start", "length"]).combine_chunks().to_batches(max_chunksize=100_000)
+        yield from part.select(["doc_id", "version", "start", "length"]).combine_chunks().to_batches(max_chunksize=100_000)
 
 
 def without_repeated_strings(docs: DataFrame) -> DataFrame:
@@ -178,16 +175,17 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
     A byte goes when a 100-byte string covers it that also starts earlier: in a smaller
     ``doc_id``, or further up in the same text.  Strings are judged on the texts as given.
     ``removed`` holds the (start, end) byte runs.  A null text is an empty one.  Rows
-    without a ``doc_id`` lose nothing, and rows that repeat one are taken for the same document.
+    without a ``doc_id`` lose nothing.  Rows with the same ``doc_id`` and text are one document
+    and lose the same bytes; with different texts they are different documents.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    texts = versioned(docs)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     splitters = _splitters(docs, partitions * BUCKETS_PER_PARTITION)
     anchors = repeated(texts.filter("doc_id is not null").mapInArrow(_anchor_rows, OCCURRENCES), with_first=True)
-    # Both joins deal the texts by doc_id in the same way, so Spark shuffles them once.
-    suffixes = texts.join(anchors, "doc_id", "left").mapInArrow(_suffix_rows(splitters), SUFFIXES)
-    runs = suffixes.repartition("bucket").mapInArrow(_repeated_runs, "doc_id bigint, start bigint, length int")
-    spans = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
+    # Both joins deal the texts in the same way, so Spark shuffles them once.
+    suffixes = texts.join(anchors, ["doc_id", "version"], "left").mapInArrow(_suffix_rows(splitters), SUFFIXES)
+    runs = suffixes.repartition("bucket").mapInArrow(_repeated_runs, "doc_id bigint, version int, start bigint, length int")
+    spans = runs.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -207,7 +205,7 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "removed"],
             )
 
-    return texts.join(spans, "doc_id", "left").mapInArrow(
+    return texts.join(spans, ["doc_id", "version"], "left").mapInArrow(
         remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, removed array<struct<start: bigint, end: bigint>>"
     )
 

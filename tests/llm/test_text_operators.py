@@ -112,6 +112,20 @@ def test_shared_passages_stay_in_one_document(docs, nothing, texts):
     assert chunks.without_repeats(nothing).count() == 0
 
 
+def test_rows_delivered_twice_keep_their_text(spark):
+    """Made-up texts: a row that comes twice, a copy of it, and another text under the same doc_id."""
+    rng = random.Random(7)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    first, other = prose(120), prose(60)
+    rows = [(1, first), (1, first), (1, other), (2, first)]
+    for partitions in (1, 4):
+        frame = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(partitions)
+        cleaned = sorted((r.doc_id, r.text) for r in chunks.without_repeats(frame).collect())
+        assert cleaned == sorted([*rows[:3], (2, "")])
+        removed = sorted((r.doc_id, r.n_bytes, r.n_removed) for r in suffixes.without_repeated_strings(frame).collect())
+        assert removed == sorted([*((i, len(t), 0) for i, t in rows[:3]), (2, len(first), len(first))])
+
+
 def test_near_copies_match_pairwise_comparison(docs, nothing, texts):
     sets = {}
     for i, text in texts:
