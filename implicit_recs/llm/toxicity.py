@@ -105,8 +105,10 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def fit_toxicity(labelled: DataFrame, max_documents: int = MAX_DOCUMENTS) -> ToxicityModel:
     """Learn from ``labelled (doc_id, text, toxic)``, at most ``max_documents`` of each class, chosen by hash.
 
-    A quarter of them is kept from the word counts to fit the curve on.  What is gathered
-    here is bounded by the sample, not by the corpus.  Without labels every score is 0.5.
+    A quarter of them is kept from the word counts to fit the curve on.  The sample may hold
+    another share of toxic texts than ``labelled``, so the curve is moved to the share there:
+    a score is the chance among texts like the labelled ones, however many there are.  What
+    is gathered here is bounded by the sample, not by the corpus.  Without labels every score is 0.5.
     """
     known = labelled.filter("toxic IN (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     order = F.xxhash64("doc_id", F.lit(3))
@@ -149,6 +151,10 @@ def fit_toxicity(labelled: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Tox
     held = sample.filter("fold = 0").mapInArrow(features, "x array<double>, toxic int").toPandas()
     if len(held):
         model.curve = _logistic(np.array(held["x"].tolist()), held["toxic"].to_numpy(np.float64))
+        labels = dict(known.groupBy("toxic").count().collect())
+        if len(labels) == 2:
+            drawn = {toxic: min(n, max_documents) for toxic, n in labels.items()}
+            model.curve[0] += np.log(labels[1] / labels[0]) - np.log(drawn[1] / drawn[0])
     return model
 
 

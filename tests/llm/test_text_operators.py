@@ -212,3 +212,14 @@ def test_toxicity_on_unseen_texts(spark, nothing):
     assert sum(r.predicted == r.doc_id % 2 for r in scored) >= 0.95 * len(scored)
     empty = toxicity.fit_toxicity(nothing.selectExpr("doc_id", "text", "1 as toxic"))
     assert {r.score for r in toxicity.score_toxicity(frame.limit(3), empty).collect()} == {0.5}
+
+
+def test_toxicity_keeps_the_share_of_toxic_texts(spark):
+    """Made-up labels that the words say nothing about: a score can only be the share of toxic texts."""
+    rng = random.Random(3)
+    plain = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(50)]
+    rows = [(i, " ".join(rng.choices(plain, k=40)), int(i % 10 == 0)) for i in range(4000)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit_toxicity(frame.filter("doc_id < 3000"), max_documents=300)
+    scored = toxicity.score_toxicity(frame.filter("doc_id >= 3000"), model)
+    assert scored.agg(F.avg("score")).collect()[0][0] == pytest.approx(0.1, abs=0.05)
