@@ -1,22 +1,25 @@
-"""Language-model scores from a probabilistic suffix tree.
+"""Language-model scores from a probabilistic suffix tree over words.
 
-The tree predicts the next byte of a text from a context of variable length.  A
-context is kept where it is frequent and where its next bytes differ from those after
-its own suffix by more than chance; a text is scored with the longest kept context at
-every place.  Words of the training texts get most of their probability from their own
-(discounted) counts.  What is left is for words that are new, which count as one symbol, at
-the rate at which training words occurred once, and the tree divides the rest by
-spelling.  A plain unigram score over the same symbols stands beside it for comparison.
+The tree predicts the next word of a text from the words before it, as many as help.  A
+context is kept where it occurs often enough and predicts its own next words, each left
+out in turn, better than its suffix does.  The longest kept context gives a word's
+probability, smoothed with that of its suffix, down to the root: discounted counts of
+single words.  Words that are new count as one symbol, at the rate at which training words
+occurred once.  A plain unigram score over the same symbols stands beside it for comparison.
 
 Texts are read once, into blocks that hold each distinct word once and the texts as
-references to them.  Word counts are then summed and looked up by distinct word and block
-instead of by word, so frequent words weigh no more than rare ones.
+references to them.  Counts are then summed and looked up by distinct word and block
+instead of by word, so frequent words weigh no more than rare ones.  Contexts are counted the
+same way, one length after the other; each length only takes up contexts that the
+shorter one found to be frequent.  The tree is never in one place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,55 +27,58 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from implicit_recs.llm.blocks import Fingerprints, lower_ascii, text_blocks, word_spans
+from implicit_recs.llm.blocks import Fingerprints, lower_ascii, mix, text_blocks, word_spans
 from implicit_recs.plans.checkpoints import written
 
-DEPTH = 5
-# A context must precede at least this share of all bytes, so a tree has at most
-# DEPTH / MIN_SHARE contexts however large the corpus is.
-MIN_SHARE = 5e-5
+# Contexts are up to this many words long and occur at least so often.
+DEPTH, MIN_COUNT = 4, 4
+# Contexts are dealt over more buckets when there are more tokens than this for each.
+BUCKET_TOKENS = 10_000_000
 CODED_BYTES = 2 << 20
 # Added to every count in the unigram score; taken from every count in the model's.
 ADDED, DISCOUNT = 0.1, 0.75
 
-# What ends a text: one line break that is scored, and DEPTH more as the next text's context.
-END = b"\n" * (DEPTH + 1)
-
 CODED = (
     "block bigint, doc_ids array<bigint>, held_out array<boolean>, n_tokens array<bigint>, codes binary, "
-    "words array<bigint>, counts array<bigint>, lengths array<int>, letters binary"
+    "words array<bigint>, counts array<bigint>"
 )
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed bytes of an array: what is shuffled is mostly small numbers."""
+    return pa.compress(np.ascontiguousarray(values).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(held: bytes, kind: type) -> np.ndarray:
+    with pa.input_stream(pa.py_buffer(held), compression="zstd") as stream:
+        return np.frombuffer(stream.read(), kind)
+
+
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of texts as references to their distinct words, with each word's count in training texts."""
     next_block = TaskContext.get().partitionId() << 32
     for block in text_blocks(batches, block_bytes=CODED_BYTES):
         data = lower_ascii(block.data)
         starts, ends, first = word_spans(data, block.offsets)
-        keys, at, inverse, uses = np.unique(Fingerprints(data).of(starts, ends), return_index=True, return_inverse=True, return_counts=True)
+        keys, inverse, uses = np.unique(Fingerprints(data).of(starts, ends), return_inverse=True, return_counts=True)
         # Frequent words come first: small codes compress well.
         order = np.argsort(-uses, kind="stable")
-        keys, at, inverse = keys[order], at[order], np.argsort(order)[inverse]
-        letters = [data[a:b].tobytes() + b" " for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
-        letters.append(END)
+        keys, inverse = keys[order], np.argsort(order)[inverse]
         n_tokens = np.diff(first) + 1
         owner = np.repeat(np.arange(len(block)), np.diff(first))
         codes = np.full(n_tokens.sum(), len(keys), np.uint16 if len(keys) < 1 << 16 else np.uint32)
         codes[np.arange(len(inverse)) + owner] = inverse
         held_out = block.column("held_out").astype(bool)
-        counts = np.bincount(codes[np.repeat(~held_out, n_tokens)], minlength=len(letters))
+        counts = np.bincount(codes[np.repeat(~held_out, n_tokens)], minlength=len(keys) + 1)
         listed = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
         row = {
             "block": pa.array([next_block]),
             "doc_ids": listed(block.rows.column("doc_id")),
             "held_out": listed(block.rows.column("held_out")),
             "n_tokens": listed(pa.array(n_tokens)),
-            "codes": pa.array([codes.tobytes()]),
+            "codes": pa.array([_packed(codes)]),
             "words": listed(pa.array(np.append(keys, np.uint64(0)).view(np.int64))),
             "counts": listed(pa.array(counts)),
-            "lengths": listed(pa.array(np.fromiter(map(len, letters), np.int32, len(letters)))),
-            "letters": pa.array([b"".join(letters)]),
         }
         next_block += 1
         yield pa.RecordBatch.from_arrays(list(row.values()), list(row))
@@ -86,17 +92,8 @@ def _listed(batch: pa.RecordBatch, name: str, row: int) -> np.ndarray:
 
 def _codes(batch: pa.RecordBatch, row: int, n: int) -> np.ndarray:
     """The ``n`` token codes of a block, in two or four bytes each."""
-    held = batch.column("codes")[row].as_py()
-    return np.frombuffer(held, np.uint16 if len(held) == 2 * n else np.uint32)
-
-
-def _stream(codes: np.ndarray, lengths: np.ndarray, letters: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """All texts of a block as bytes, after one more context of line breaks; and where each token ends."""
-    begins = np.cumsum(lengths) - lengths
-    sizes = lengths[codes]
-    ends = np.cumsum(sizes)
-    source = np.repeat(begins[codes] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
-    return np.concatenate([np.full(DEPTH, 10, np.uint8), np.frombuffer(letters, np.uint8)[source]]), ends + DEPTH
+    held = _unpacked(batch.column("codes")[row].as_py(), np.uint8)
+    return held.view(np.uint16 if len(held) == 2 * n else np.uint32)
 
 
 def _split_words(buckets: int):
@@ -141,126 +138,143 @@ def _sum_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from pa.table(columns, ["block", "at", "counts", "tokens", "n_words", "once"]).to_batches(max_chunksize=1000)
 
 
-def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, inverse = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(inverse, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of every byte with the DEPTH bytes before it, over training texts."""
-    parts: list[tuple[np.ndarray, np.ndarray]] = []
-    for batch in batches:
-        for row in range(batch.num_rows):
-            n_tokens, held_out = _listed(batch, "n_tokens", row), _listed(batch, "held_out", row).astype(bool)
-            codes = _codes(batch, row, n_tokens.sum())[np.repeat(~held_out, n_tokens)]
-            if not len(codes):
-                continue
-            lengths = _listed(batch, "lengths", row).astype(np.int64)
-            stream, ends = _stream(codes, lengths, batch.column("letters")[row].as_py())
-            wide = stream.astype(np.uint64)
-            grams = wide[: len(wide) - DEPTH].copy()
-            for k in range(1, DEPTH + 1):
-                grams = (grams << np.uint64(8)) | wide[k : len(wide) - DEPTH + k]
-            scored = np.ones(len(grams), bool)
-            text_ends = ends[codes == len(lengths) - 1] - DEPTH  # as places in grams
-            for k in range(1, DEPTH + 1):
-                scored[text_ends - k] = False
-            parts.append(np.unique(grams[scored], return_counts=True))
-            if sum(len(k) for k, _ in parts) > 4_000_000:
-                parts = [_merge(parts)]
-    if parts:
-        keys, counts = _merge(parts)
-        table = pa.table({"gram": keys.astype(np.int64), "n": counts})
-        yield from table.to_batches(max_chunksize=100_000)
-
-
 @dataclass
-class SuffixTree:
-    """The tree as an automaton: from each state and byte, the next state and the byte's log10 probability."""
-
-    goes: np.ndarray
-    scores: np.ndarray
-    start: int
-
-    def score(self, stream: np.ndarray, lane: int = 256) -> np.ndarray:
-        """log10 probability of every byte after the first DEPTH.
-
-        The stream is cut into lanes that advance side by side.  A state depends on the
-        last DEPTH bytes only, so each lane starts that much earlier to find its own.
-        """
-        n = len(stream) - DEPTH
-        lanes = -(-n // lane)
-        padded = np.full(lanes * lane + DEPTH, 10, np.uint8)
-        padded[: len(stream)] = stream
-        places = np.arange(lanes) * lane
-        state = np.zeros(lanes, np.int64)
-        out = np.empty((lane, lanes), np.float32)
-        goes, scores = self.goes.ravel(), self.scores.ravel()
-        for i in range(lane + DEPTH):
-            at = state * 256 + padded[places + i]
-            if i >= DEPTH:
-                out[i - DEPTH] = scores[at]
-            state = goes[at]
-        return out.T.ravel()[:n]
-
-
-def build_tree(depths: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> SuffixTree:
-    """From the counts of contexts with their next byte: ``grams`` holds ``depths`` bytes of context and one more."""
-    followers: dict[bytes, np.ndarray] = {}
-    for depth, gram, n in zip(depths.tolist(), grams.tolist(), counts.tolist(), strict=True):
-        text = gram.to_bytes(depth + 1, "big")
-        followers.setdefault(text[:-1], np.zeros(256))[text[-1]] += n
-    root = followers.pop(b"", np.zeros(256))
-    total = root.sum()
-    shares = {b"": (root + 1) / (total + 256)}
-
-    def kept_suffix(context: bytes) -> bytes:
-        while context not in shares:
-            context = context[1:]
-        return context
-
-    for context in sorted(followers, key=lambda c: (len(c), c)):
-        own = followers[context]
-        n, kinds = own.sum(), np.count_nonzero(own)
-        lower = shares[kept_suffix(context[1:])]
-        seen = own > 0
-        gain = (own[seen] * np.log(own[seen] / n / lower[seen])).sum()
-        if gain > 0.5 * kinds * np.log(max(total, 2)):
-            shares[context] = (own + kinds * lower) / (n + kinds)
-
-    # States: all parts of kept contexts, so that the next state follows from the last one.
-    states = {c[a:b] for c in shares for a in range(len(c) + 1) for b in range(a, len(c) + 1)}
-    ordered = sorted(states, key=lambda c: (len(c), c))
-    number = {c: i for i, c in enumerate(ordered)}
-    goes = np.zeros((len(ordered), 256), np.int32)
-    scores = np.empty((len(ordered), 256), np.float32)
-    longer: dict[bytes, list[bytes]] = {}
-    for context in ordered[1:]:
-        longer.setdefault(context[:-1], []).append(context)
-    for i, context in enumerate(ordered):
-        if context:
-            goes[i] = goes[number[context[1:]]]
-        for after in longer.get(context, ()):
-            goes[i, after[-1]] = number[after]
-        scores[i] = np.log10(shares[kept_suffix(context)])
-    return SuffixTree(goes, scores, 0)
-
-
-def fit_tree(coded: DataFrame, min_share: float = MIN_SHARE) -> SuffixTree:
-    """Count contexts over all training texts and build the tree from the frequent ones."""
-    grams = written(
-        coded.select("n_tokens", "held_out", "codes", "lengths", "letters").mapInArrow(_count_grams, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")),
-        "contexts",
-    )
-    total = grams.agg(F.sum("n")).collect()[0][0] or 0
-    depths = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), F.col("gram").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1)).alias("gram")) for d in range(DEPTH + 1)]))
-    by_depth = grams.select(depths.alias("x"), "n").groupBy("x.depth", "x.gram").agg(F.sum("n").alias("n")).withColumn("context", F.shiftright("gram", 8))
-    frequent = by_depth.groupBy("depth", "context").agg(F.sum("n").alias("_n")).filter(F.col("_n") >= min_share * total)
-    rows = by_depth.join(frequent, ["depth", "context"]).select("depth", "gram", "n").toPandas()
-    return build_tree(rows["depth"].to_numpy(), rows["gram"].to_numpy(), rows["n"].to_numpy())
-
+class Root:
+    """The tree's root: how likely words are without context, from the totals over all training texts."""
+
+    tokens: int
+    distinct: int
+    once: int
+
+    def shares(self, seen: np.ndarray) -> np.ndarray:
+        """Probabilities of words that training texts hold ``seen`` times; new words are one symbol."""
+        if not self.tokens:
+            return np.full(len(seen), 0.5)
+        freed = DISCOUNT * self.distinct / self.tokens
+        new = min(max(self.once, 1) / self.tokens, 0.9 * freed)
+        return np.where(seen > 0, (seen - DISCOUNT) / self.tokens + (freed - new) / self.distinct, new)
+
+
+class Walk:
+    """The tokens of a block on their way down the tree, all at once, one more word of context at each step."""
+
+    def __init__(self, batch: pa.RecordBatch, row: int, root: Root):
+        self.n_tokens = _listed(batch, "n_tokens", row)
+        codes = _codes(batch, row, self.n_tokens.sum())
+        words = _listed(batch, "words", row).view(np.uint64)
+        seen = np.zeros(len(words))
+        known, known_counts = (b"".join(batch.column(name)[row].as_py() or ()) for name in ("known", "known_counts"))
+        seen[np.frombuffer(known, np.int32)] = np.frombuffer(known_counts, np.int64)
+        self.seen = seen[codes]
+        self.trained = np.repeat(~_listed(batch, "held_out", row).astype(bool), self.n_tokens)
+        self.shares = root.shares(seen)[codes]
+        self.words = mix(words + np.uint64(1))[codes]
+        # Every text ends with a token of its own, which is also what precedes the next one.
+        self.inside = np.ones(len(codes), bool)
+        self.inside[np.cumsum(self.n_tokens) - self.n_tokens] = False
+        self._lengthen(self.words, self.seen)
+
+    def _lengthen(self, strings: np.ndarray, counts: np.ndarray) -> None:
+        """Let the string that ends before each token be its context, if it is frequent."""
+        contexts = np.roll(strings, 1)
+        self.open = np.flatnonzero(np.roll(counts, 1) >= MIN_COUNT)
+        contexts = contexts[self.open]
+        strings = mix(contexts + self.words[self.open] * np.uint64(0x9E3779B97F4A7C15))
+        # Where halves of hashes collide, a string may come up twice; it then gets the same answer twice.
+        half = np.uint64(32)
+        self.order = np.argsort((contexts >> half << half) | (strings >> half), kind="stable")
+        self.strings, self.contexts = strings[self.order], contexts[self.order]
+        changes = lambda x: np.append(True, x[1:] != x[:-1])[: len(x)]
+        new_context = changes(self.contexts)
+        new_string = changes(self.strings) | new_context
+        self.first_string, self.first_context = np.flatnonzero(new_string), np.flatnonzero(new_context)
+        self.string_of, self.context_of = np.cumsum(new_string) - 1, np.cumsum(new_context) - 1
+
+    def step(self, counts: np.ndarray, totals: np.ndarray, kinds: np.ndarray) -> None:
+        """Predict from the current contexts, given the counts of each string, and of what follows each kept context."""
+        at = self.open[self.order]
+        count, total, kind = counts[self.string_of], totals[self.context_of], kinds[self.context_of]
+        self.shares[at] = np.where(total > 0, (count + kind * self.shares[at]) / np.maximum(total + kind, 1), self.shares[at])
+        strings, found = np.zeros(len(self.words), np.uint64), np.zeros(len(self.words))
+        strings[at], found[at] = self.strings, count
+        found[np.roll(~self.inside, -1)] = 0  # no longer context reaches into the text before
+        self._lengthen(strings, found)
+
+    def follow(self, found: list[dict] | None) -> Walk:
+        """Take all steps for which counts were ``found``."""
+        for _, parts in groupby(found or (), key=lambda part: part["depth"]):
+            parts = list(parts)
+            self.step(*(np.concatenate([_unpacked(p[name], np.int32) for p in parts]) for name in ("counts", "totals", "kinds")))
+        return self
+
+
+ASKED = "bucket int, block bigint, contexts binary, sizes binary, strings binary, counts binary, surprise binary"
+FOUND = "block bigint, bucket int, counts binary, totals binary, kinds binary"
+
+
+def _ask(root: Root, buckets: int):
+    """The distinct contexts of each block with the words that follow them, packed into a row for each bucket."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                walk = Walk(batch, row, root).follow(batch.column("found")[row].as_py())
+                if not len(walk.open):
+                    continue
+                contexts, at = walk.contexts[walk.first_context], walk.open[walk.order]
+                sizes = np.bincount(walk.context_of[walk.first_string]).astype(np.int32)
+                counts = np.bincount(walk.string_of, walk.trained[at]).astype(np.int32)
+                # How unlikely the suffix makes each word, in thousandths of a natural logarithm.
+                surprise = np.minimum(-1000 * np.log(walk.shares[at[walk.first_string]]), 65535).astype(np.uint16)
+                # Buckets are ranges of contexts, so the answers come back in the same order.
+                bucket = ((contexts >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+                names, starts = np.unique(bucket, return_index=True)
+                string_starts = (np.cumsum(sizes) - sizes)[starts]
+                packed = lambda values, cuts: pa.array([_packed(part) for part in np.split(values, cuts[1:])], pa.binary())
+                columns = {
+                    "bucket": pa.array(names.astype(np.int32)),
+                    "block": pa.array(np.full(len(names), batch.column("block")[row].as_py(), np.int64)),
+                    "contexts": packed(contexts, starts),
+                    "sizes": packed(sizes, starts),
+                    "strings": packed(walk.strings[walk.first_string], string_starts),
+                    "counts": packed(counts, string_starts),
+                    "surprise": packed(surprise, string_starts),
+                }
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-def score_texts(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+    return ask
+
+
+def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the counts of each bucket over all blocks, decide which contexts to keep, and answer every block."""
+    for bucket, rows in groupby((r for b in batches for r in b.to_pylist()), key=lambda r: r["bucket"]):
+        rows = list(rows)
+        held = lambda name, kind: [_unpacked(r[name], kind) for r in rows]
+        asked, strings = held("contexts", np.uint64), held("strings", np.uint64)
+        contexts = np.repeat(np.concatenate(asked), np.concatenate(held("sizes", np.int32)))
+        _, at, inverse = np.unique(np.concatenate(strings), return_index=True, return_inverse=True)
+        counts = np.bincount(inverse, np.concatenate(held("counts", np.int32)))
+        lower = -np.concatenate(held("surprise", np.uint16))[at].astype(np.float64) / 1000
+        keys, owner = np.unique(contexts[at], return_inverse=True)
+        totals, kinds = np.bincount(owner, counts), np.bincount(owner, counts > 0)
+        # What the context would say of each occurrence if it had not been counted.
+        others = kinds[owner] - (counts == 1)
+        left_out = (np.maximum(counts - 1, 0) + others * np.exp(lower)) / np.maximum(totals[owner] - 1 + others, 1)
+        gain = np.bincount(owner, counts * (np.log(np.maximum(left_out, 1e-300)) - lower))
+        kept = (gain > 0) & (totals >= MIN_COUNT)
+        totals, kinds = (np.where(kept, x, 0).astype(np.int32) for x in (totals, kinds))
+        # Other counts are not asked for: they neither predict nor make a longer context frequent.
+        counts = np.where(kept[owner] | (counts >= MIN_COUNT), counts, 0)
+        sums = np.split(counts.astype(np.int32)[inverse], np.cumsum([len(s) for s in strings])[:-1])
+        for row, own, own_sums in zip(rows, asked, sums, strict=True):
+            place = np.searchsorted(keys, own)
+            packed = [pa.array([_packed(x)]) for x in (own_sums, totals[place], kinds[place])]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row["block"]]), pa.array([bucket], pa.int32()), *packed], ["block", "bucket", "counts", "totals", "kinds"]
+            )
+
+
+def score_texts(docs: DataFrame) -> DataFrame:
     """Score ``docs (doc_id, text, held_out)`` with models learnt from the rows that are not held out.
 
     Tokens are lower-case words and one end per text; a null text is an empty one, with
@@ -268,51 +282,49 @@ def score_texts(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     base_score, score``, one row for each of ``docs``.
     """
     coded = written(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", "held_out").mapInArrow(_encode, CODED), "coded-texts")
-    tree = docs.sparkSession.sparkContext.broadcast(fit_tree(coded, min_share))
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     split = coded.select("block", "words", "counts").mapInArrow(_split_words(buckets), "bucket int, block bigint, words binary, at binary, counts binary")
     summed = written(split.repartition("bucket").mapInArrow(_sum_words, "block bigint, at binary, counts binary, tokens bigint, n_words bigint, once bigint"), "word-counts")
     total = lambda name: F.coalesce(F.sum(name), F.lit(0))
-    tokens, distinct, once = summed.agg(total("tokens"), total("n_words"), total("once")).collect()[0]
-    freed = DISCOUNT * distinct / tokens if tokens else 1.0
-    new = min(max(once, 1) / tokens, 0.9 * freed) if tokens else 0.5
-    found = F.sort_array(F.collect_list(F.struct("at", "counts")))
-    looked_up = summed.groupBy("block").agg(found.alias("f")).select("block", F.col("f.at").alias("known"), F.col("f.counts").alias("known_counts"))
+    root = Root(*summed.agg(total("tokens"), total("n_words"), total("once")).collect()[0])
+    pairs = F.sort_array(F.collect_list(F.struct("at", "counts")))
+    looked_up = summed.groupBy("block").agg(pairs.alias("f")).select("block", F.col("f.at").alias("known"), F.col("f.counts").alias("known_counts"))
+
+    ready = coded.drop("counts").join(looked_up, "block", "left")
+    buckets = max(buckets, root.tokens // BUCKET_TOKENS)
+
+    def with_found(levels: list[DataFrame]) -> DataFrame:
+        """The blocks with the answers to their contexts so far, shortest contexts first."""
+        if not levels:
+            return ready.withColumn("found", F.lit(None).cast("array<struct<depth: int>>"))
+        answers = reduce(DataFrame.unionByName, [x.withColumn("depth", F.lit(i)) for i, x in enumerate(levels)])
+        answer = F.struct("depth", "bucket", "counts", "totals", "kinds")
+        return ready.join(answers.groupBy("block").agg(F.sort_array(F.collect_list(answer)).alias("found")), "block", "left")
+
+    levels: list[DataFrame] = []
+    for _ in range(DEPTH):
+        asked = with_found(levels).mapInArrow(_ask(root, buckets), ASKED)
+        levels.append(written(asked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_grow, FOUND), "contexts"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                n_tokens, lengths = _listed(batch, "n_tokens", row), _listed(batch, "lengths", row).astype(np.int64)
-                codes = _codes(batch, row, n_tokens.sum())
-                seen = np.zeros(len(lengths))
-                known, known_counts = (b"".join(batch.column(name)[row].as_py() or ()) for name in ("known", "known_counts"))
-                seen[np.frombuffer(known, np.int32)] = np.frombuffer(known_counts, np.int64)
-                stream, ends = _stream(codes, lengths, batch.column("letters")[row].as_py())
-                first = np.cumsum(n_tokens) - n_tokens
-                # Spelling each token; of an end, only the first line break counts.
-                so_far = np.concatenate([[0.0], np.cumsum(tree.value.score(stream), dtype=np.float64)])
-                begins = np.concatenate([[0], ends[:-1] - DEPTH])
-                stops = np.where(codes == len(lengths) - 1, begins + 1, ends - DEPTH)
-                spelled = (so_far[stops] - so_far[begins]) * np.log(10)
-                own = np.log(np.maximum(seen - DISCOUNT, 1e-300) / max(tokens, 1))
-                model = np.logaddexp(own[codes], spelled + np.log(freed - new)) / np.log(10)
-                model = np.where(seen[codes] > 0, model, np.log10(new))
-                base = np.log10((seen + ADDED) / (tokens + ADDED * (distinct + 1)))
+                walk = Walk(batch, row, root).follow(batch.column("found")[row].as_py())
+                first = np.cumsum(walk.n_tokens) - walk.n_tokens
+                base = np.log10((walk.seen + ADDED) / (root.tokens + ADDED * (root.distinct + 1)))
                 columns = {
                     "doc_id": batch.column("doc_ids")[row].values,
                     "held_out": batch.column("held_out")[row].values,
-                    "n_tokens": pa.array(n_tokens),
-                    "n_known": pa.array(np.add.reduceat((seen > 0)[codes].astype(np.int64), first)),
-                    "train_tokens": pa.array(np.full(len(first), tokens, np.int64)),
-                    "base_score": pa.array(np.add.reduceat(base[codes], first)),
-                    "score": pa.array(np.add.reduceat(model, first)),
+                    "n_tokens": pa.array(walk.n_tokens),
+                    "n_known": pa.array(np.add.reduceat((walk.seen > 0).astype(np.int64), first)),
+                    "train_tokens": pa.array(np.full(len(first), root.tokens, np.int64)),
+                    "base_score": pa.array(np.add.reduceat(base, first)),
+                    "score": pa.array(np.add.reduceat(np.log10(walk.shares), first)),
                 }
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    return (
-        coded.drop("words", "counts")
-        .join(looked_up, "block", "left")
-        .mapInArrow(score, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+    return with_found(levels).mapInArrow(
+        score, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     )
 
 

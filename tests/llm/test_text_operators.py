@@ -156,6 +156,28 @@ def test_unigram_scores_and_held_out_likelihood(docs, nothing, texts):
     assert language_model.score_texts(nothing.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def test_word_order_counts(spark):
+    """Made-up texts in which two words say what the third is; held out are some as they are and with their words shuffled."""
+    rng = random.Random(11)
+    vocabulary = [f"w{i}" for i in range(12)]
+
+    def text():
+        at = [rng.randrange(12), rng.randrange(12)]
+        while len(at) < 80:
+            at.append((at[-1] + 5 * at[-2] + rng.randrange(2)) % 12)
+        return [vocabulary[i] for i in at]
+
+    rows = [(i, " ".join(text()), False) for i in range(300)]
+    for i in range(300, 340, 2):
+        words = text()
+        rows += [(i, " ".join(words), True), (i + 1, " ".join(rng.sample(words, len(words))), True)]
+    got = {r.doc_id: r for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string, held_out boolean").repartition(3)).collect()}
+    for i in range(300, 340, 2):
+        # Two even choices for each word cost 0.3; twelve would cost 1.1.
+        assert got[i].score / got[i].n_tokens > -0.45
+        assert got[i + 1].score / got[i + 1].n_tokens < -0.9
+
+
 def test_token_counts_equal_the_tokenizer(docs, spark):
     tokenizer = pytest.importorskip("tokenizers")
     if "TOKENIZER_DIR" not in os.environ:
