@@ -112,6 +112,25 @@ def test_shared_passages_stay_in_one_document(docs, nothing, texts):
     assert chunks.without_repeats(nothing).count() == 0
 
 
+def test_short_passages_go_to_their_last_byte(spark):
+    """Made-up prose; each pair of texts shares a passage of 51 words."""
+    rng = random.Random(9)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghé", k=rng.randint(3, 8))) for _ in range(n))
+    rows, passages = [], {}
+    for i in range(0, 100, 2):
+        passages[i + 1] = passage = prose(51)
+        rows += [(j, f"{prose(rng.randint(20, 90))} {passage} {prose(rng.randint(20, 90))}") for j in (i, i + 1)]
+    texts = dict(rows)
+    for partitions in (1, 5):
+        got = {r.doc_id: r for r in chunks.without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(partitions)).collect()}
+        assert all(got[i].text == texts[i] for i in range(0, 100, 2))
+        whole = 0
+        for i, passage in passages.items():
+            start = len(texts[i][: texts[i].index(passage)].encode())
+            whole += any(x.start <= start and x.end >= start + len(passage.encode()) for x in got[i].removed)
+        assert whole >= 48  # a passage without a chunk of its own is not found
+
+
 def test_rows_delivered_twice_keep_their_text(spark):
     """Made-up texts: a row that comes twice, a copy of it, and another text under the same doc_id."""
     rng = random.Random(7)
