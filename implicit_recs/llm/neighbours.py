@@ -99,7 +99,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, seed: int = 2) -> DataFra
 
     Returns ``query_id, rank, vec_id, score``: the inner product in double precision, largest
     first, ties to the smaller ``vec_id``; a row is no neighbour of its own.  Embeddings
-    that are null, zero, of another length than the longest, or that hold null or
+    that are null, zero, of another length than most, or that hold null or
     non-finite components take no part, nor do rows without an id.  Rows that repeat an id are one.
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
@@ -113,10 +113,12 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, seed: int = 2) -> DataFra
     copies = usable.distinct().withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= k + 1)
     grouped = written(copies.groupBy("key", "embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")), "vectors")
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
-    size, n, longest = grouped.agg(F.max(F.size("embedding")), F.count("*"), F.max(norm)).collect()[0]
+    lengths = grouped.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n"), F.max(norm).alias("longest"))
     empty = vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    if not n:
+    most = lengths.orderBy(F.desc("n"), F.desc("size")).first()
+    if most is None:
         return empty
+    size, n, longest = most
     grouped = grouped.filter(F.size("embedding") == size)
 
     levels = max(0, min(MAX_CELLS, ceil(n / CELL_ROWS)).bit_length() - 1)

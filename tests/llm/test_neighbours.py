@@ -13,7 +13,7 @@ def test_recall_and_order(spark):
     vectors = rng.standard_normal((3000, 16)).round(2)
     vectors[100:400] = vectors[100]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    odd = [(9000, None), (9020, [0.0] * 16), (9040, [float("nan")] * 16), (9060, [None] * 16), (9080, [1.0])]
+    odd = [(9000, None), (9020, [0.0] * 16), (9040, [float("nan")] * 16), (9060, [None] * 16), (9080, [1.0]), (9100, [1.0] * 17)]
     frame = spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<float>")
     found: dict[int, list] = {}
     for r in sorted(nearest(frame, F.col("vec_id") % 20 == 0, k=10).collect(), key=lambda r: r["rank"]):
