@@ -151,6 +151,8 @@ def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _measured(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``_distances`` of the pairs ``(pivot, doc_id)``."""
+    # Pairs that are written have a known size, so that few of them are sent to the texts and not the texts to them.
+    pairs = written(pairs, "pairs")
     left, right = texts.toDF("pivot", "text_a"), texts.toDF("doc_id", "text_b")
     both = pairs.join(left, "pivot").join(right, "doc_id").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"), "text_a", "text_b")
     schema = "pivot bigint, doc_id bigint, distance double, linked boolean, n_tried bigint, differ array<bigint>"
@@ -173,7 +175,8 @@ def _groups(texts: DataFrame, points: DataFrame, frequencies: np.ndarray) -> Dat
             own = np.repeat(_set_hashes(shingles, counts), taken)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(own.view(np.int64))], ["shingle", "point"])
 
-    rows = written(texts.mapInArrow(rare, "shingle bigint, point bigint"), "rare-shingles")
+    # Dealt by shingle once, for the count and for the join.
+    rows = texts.mapInArrow(rare, "shingle bigint, point bigint").repartition("shingle")
     shared = rows.groupBy("shingle").agg(F.min("point").alias("_a"), F.max("point").alias("_b")).filter("_a != _b").select("shingle")
     return rows.join(shared, "shingle").distinct().join(points, "point").select("shingle", "doc_id", "n_shingles")
 
@@ -247,19 +250,22 @@ def _region_pairs(measured: DataFrame, placed: DataFrame, component: DataFrame)
             F.coalesce("_home", F.lit(False)).alias("resident"), (F.col("component_id") != F.col("_main")).alias("stray"),
         )
     )
-    # In a region without strays all points are connected.
-    divided = near.filter("stray").select("pivot").distinct()
-    each = written(near.join(divided, "pivot", "left_semi").withColumn("shingle", F.explode("differ")).drop("differ"), "differences")
+    # A region is compared if its points, the pivot aside, are of several components.
+    divided = near.groupBy("pivot").agg(F.min("component_id").alias("_a"), F.max("component_id").alias("_b")).filter("_a != _b").select("pivot")
+    near = written(near.join(divided, "pivot", "left_semi"), "divided")
+    each = near.select("pivot", "doc_id", "n_tried", F.explode("differ").alias("shingle")).repartition("pivot", "shingle")
     frequency = each.groupBy("pivot", "shingle").agg(F.count("*").alias("n_points")).filter("n_points > 1")
     # A difference that no other point has cannot be a common one, but it takes a place among those tried.
     rarest = Window.partitionBy("pivot", "doc_id").orderBy(F.coalesce("n_points", F.lit(1)), "shingle")
-    tried = written(
+    tried = (
         each.join(frequency, ["pivot", "shingle"], "left")
         .withColumn("_place", F.row_number().over(rarest))
-        .filter("_place <= n_tried AND n_points > 1"),
-        "tried",
+        .filter("_place <= n_tried AND n_points > 1")
+        .select("pivot", "doc_id", "shingle")
     )
-    strays, on = each.filter("stray"), ["pivot", "shingle"]
+    about = near.drop("differ", "n_tried")
+    tried = written(tried.join(about, ["pivot", "doc_id"]), "tried")
+    strays, on = near.filter("stray").withColumn("shingle", F.explode("differ")).drop("differ", "n_tried"), ["pivot", "shingle"]
     return _pairs(strays.filter("resident"), tried, on).unionByName(_pairs(strays.filter("NOT resident"), tried.filter("resident"), on))
 
 
