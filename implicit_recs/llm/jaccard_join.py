@@ -151,10 +151,16 @@ def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _measured(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``_distances`` of the pairs ``(pivot, doc_id)``."""
-    # Pairs that are written have a known size, so that few of them are sent to the texts and not the texts to them.
+    # Pairs that are written have a known size: few of them are sent to the texts, and only texts of pairs move on.
     pairs = written(pairs, "pairs")
-    left, right = texts.toDF("pivot", "text_a"), texts.toDF("doc_id", "text_b")
-    both = pairs.join(left, "pivot").join(right, "doc_id").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"), "text_a", "text_b")
+
+    def side(column: str, name: str) -> DataFrame:
+        own = pairs.join(texts.toDF(column, name), column)
+        # Rows that repeat an id count once.
+        return own.groupBy("pivot", "doc_id").agg(F.first(name).alias(name))
+
+    both = side("pivot", "text_a").join(side("doc_id", "text_b"), ["pivot", "doc_id"])
+    both = both.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"), "text_a", "text_b")
     schema = "pivot bigint, doc_id bigint, distance double, linked boolean, n_tried bigint, differ array<bigint>"
     return written(both.mapInArrow(_distances, schema), "distances")
 
@@ -176,7 +182,7 @@ def _groups(texts: DataFrame, points: DataFrame, frequencies: np.ndarray) -> Dat
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(own.view(np.int64))], ["shingle", "point"])
 
     # Dealt by shingle once, for the count and for the join.
-    rows = texts.mapInArrow(rare, "shingle bigint, point bigint").repartition("shingle")
+    rows = written(texts.mapInArrow(rare, "shingle bigint, point bigint"), "rare-shingles").repartition("shingle")
     shared = rows.groupBy("shingle").agg(F.min("point").alias("_a"), F.max("point").alias("_b")).filter("_a != _b").select("shingle")
     return rows.join(shared, "shingle").distinct().join(points, "point").select("shingle", "doc_id", "n_shingles")
 
@@ -291,8 +297,7 @@ def similarity_components(docs: DataFrame) -> DataFrame:
     points = written(filled.groupBy("point").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "first-documents")
 
     groups = written(_groups(texts, points, shingle_frequencies(texts)), "groups")
-    candidates = written(texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidates")
-    measured, placed = _voronoi(groups, candidates)
+    measured, placed = _voronoi(groups, texts)
     links = measured.filter("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
     found = components(links)
 
@@ -300,7 +305,7 @@ def similarity_components(docs: DataFrame) -> DataFrame:
         groups.select("doc_id").distinct().join(found, "doc_id", "left").select("doc_id", F.coalesce("component_id", "doc_id").alias("component_id")), "found"
     )
     open_pairs = _region_pairs(measured, placed, component).union(_far_pairs(placed, component)).distinct()
-    more = _measured(open_pairs.join(measured, ["pivot", "doc_id"], "left_anti"), candidates).filter("linked")
+    more = _measured(open_pairs.join(measured, ["pivot", "doc_id"], "left_anti"), texts).filter("linked")
     if not more.isEmpty():
         found = components(links.unionByName(more.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))))
 
