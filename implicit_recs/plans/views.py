@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from implicit_recs.operators import interactions as ops
 from implicit_recs.operators.recommend import candidate_items as pair_with_items
 from implicit_recs.operators.sequences import adjacent_pairs
+from implicit_recs.plans import inputs
+from implicit_recs.plans.ingest import reported
 from implicit_recs.plans.inputs import user_view_rows, view_interactions
 from implicit_recs.sources import load_table
 
@@ -65,3 +67,23 @@ def adjacent_views(spark: SparkSession, base_dir: str) -> DataFrame:
         skip_repeats=True,
     )
     return pairs.select("user", "view_id", "item", "prev_view_id", "prev_item")
+
+
+def combine_video_signals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Views, watch hours and clip seconds of each viewer and title in one row, null where a log lacks the pair.
+
+    A view counts once however often it was delivered; watch rows and clip lines all count.
+    """
+    tagged = inputs.view_log(spark, base_dir)
+    reported("view_log", tagged)
+    views = tagged.tagged.filter("_status = 'ok'").dropDuplicates(["view_id"])
+    watched = reported("watch_log", inputs.watch_log(spark, base_dir)).filter(~F.isnan("rating"))
+    clips = reported("clip_lines", inputs.clip_log(spark, base_dir))
+    kinds = {"views": "bigint", "watch_hours": "double", "clip_seconds": "bigint"}
+
+    def signal(rows: DataFrame, name: str) -> DataFrame:
+        value = lambda c: (F.col("rating") if c == name else F.lit(None)).cast(kinds[c]).alias(c)
+        return rows.select("user", "item", *map(value, kinds))
+
+    every = signal(views, "views").unionByName(signal(watched, "watch_hours")).unionByName(signal(clips, "clip_seconds"))
+    return every.groupBy("user", "item").agg(*[F.sum(c).alias(c) for c in kinds])
