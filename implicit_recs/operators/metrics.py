@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from implicit_recs.operators.scoring import Scorer
@@ -43,22 +43,35 @@ def prediction_error(interactions: DataFrame, scorer: Scorer, per_row: bool = Fa
     """One row ``(n_rows, mse, rmse)`` between ratings and predictions.
 
     By default every row's pair is predicted once per row and joined back,
-    so a pair with ``k`` rows weighs ``k * k`` (the training-error join).  A
-    pair's count, mean and squared deviations are enough for its share of that
-    error, so neither the ``k * k`` rows nor a join are made.  ``per_row=True``
+    so a pair with ``k`` rows weighs ``k * k`` (see ``error_of_pairs``).  ``per_row=True``
     scores each row once.  Pairs the scorer cannot score drop out; without any
     rows ``n_rows`` is 0 and the errors are null.
     """
-    if per_row:
-        scored = scorer(interactions.select("user", "item", "rating"))
-        n, squares = F.lit(1), F.pow(F.col("rating") - F.col("prediction"), F.lit(2))
-    else:
-        pairs = interactions.groupBy("user", "item").agg(
-            F.count("*").alias("_k"), F.avg("rating").alias("_mean"), F.var_pop("rating").alias("_spread")
-        )
-        scored = scorer(pairs)
-        n = F.col("_k") * F.col("_k")
-        squares = n * (F.col("_spread") + F.pow(F.col("_mean") - F.col("prediction"), F.lit(2)))
+    if not per_row:
+        return error_of_pairs(pair_totals(interactions), scorer)
+    scored = scorer(interactions.select("user", "item", "rating"))
+    return _error(scored, F.lit(1), F.pow(F.col("rating") - F.col("prediction"), F.lit(2)))
+
+
+def pair_totals(interactions: DataFrame) -> DataFrame:
+    """What ``error_of_pairs`` needs of each pair's rows; store it to evaluate several scorers."""
+    return interactions.groupBy("user", "item").agg(
+        F.count("*").alias("_k"), F.avg("rating").alias("_mean"), F.var_pop("rating").alias("_spread")
+    )
+
+
+def error_of_pairs(totals: DataFrame, scorer: Scorer) -> DataFrame:
+    """``(n_rows, mse, rmse)`` of the training-error join, where a pair with ``k`` rows weighs ``k * k``.
+
+    A pair's count, mean and squared deviations are enough for its share of that
+    error, so neither the ``k * k`` rows nor a join are made.
+    """
+    n = F.col("_k") * F.col("_k")
+    squares = n * (F.col("_spread") + F.pow(F.col("_mean") - F.col("prediction"), F.lit(2)))
+    return _error(scorer(totals), n, squares)
+
+
+def _error(scored: DataFrame, n: Column, squares: Column) -> DataFrame:
     totals = scored.filter(F.col("prediction").isNotNull()).agg(
         F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("n_rows"),
         F.sum(squares).alias("_sse"),
@@ -114,8 +127,8 @@ def mean_auc(per_user: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return per_user.agg(*aggregates)
 
 
-def evaluate_auc(holdout_rows: DataFrame, negatives: DataFrame, scorer: Scorer) -> DataFrame:
-    """Mean per-user AUC of a scorer on holdout positives and sampled negatives.
+def user_auc(holdout_rows: DataFrame, negatives: DataFrame, scorer: Scorer) -> DataFrame:
+    """``(user, auc)`` of a scorer on holdout positives and sampled negatives.
 
     Positives and negatives are flagged and scored together, so a scorer
     that joins factor tables does so once for both sides.  Pairs the scorer
@@ -125,4 +138,9 @@ def evaluate_auc(holdout_rows: DataFrame, negatives: DataFrame, scorer: Scorer)
         negatives.select("user", "item", F.lit(0).alias("_pos"), F.lit(1).alias("_neg"))
     )
     scored = scorer(both).select("user", "prediction", "_pos", "_neg")
-    return mean_auc(auc_per_user(_compare_flagged(scored, ["user"])))
+    return auc_per_user(_compare_flagged(scored, ["user"]))
+
+
+def evaluate_auc(holdout_rows: DataFrame, negatives: DataFrame, scorer: Scorer) -> DataFrame:
+    """Mean of ``user_auc`` over users, and their number."""
+    return mean_auc(user_auc(holdout_rows, negatives, scorer))

@@ -5,13 +5,16 @@ from __future__ import annotations
 import itertools
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from implicit_recs.operators import als, metrics
+from implicit_recs.operators.bootstrap import bootstrap_means, interval
 from implicit_recs.operators.recommend import recommend_for_all_users
 from implicit_recs.operators.scoring import model_scorer
-from implicit_recs.plans.checkpoints import fresh_path
+from implicit_recs.plans.checkpoints import fresh_path, written
 from implicit_recs.plans.evaluation import HoldoutData, leaderboard, prepare_holdout
 from implicit_recs.plans import inputs
 from implicit_recs.plans.ingest import reported
@@ -85,16 +88,22 @@ def fit_and_save_job(
     return spark.createDataFrame([tuple(error)], "n_rows bigint, mse double, rmse double")
 
 
-def _evaluate_trial(data: HoldoutData, params: als.AlsParams, all_rows: DataFrame | None) -> tuple:
+def _evaluate_trial(data: HoldoutData, params: als.AlsParams, totals: DataFrame | None) -> tuple:
+    """Mean AUC, RMSE over the pairs of ``totals`` (if given) and the number of users of one fit."""
     model = als.train_implicit_als(data.training, params, DEFAULT_BLOCKS)
     scorer = model_scorer(model)
     auc = metrics.evaluate_auc(data.holdout, data.negatives, scorer).collect()[0]
     rmse = None
-    if all_rows is not None:
-        rmse = metrics.prediction_error(all_rows, scorer).collect()[0]["rmse"]
+    if totals is not None:
+        rmse = metrics.error_of_pairs(totals, scorer).collect()[0]["rmse"]
     return auc["mean_auc"], rmse, auc["n_users"]
 
 
+def _grid(ranks: Sequence[int], regs: Sequence[float], alphas: Sequence[float], max_iter: int) -> list[als.AlsParams]:
+    """Trials in order, rank outermost and alpha innermost."""
+    return [als.AlsParams(int(rank), max_iter, float(reg), float(alpha)) for rank, reg, alpha in itertools.product(ranks, regs, alphas)]
+
+
 def grid_search(
     spark: SparkSession,
     base_dir: str,
@@ -105,31 +114,41 @@ def grid_search(
 ) -> DataFrame:
     """Fit every rank x reg x alpha on one split; AUC, RMSE and users per trial.
 
-    Trials are numbered with rank outermost and alpha innermost.  The split
-    and the negatives are drawn once and shared, so trials are comparable.
+    Trials are numbered with rank outermost and alpha innermost.  The split,
+    the negatives and the totals of each pair are stored once and shared, so trials are comparable.
     """
     data = prepare_holdout(view_interactions(spark, base_dir))
+    totals = written(metrics.pair_totals(data.rows), "pair-totals")
     out = []
-    for trial, (rank, reg, alpha) in enumerate(itertools.product(ranks, regs, alphas)):
-        params = als.AlsParams(rank=rank, max_iter=max_iter, reg=reg, alpha=alpha)
-        auc, rmse, n_users = _evaluate_trial(data, params, data.rows)
-        out.append((trial, int(rank), float(reg), float(alpha), auc, rmse, n_users))
+    for trial, params in enumerate(_grid(ranks, regs, alphas, max_iter)):
+        auc, rmse, n_users = _evaluate_trial(data, params, totals)
+        out.append((trial, params.rank, params.reg, params.alpha, auc, rmse, n_users))
     return spark.createDataFrame(
         out, "trial int, rank int, reg double, alpha double, auc double, rmse double, n_users bigint"
     )
 
 
-def tune_view_grid_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The eight-trial view grid ranked by mean per-user AUC, best first.
+def _tuning_data(spark: SparkSession, base_dir: str) -> HoldoutData:
+    """The split of the view log that tuning trials share; a warning counts the rejected rows."""
+    return prepare_holdout(reported("view_log", inputs.view_log(spark, base_dir)))
+
+
+def tune_view_grid_job(
+    spark: SparkSession,
+    base_dir: str,
+    ranks: Sequence[int] = TUNING_RANKS,
+    regs: Sequence[float] = TUNING_REGS,
+    alphas: Sequence[float] = TUNING_ALPHAS,
+) -> DataFrame:
+    """The view grid (eight trials by default) ranked by mean per-user AUC, best first.
 
     A warning says how many view rows were rejected and why.
     """
-    data = prepare_holdout(reported("view_log", inputs.view_log(spark, base_dir)))
+    data = _tuning_data(spark, base_dir)
     trials = []
-    for trial, (rank, reg, alpha) in enumerate(itertools.product(TUNING_RANKS, TUNING_REGS, TUNING_ALPHAS)):
-        params = als.AlsParams(rank=rank, max_iter=TUNING_ITERATIONS, reg=reg, alpha=alpha)
+    for trial, params in enumerate(_grid(ranks, regs, alphas, TUNING_ITERATIONS)):
         auc, _, n_users = _evaluate_trial(data, params, None)
-        trials.append((trial, int(rank), float(reg), float(alpha), auc, n_users))
+        trials.append((trial, params.rank, params.reg, params.alpha, auc, n_users))
     ordered = sorted(trials, key=lambda r: (r[4] is None, -(r[4] or 0.0), -r[0]))
     ranked = [(pos + 1, *t) for pos, t in enumerate(ordered)]
     return spark.createDataFrame(
@@ -137,6 +156,54 @@ def tune_view_grid_job(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def compare_aucs(per_trial: Sequence[DataFrame]) -> list[tuple]:
+    """For each trial, from its ``(user, auc)`` of the same users: the columns of ``compare_trials_job`` from ``auc`` on.
+
+    On a tie the higher trial is the best.
+    """
+    tagged = [rows.select("user", "auc", F.lit(trial).alias("trial")) for trial, rows in enumerate(per_trial)]
+    each = F.array_sort(F.collect_list(F.struct("trial", "auc")))
+    together = written(reduce(DataFrame.unionByName, tagged).groupBy("user").agg(each["auc"].alias("values")), "trial-aucs")
+    row = together.agg(F.count("*").alias("n"), *[F.avg(F.col("values")[t]).alias(f"m{t}") for t in range(len(tagged))]).first()
+    if not row["n"]:
+        return [(None,) * 7 + (0,)] * len(tagged)
+    means = [row[f"m{t}"] for t in range(len(tagged))]
+    best = max(range(len(means)), key=lambda t: (means[t], t))
+    drawn = bootstrap_means(together)
+    out = []
+    for trial, mean in enumerate(means):
+        gap = means[best] - mean
+        gaps = interval(drawn[:, best] - drawn[:, trial], gap)
+        out.append((mean, *interval(drawn[:, trial], mean), gap, *gaps, gaps[0] <= 0, row["n"]))
+    return out
+
+
+def compare_trials_job(
+    spark: SparkSession,
+    base_dir: str,
+    ranks: Sequence[int] = TUNING_RANKS,
+    regs: Sequence[float] = TUNING_REGS,
+    alphas: Sequence[float] = TUNING_ALPHAS,
+) -> DataFrame:
+    """Whether the best trial of the view grid leads by more than chance.
+
+    ``low`` and ``high`` bound the 95 % interval of a trial's mean AUC if as many users were
+    drawn anew, ``gap_low`` and ``gap_high`` that of its distance to the best one.  A trial whose
+    distance may be zero ``could_be_best``.  Split, negatives and draws are the same for all trials.
+    """
+    data = _tuning_data(spark, base_dir)
+    trials, aucs = _grid(ranks, regs, alphas, TUNING_ITERATIONS), []
+    for params in trials:
+        scorer = model_scorer(als.train_implicit_als(data.training, params, DEFAULT_BLOCKS))
+        aucs.append(written(metrics.user_auc(data.holdout, data.negatives, scorer), "user-aucs"))
+    rows = [(t, p.rank, p.reg, p.alpha, *judged) for t, (p, judged) in enumerate(zip(trials, compare_aucs(aucs), strict=True))]
+    return spark.createDataFrame(
+        rows,
+        "trial int, rank int, reg double, alpha double, auc double, low double, high double, "
+        "gap double, gap_low double, gap_high double, could_be_best boolean, n_users bigint",
+    )
+
+
 def watch_time_eval_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scaled watch hours: one trial's holdout mean AUC and all-row RMSE.
 
@@ -145,7 +212,7 @@ def watch_time_eval_job(spark: SparkSession, base_dir: str) -> DataFrame:
     reported("watch_log", inputs.watch_log(spark, base_dir))
     data = prepare_holdout(inputs.scaled_watch_rows(spark, base_dir))
     params = WATCH_TIME_MODEL
-    auc, rmse, n_users = _evaluate_trial(data, params, data.rows)
+    auc, rmse, n_users = _evaluate_trial(data, params, metrics.pair_totals(data.rows))
     return spark.createDataFrame(
         [(params.rank, params.reg, params.alpha, auc, rmse, n_users)],
         "rank int, reg double, alpha double, auc double, rmse double, n_users bigint",
@@ -153,6 +220,7 @@ def watch_time_eval_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 __all__ = [
+    "compare_trials_job",
     "export_factors",
     "fit_and_save_job",
     "grid_search",
