@@ -16,7 +16,7 @@ import importlib
 
 from pyspark.sql import SparkSession
 
-PLAN_MODULES = ("artists", "backtest", "evaluation", "ingest", "modeling", "reports", "views")
+PLAN_MODULES = ("accounts", "artists", "backtest", "discovery", "evaluation", "ingest", "listening", "modeling", "reports", "views")
 
 
 def _resolve(name: str):
@@ -48,7 +48,7 @@ def main() -> None:
     parser = argparse.ArgumentParser(prog="python -m implicit_recs", description=__doc__.split("\n")[0])
     parser.add_argument("job", help="<module>.<function>, for example reports.artist_report_job")
     parser.add_argument("tables", help="folder holding the input Parquet tables")
-    parser.add_argument("--output", help="write the result here as Parquet")
+    parser.add_argument("--output", help="write the result here as Parquet; the folder must not exist yet")
     parser.add_argument("--rows", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job, for example user=1000000")
     args = parser.parse_args()
@@ -56,7 +56,7 @@ def main() -> None:
     spark = SparkSession.builder.appName(f"implicit-recs {args.job}").getOrCreate()
     result = _resolve(args.job)(spark, args.tables, **_parameters(args.set))
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
 

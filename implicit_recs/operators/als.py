@@ -9,14 +9,20 @@ counts are fixed so that a refit reproduces the factors.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from implicit_recs.plans.checkpoints import shared_checkpoint_dir
 
+# The list of versions in a model folder whose model has been replaced.
+VERSIONS = "versions"
+
 
 @dataclass(frozen=True)
 class AlsParams:
@@ -81,13 +87,29 @@ def export_factors(model: ALSModel) -> DataFrame:
 
 
 def save_model(model: ALSModel, path: str, overwrite: bool = False) -> None:
-    """Write the model to ``path``; without ``overwrite`` an existing path makes it fail."""
-    writer = model.write()
-    if overwrite:
-        writer = writer.overwrite()
-    writer.save(path)
+    """Write the model to ``path``; without ``overwrite`` an existing path makes it fail.
+
+    With ``overwrite`` the model becomes the current one there.  It is written beside any
+    earlier ones and then entered in the folder's list of versions, so readers never see
+    half a model and nothing is deleted; clear old versions when no job reads them.
+    """
+    if not overwrite:
+        model.write().save(path)
+        return
+    version = f"models/{uuid.uuid4().hex}"
+    model.write().save(f"{path}/{version}")
+    entry = model.itemFactors.sparkSession.range(1).select(F.lit(version).alias("version"), F.lit(time.time_ns()).alias("saved_at"))
+    entry.write.mode("append").parquet(f"{path}/{VERSIONS}")
 
 
 def load_model(path: str) -> ALSModel:
-    """Read a model written by ``save_model``."""
-    return ALSModel.load(path)
+    """Read the current model of a path written by ``save_model``."""
+    spark = SparkSession.active()
+    try:
+        versions = spark.read.schema("version string, saved_at bigint").parquet(f"{path}/{VERSIONS}")
+        current = versions.orderBy(F.col("saved_at").desc()).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        current = None
+    return ALSModel.load(path if current is None else f"{path}/{current['version']}")

@@ -92,7 +92,8 @@ def listening_history_report(spark: SparkSession, base_dir: str, user: int = DEF
         counts[f"rejected_plays:{reason}"] = n
     for reason, n in loose.reject_counts().items():
         counts[f"rejected_alias_lines:{reason}"] = n
-    log.info("listening history counts: %s", counts)
+    # A warning, because a plain session shows nothing below that.
+    log.warning("listening history counts: %s", counts)
     history = inputs.user_play_rows(spark, base_dir, user).select("item")
     names = lookup_item_names(catalog, history)
     return Report(names, {"rejected_plays": plays.rejected, "rejected_alias_lines": loose.rejected}, counts)
@@ -145,12 +146,12 @@ def artist_report(
     user: int = DEFAULT_LISTENER,
     model_path: str | None = None,
     n: int = 10,
-    overwrite: bool = False,
+    overwrite: bool = True,
 ) -> Report:
     """Fit on canonical plays, save the model, and label the listener's top ``n`` artists.
 
-    The model goes to ``model_path`` (replacing a model there only with
-    ``overwrite``) or to a fresh folder under the shared scratch folder.
+    The model goes to ``model_path``, where it replaces any earlier one unless ``overwrite``
+    is off, or to a fresh folder under the shared scratch folder.
     """
     plays_in = inputs.play_log(spark, base_dir)
     aliases_in = inputs.aliases_strict(spark, base_dir)
@@ -193,7 +194,7 @@ def artist_report_job(
     user: int = DEFAULT_LISTENER,
     output: str | None = None,
     model_path: str | None = None,
-    overwrite: bool = False,
+    overwrite: bool = True,
 ) -> DataFrame:
     """A listener's top ten artists from a freshly fitted model, seen or new, with names.
 
@@ -284,7 +285,8 @@ def recommend_titles(spark: SparkSession, base_dir: str, user: int = GUEST_VIEWE
     )
     result = history.withColumn("prediction", F.col("prediction").cast("float")).unionByName(recommended)
     counts = {f"rejected_views:{r}": c for r, c in views_in.reject_counts().items()}
-    log.info("title recommendations: %s", counts)
+    if counts:
+        log.warning("title recommendations, rejected rows: %s", counts)
     return Report(result, {"rejected_views": views_in.rejected}, counts)
 
 

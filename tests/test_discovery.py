@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from implicit_recs.operators import topk
+from implicit_recs.operators import topk, variety
 from implicit_recs.operators.als import load_model, save_model, train_implicit_als
 from implicit_recs.operators.fold_in import fold_in
 from implicit_recs.operators.similarity import similar_items
@@ -96,3 +96,34 @@ def test_refresh_reaches_newcomers_with_new_titles(spark, data_dir):
     for user in {r.user for r in got}:
         own = sorted((r.rank, -r.prediction) for r in got if r.user == user)
         assert [rank for rank, _ in own] == [1, 2, 3, 4, 5] and own == sorted(own, key=lambda t: t[1])
+
+
+def test_varied_lists_equal_choosing_from_all_items(spark, monkeypatch):
+    monkeypatch.setattr(variety, "FIRST_POOL", 12)
+    rng = np.random.default_rng(6)
+    users, items = rng.normal(size=(25, 4)), rng.normal(size=(300, 4))
+    items[:40] = items[0] * rng.uniform(0.9, 1.1, 40)[:, None]
+    items[299] = 0
+    u = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(users)], "user int, features array<double>")
+    i = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(items)], "item int, features array<double>")
+    for weight in (0.0, 0.3, 0.9):
+        got = {(r.user, r.rank): (r.item, r.closeness) for r in variety.varied_items(u, i, 10, weight).collect()}
+        assert len(got) == 250
+        for user, own in enumerate(users):
+            listed = []
+            for place in range(1, 11):
+                cosine = lambda a, b: a @ b / max(np.linalg.norm(a) * np.linalg.norm(b), 1e-300)
+                close = [max([0, *(cosine(v, items[k]) for k in listed)]) for v in items]
+                values = [-np.inf if k in listed else (1 - weight) * (own @ v) - weight * close[k] for k, v in enumerate(items)]
+                item, closeness = got[user, place]
+                assert values[item] >= max(values) - 1e-9 and closeness == pytest.approx(close[item], abs=1e-9)
+                listed.append(item)
+
+
+def test_varied_titles_start_with_the_best(spark, data_dir):
+    got = discovery.varied_titles_job(spark, str(data_dir / "sf0.001")).collect()
+    lists = {}
+    for r in got:
+        lists.setdefault(r.user, {})[r.rank] = r
+    assert lists and all(sorted(own) == list(range(1, 11)) and own[1].closeness == 0 for own in lists.values())
+    assert all(own[1].prediction == max(r.prediction for r in own.values()) for own in lists.values())

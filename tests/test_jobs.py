@@ -94,3 +94,20 @@ def test_watch_time_evaluation_counts_every_holdout_user(spark, small):
     assert (row["rank"], row["reg"], row["alpha"]) == (10, 0.05, 0.01)
     assert 0 < row["n_users"] <= data.holdout.select("user").distinct().count()
     assert 0 <= row["auc"] <= 1 and row["rmse"] > 0
+
+
+def test_artist_report_replaces_the_saved_model(spark, small, tmp_path):
+    path = str(tmp_path / "artists")
+    reports.artist_report_job(spark, small, model_path=path)
+    first = load_model(path)
+    reports.artist_report_job(spark, small, user=1000002, model_path=path)
+    assert load_model(path).uid != first.uid
+    assert load_model(path).itemFactors.count() == first.itemFactors.count() > 0
+
+
+def test_reports_say_what_they_counted_and_rejected(spark, small, caplog):
+    reports.recommend_titles_job(spark, small)
+    reports.listening_history_job(spark, small)
+    shown = [r.getMessage() for r in caplog.records if r.levelname == "WARNING"]
+    assert any("rejected_views:missing field" in message for message in shown)
+    assert any("n_artists" in message and "n_aliases" in message for message in shown)
