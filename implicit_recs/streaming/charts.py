@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from implicit_recs.streaming.ingest import VIEW_LOG_SCHEMA, add_new_views, stream_source, utc_day
+from implicit_recs.streaming.ingest import VIEW_LOG_SCHEMA, add_new_views, on_days, stream_source
 
 TOP = 10
 
@@ -46,10 +46,8 @@ def run_title_charts(
 
     def correct(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        add_new_views(batch, views, quarantine, by_day=True)
-        touched = batch.select(utc_day("viewed_at").alias("day")).distinct()
-        stored = session.read.schema(STORED_VIEWS).parquet(views)
-        charted = daily_charts(stored.join(touched, "day", "left_semi"))
+        days = add_new_views(batch, views, quarantine)
+        charted = daily_charts(session.read.schema(STORED_VIEWS).parquet(views).filter(on_days(days)))
         charted.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(charts)
 
     query = (

@@ -9,6 +9,8 @@ deleted or rewritten.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,13 +71,14 @@ def run_play_ingest(
     """Validate and canonicalise play-log files under ``source``, appending to ``output``.
 
     Each row is validated as ``read_play_log`` does; valid rows get their
-    canonical artist from ``alias_map`` (materialised once, before the stream
-    starts) and go to ``output``; rejected rows go to ``quarantine``.  The
+    canonical artist from ``alias_map`` and go to ``output``; rejected rows go to
+    ``quarantine``.  The map is stored beside the checkpoint at the first start and
+    used from there ever after, so a changed list does not split an artist.  The
     queries process what is available and stop; run again to pick up files
     that arrived since.  ``max_files_per_trigger`` caps the files per
     micro-batch (default: everything available).
     """
-    aliases = cut_lineage(alias_map.select("alias", "canonical"))
+    aliases = _first_aliases(alias_map.select("alias", "canonical"), f"{checkpoint}/aliases")
     stream = stream_source(spark, PLAY_LOG_SCHEMA, source, max_files_per_trigger)
     ingested = read_play_log(stream)
     rows = _append(canonicalize_items(ingested.rows, aliases), output, f"{checkpoint}/rows")
@@ -83,31 +86,50 @@ def run_play_ingest(
     return _finish([rows, rejected], await_completion)
 
 
-def _known_ids(spark: SparkSession, table: str) -> DataFrame:
-    """The record ids in a table of this stream; none before its first batch."""
+def _stored(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows of a table that may not have been written yet."""
     try:
-        return spark.read.schema("view_id bigint").parquet(table).select("view_id")
+        return spark.read.schema(schema).parquet(table)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], "view_id bigint")
+        return spark.createDataFrame([], schema)
+
+
+def _first_aliases(aliases: DataFrame, path: str) -> DataFrame:
+    """The alias map stored at ``path``, after storing ``aliases`` there if it holds none."""
+    schema = "alias int, canonical int"
+    if _stored(aliases.sparkSession, path, schema).isEmpty():
+        # A start that failed while writing has left the folder without rows.
+        aliases.write.mode("append").parquet(path)
+    return aliases.sparkSession.read.schema(schema).parquet(path)
+
+
+def touched_days(batch: DataFrame) -> list[date | None]:
+    """The UTC days of a batch's views, a short list however long the history is."""
+    return [r["day"] for r in batch.select(utc_day("viewed_at").alias("day")).distinct().collect()]
+
+
+def on_days(days: list[date | None]) -> Column:
+    """Whether a stored row is of one of ``days``; the scan skips all other folders."""
+    known = F.col("day").isin([day for day in days if day is not None])
+    return known | F.col("day").isNull() if None in days else known
 
 
-def add_new_views(batch: DataFrame, output: str, quarantine: str, by_day: bool = False) -> None:
-    """Append the view records of ``batch`` that neither table holds yet.
+def add_new_views(batch: DataFrame, output: str, quarantine: str) -> list[date | None]:
+    """Append the view records of ``batch`` that neither table holds yet; returns the days of the batch.
 
-    ``by_day`` keeps ``output`` in a folder for each UTC day of ``viewed_at``.
+    Both tables have a folder for each UTC day of ``viewed_at``.  Copies of a record are
+    equal in every column, so only the batch's own days can hold one.
     """
-    session = batch.sparkSession
-    known = _known_ids(session, output).unionByName(_known_ids(session, quarantine))
-    records = cut_lineage(batch.dropDuplicates(["view_id"]).join(known, "view_id", "left_anti").select(*batch.columns))
-    ingested = read_view_log(records)
+    session, days = batch.sparkSession, touched_days(batch)
+    stored = [_stored(session, table, "view_id bigint, day date").filter(on_days(days)).select("view_id") for table in (output, quarantine)]
+    fresh = batch.dropDuplicates(["view_id"]).join(stored[0].unionByName(stored[1]), "view_id", "left_anti")
+    ingested = read_view_log(cut_lineage(fresh.select(*batch.columns)))
     valid = ingested.tagged.filter(F.col(STATUS) == OK).select("view_id", "user", "item", "rating", "viewed_at")
-    if by_day:
-        valid.withColumn("day", utc_day("viewed_at")).write.mode("append").partitionBy("day").parquet(output)
-    else:
-        valid.write.mode("append").parquet(output)
-    ingested.rejected.write.mode("append").parquet(quarantine)
+    for rows, table in ((valid, output), (ingested.rejected, quarantine)):
+        rows.withColumn("day", utc_day("viewed_at")).write.mode("append").partitionBy("day").parquet(table)
+    return days
 
 
 def utc_day(time: str) -> Column:
@@ -130,8 +152,8 @@ def run_view_ingest(
     ``output`` nor ``quarantine`` holds, so a record is taken once however late it or
     its copies arrive, and whatever its clock says: no watermark discards anything.
     A batch that is run again after a failure adds only what is missing.  Valid
-    records go to ``output`` as ``(view_id, user, item, rating, viewed_at)``; invalid
-    ones, with their reason, to ``quarantine``.
+    records go to ``output`` as ``(view_id, user, item, rating, viewed_at, day)``; invalid
+    ones, with their reason, to ``quarantine``.  A batch reads the ids of its own days only.
     """
 
     def add(batch: DataFrame, _batch_id: int) -> None:
