@@ -112,8 +112,10 @@ def fit_toxicity(labelled: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Tox
     """
     known = labelled.filter("toxic IN (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     order = F.xxhash64("doc_id", F.lit(3))
-    part = lambda toxic: known.filter(F.col("toxic") == toxic).orderBy(order, "doc_id").limit(max_documents)
-    sample = written(part(1).unionByName(part(0)).withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit(4)), F.lit(4))), "toxicity-sample")
+    # The ids are chosen alone, at most twice ``max_documents``; only their texts are read after that.
+    part = lambda toxic: known.filter(F.col("toxic") == toxic).select("doc_id").orderBy(order, "doc_id").limit(max_documents)
+    chosen = F.broadcast(part(1).union(part(0)))
+    sample = written(known.join(chosen, "doc_id", "left_semi").withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit(4)), F.lit(4))), "toxicity-sample")
 
     counts = (
         sample.filter("fold != 0")
