@@ -163,7 +163,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, seed: int = 2) -> DataFra
                     ranks = np.argsort(np.argsort(gaps, axis=1, kind="stable"), axis=1)
                     wanted = ranks < FIRST_CELLS if first else (ranks >= FIRST_CELLS) & (gaps <= part["reach"].to_numpy()[:, None])
                     q, c = np.nonzero(wanted)
-                    yield part.iloc[q][["query", "embedding", "reach"]].assign(cell=names[c])
+                    yield part.iloc[q][["query", "embedding", "reach", "worst"]].assign(cell=names[c])
 
         return choose
 
@@ -172,29 +172,36 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, seed: int = 2) -> DataFra
         if len(asked) and len(held):
             matrix, points = np.array(held["embedding"].tolist()), np.array(held["point"].tolist())
             ids, first_ids = held["ids"].to_numpy(), np.array([i[0] for i in held["ids"]])
-            for query, vector, reach in zip(asked["query"], asked["embedding"], asked["reach"], strict=True):
+            for query, vector, reach, worst in zip(asked["query"], asked["embedding"], asked["reach"], asked["worst"], strict=True):
                 vector = np.asarray(vector)
                 apart = ((points - projection.points(vector[None], queries=True)) ** 2).sum(axis=1)
                 near = np.flatnonzero(apart <= reach)
                 if len(near):
                     scores = matrix[near] @ vector
                     best = _best(scores, first_ids[near], k + 1)
-                    out.append((query, scores[best], ids[near[best]]))
+                    best = best[scores[best] >= worst]
+                    # Copies of a vector share its score; of them all only as many as an answer holds.
+                    copies = [ids[i] for i in near[best]]
+                    if copies:
+                        shared, every = np.repeat(scores[best], [len(c) for c in copies]), np.concatenate(copies)
+                        order = np.lexsort((every, -shared))[: k + 1]
+                        out.append((query, shared[order], every[order]))
         return pd.DataFrame(out, columns=["query", "scores", "ids"])
 
-    found_type = "query bigint, scores array<double>, ids array<array<bigint>>"
+    found_type = "query bigint, scores array<double>, ids array<bigint>"
     part_of = F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(parts)).cast("int")
     spread = stored.withColumn("part", part_of).withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
 
     def search(asked: DataFrame, first: bool) -> DataFrame:
-        chosen = asked.select("query", "embedding", "reach").mapInPandas(visits(first), "query bigint, embedding array<double>, reach double, cell int")
+        row = "query bigint, embedding array<double>, reach double, worst double"
+        chosen = asked.select("query", "embedding", "reach", "worst").mapInPandas(visits(first), f"{row}, cell int")
         dealt = chosen.withColumn("batch", F.pmod(F.xxhash64("query"), F.lit(batches)).cast("int")).withColumn(
             "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
         )
         keys = ("cell", "part", "batch")
         return dealt.groupBy(*keys).cogroup(spread.groupBy(*keys)).applyInPandas(verify, found_type)
 
-    first_found = cut_lineage(search(queries.withColumn("reach", F.lit(float("inf"))), True))
+    first_found = cut_lineage(search(queries.withColumn("reach", F.lit(float("inf"))).withColumn("worst", F.lit(float("-inf"))), True))
     # The k-th best so far, as a squared distance, times the quantile: how far the test still reaches.
     worst = (
         first_found.select("query", F.explode("scores").alias("score"))
@@ -204,9 +211,10 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, seed: int = 2) -> DataFra
     )
     squared = F.pow(norm, F.lit(2)) + longest**2 - 2 * F.col("worst")
     reach = F.coalesce(F.greatest(squared, F.lit(0.0)) * quantile, F.lit(float("inf")))
-    found = first_found.unionByName(search(queries.join(worst, "query", "left").withColumn("reach", reach), False))
+    again = queries.join(worst, "query", "left").withColumn("reach", reach).withColumn("worst", F.coalesce("worst", F.lit(float("-inf"))))
+    found = first_found.unionByName(search(again, False))
 
-    pairs = found.select("query", F.explode(F.arrays_zip("scores", "ids")).alias("x")).select("query", F.col("x.scores").alias("score"), F.explode("x.ids").alias("vec_id"))
+    pairs = found.select("query", F.explode(F.arrays_zip("scores", "ids")).alias("x")).select("query", F.col("x.scores").alias("score"), F.col("x.ids").alias("vec_id"))
     ranked = lambda by: F.row_number().over(Window.partitionBy(by).orderBy(F.col("score").desc(), "vec_id"))
     answers = pairs.withColumn("_n", ranked("query")).filter(F.col("_n") <= k + 1).drop("_n")
     # Every query row gets the answers of its vector, without itself.
