@@ -31,6 +31,8 @@ from implicit_recs.llm.repeats import OCCURRENCES, occurrences, ordered, repeate
 WINDOW = 100
 ANCHOR = 32
 BUCKETS_PER_PARTITION = 8
+# Working out the anchors takes about 55 bytes for each byte of a block.
+ANCHOR_BLOCK = 1 << 20
 
 
 class Anchors:
@@ -70,7 +72,7 @@ class Anchors:
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, block_bytes=ANCHOR_BLOCK):
         anchors = Anchors(block.data, block.offsets)
         if len(anchors.at):
             at = anchors.at - block.offsets[anchors.row]
@@ -103,7 +105,7 @@ def _suffix_rows(splitters: np.ndarray):
     """Context of each repeated anchor: the bytes that its windows cover."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(b.filter(b.column("spans").is_valid()) for b in batches):
+        for block in text_blocks((b.filter(b.column("spans").is_valid()) for b in batches), block_bytes=ANCHOR_BLOCK):
             anchors = Anchors(block.data, block.offsets)
             spans = block.rows.column("spans")
             marked = spans.flatten().field("at").to_numpy() + np.repeat(block.offsets[:-1], np.diff(spans.offsets))
@@ -130,12 +132,30 @@ def _suffix_rows(splitters: np.ndarray):
     return rows
 
 
+def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one bucket at a time, from rows in order of their bucket."""
+    held, current = [], None
+    for batch in batches:
+        buckets = batch.column("bucket").to_numpy()
+        edges = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1])).tolist() if len(buckets) else []
+        for a, b in zip(edges, [*edges[1:], len(buckets)]):
+            if held and buckets[a] != current:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held = []
+            current = buckets[a]
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def _repeated_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes that repeated windows cover, bucket by bucket."""
+    for table in _by_bucket(batches):
+        yield from _runs_of_bucket(table)
+
+
+def _runs_of_bucket(table: pa.Table) -> Iterator[pa.RecordBatch]:
     """Sort the windows of a bucket and give the bytes that repeated ones cover."""
-    held = [b for b in batches if b.num_rows]
-    if not held:
-        return
-    table = pa.Table.from_batches(held).combine_chunks()
     found = [table.filter(table.column("context").is_null())]
     table = table.filter(table.column("context").is_valid())
     if table.num_rows:
@@ -184,7 +204,7 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
     anchors = repeated(texts.filter("doc_id is not null").mapInArrow(_anchor_rows, OCCURRENCES), with_first=True)
     # Both joins deal the texts in the same way, so Spark shuffles them once.
     suffixes = texts.join(anchors, ["doc_id", "version"], "left").mapInArrow(_suffix_rows(splitters), SUFFIXES)
-    runs = suffixes.repartition("bucket").mapInArrow(_repeated_runs, "doc_id bigint, version int, start bigint, length int")
+    runs = suffixes.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeated_runs, "doc_id bigint, version int, start bigint, length int")
     spans = runs.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
