@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from implicit_recs.llm.blocks import mix, text_blocks
-from implicit_recs.llm.near_duplicates import components, shingle_sets
+from implicit_recs.llm.near_duplicates import PAIR_BLOCK, components, shingle_sets
 from implicit_recs.plans.checkpoints import written
 
 SHINGLE_WORDS = 3
@@ -121,7 +121,7 @@ def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     least t of y's n differences, one of any n - t + 1 of them is among the common ones.
     ``n_tried`` is that number.
     """
-    for block in text_blocks(batches, "text_a"):
+    for block in text_blocks(batches, "text_a", PAIR_BLOCK):
         other = next(text_blocks([block.rows], "text_b", block_bytes=1 << 62))
         (p, n_p), (y, n_y) = shingle_sets(block, SHINGLE_WORDS), shingle_sets(other, SHINGLE_WORDS)
         ends_p, ends_y = np.cumsum(n_p), np.cumsum(n_y)

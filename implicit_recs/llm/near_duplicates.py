@@ -30,6 +30,8 @@ from implicit_recs.plans.checkpoints import cut_lineage, written
 SHINGLE_WORDS = 4
 BANDS, BAND_VALUES = 40, 5
 PERCENT = 80
+# Shingles take many times the memory of their text.
+PAIR_BLOCK = 1 << 20
 
 
 def shingle_sets(block: Block, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +99,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full sets are similar enough."""
-    for block in text_blocks(batches, "text_a"):
+    for block in text_blocks(batches, "text_a", PAIR_BLOCK):
         other = next(text_blocks([block.rows], "text_b", block_bytes=1 << 62))
         (a, n_a), (b, n_b) = shingle_sets(block), shingle_sets(other)
         row_a, row_b = np.repeat(np.arange(len(n_a)), n_a), np.repeat(np.arange(len(n_b)), n_b)
@@ -119,7 +121,7 @@ def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     least t of y's n differences, one of any n - t + 1 of them is among the common ones.
     ``n_tried`` is that number.
     """
-    for block in text_blocks(batches, "text_a"):
+    for block in text_blocks(batches, "text_a", PAIR_BLOCK):
         other = next(text_blocks([block.rows], "text_b", block_bytes=1 << 62))
         (p, n_p), (y, n_y) = shingle_sets(block), shingle_sets(other)
         ends_p, ends_y = np.cumsum(n_p), np.cumsum(n_y)
