@@ -45,6 +45,9 @@ CROWD, ROUNDS = 16, 4
 COUNTERS, SLICES = 1 << 20, 64
 _SLACK = 1e-9
 
+# Two million pairs of ids are 32 MB; more are joined by shuffling.
+SENT_PAIRS = 2_000_000
+
 
 def _counter_of(shingles: np.ndarray) -> np.ndarray:
     return (shingles & np.uint64(COUNTERS - 1)).astype(np.int64)
@@ -151,8 +154,10 @@ def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _measured(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``_distances`` of the pairs ``(pivot, doc_id)``."""
-    # Pairs that are written have a known size: few of them are sent to the texts, and only texts of pairs move on.
+    # Up to a counted number of pairs are sent to the texts, so that only texts of pairs move on.
     pairs = written(pairs, "pairs")
+    if pairs.count() <= SENT_PAIRS:
+        pairs = F.broadcast(pairs)
 
     def side(column: str, name: str) -> DataFrame:
         own = pairs.join(texts.toDF(column, name), column)
