@@ -283,7 +283,8 @@ def _region_pairs(measured: DataFrame, placed: DataFrame, component: DataFrame)
 def _far_pairs(placed: DataFrame, component: DataFrame) -> DataFrame:
     """Points of a group that are far from all its pivots."""
     far = placed.filter(F.col("away") > NEAR - RADIUS - _SLACK).join(component, "doc_id")
-    window = F.abs(F.col("x.from_first") - F.col("y.from_first")) <= RADIUS + _SLACK
+    # Distances beyond NEAR are not always measured; cut off there, they still differ by no more than the points do.
+    window = F.abs(F.least("x.from_first", F.lit(NEAR)) - F.least("y.from_first", F.lit(NEAR))) <= RADIUS + _SLACK
     return _pairs(far, far, ["shingle"], window & (F.col("x.doc_id") < F.col("y.doc_id")))
 
 
