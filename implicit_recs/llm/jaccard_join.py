@@ -104,11 +104,37 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         shingles, counts = shingle_sets(block, SHINGLE_WORDS)
         yield pa.RecordBatch.from_arrays(
-            [block.rows.column("doc_id"), pa.array(counts), pa.array(_set_hashes(shingles, counts).view(np.int64), mask=counts == 0)],
-            ["doc_id", "n_shingles", "point"],
+            [
+                block.rows.column("doc_id"),
+                pa.array(counts),
+                pa.array(_set_hashes(shingles, counts).view(np.int64), mask=counts == 0),
+                pa.array([profile(own).tobytes() for own in np.split(shingles, np.cumsum(counts)[:-1])], pa.binary()),
+            ],
+            ["doc_id", "n_shingles", "point", "profile"],
         )
 
 
+def profile(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles of a set fall on each of 2**m places, about four on each."""
+    places = 1 << max(4, (len(shingles) // 4).bit_length())
+    return np.bincount(((shingles >> np.uint64(24)) & np.uint64(places - 1)).astype(np.int64), minlength=places).astype(np.uint16)
+
+
+def least_distance(a: np.ndarray, b: np.ndarray) -> float:
+    """A bound that the distance of two sets cannot fall below, from their profiles."""
+    a, b = sorted((a.astype(np.int64), b.astype(np.int64)), key=len)
+    apart = int(np.abs(a - b.reshape(-1, len(a)).sum(axis=0)).sum())
+    return 2 * apart / max(int(a.sum() + b.sum()) + apart, 1)
+
+
+def _maybe_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out pairs that are too far apart by their profiles."""
+    for batch in batches:
+        sides = (batch.column("profile_a").to_pylist(), batch.column("profile_b").to_pylist())
+        near = [least_distance(np.frombuffer(a, np.uint16), np.frombuffer(b, np.uint16)) <= NEAR + _SLACK for a, b in zip(*sides, strict=True)]
+        yield batch.select(["pivot", "doc_id"]).filter(pa.array(near, pa.bool_()))
+
+
 def _set_hashes(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     sums = np.append(np.uint64(0), np.cumsum(mix(shingles)))
     ends = np.cumsum(counts)
@@ -152,12 +178,16 @@ def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _measured(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``_distances`` of the pairs ``(pivot, doc_id)``."""
-    # Up to a counted number of pairs are sent to the texts, so that only texts of pairs move on.
+def _sent(pairs: DataFrame) -> DataFrame:
+    """Stored pairs, to be sent to what they are joined with if they are few enough."""
     pairs = written(pairs, "pairs")
-    if pairs.count() <= SENT_PAIRS:
-        pairs = F.broadcast(pairs)
+    return F.broadcast(pairs) if pairs.count() <= SENT_PAIRS else pairs
+
+
+def _measured(pairs: DataFrame, texts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``_distances`` of the pairs ``(pivot, doc_id)``, but for those that profiles show to be further apart than ``NEAR``."""
+    both = _sent(pairs).join(profiles.toDF("pivot", "profile_a"), "pivot").join(profiles.toDF("doc_id", "profile_b"), "doc_id")
+    pairs = _sent(both.select("pivot", "doc_id", "profile_a", "profile_b").mapInArrow(_maybe_near, "pivot bigint, doc_id bigint").distinct())
 
     def side(column: str, name: str) -> DataFrame:
         own = pairs.join(texts.toDF(column, name), column)
@@ -192,7 +222,7 @@ def _groups(texts: DataFrame, points: DataFrame, frequencies: np.ndarray) -> Dat
     return rows.join(shared, "shingle").distinct().join(points, "point").select("shingle", "doc_id", "n_shingles")
 
 
-def _voronoi(groups: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _voronoi(groups: DataFrame, texts: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All measured distances to pivots, and each group's points with their home and distances.
 
     ``away`` is the distance to the home pivot, ``from_first`` that to the group's first one.
@@ -213,7 +243,7 @@ def _voronoi(groups: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]
         pairs = seen.filter("pivot != doc_id").filter(_sizes_fit("n_shingles", "_size", NEAR)).select("pivot", "doc_id").distinct()
         if measured:
             pairs = pairs.join(reduce(DataFrame.unionByName, measured), ["pivot", "doc_id"], "left_anti")
-        new = _measured(pairs, texts)
+        new = _measured(pairs, texts, profiles)
         if turn and new.isEmpty():
             break
         measured.append(new)
@@ -298,12 +328,13 @@ def similarity_components(docs: DataFrame) -> DataFrame:
     for the same document.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    signed = written(texts.mapInArrow(_points, "doc_id bigint, n_shingles bigint, point bigint"), "points")
+    signed = written(texts.mapInArrow(_points, "doc_id bigint, n_shingles bigint, point bigint, profile binary"), "points")
     filled = signed.filter("point IS NOT NULL AND doc_id IS NOT NULL")
     points = written(filled.groupBy("point").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "first-documents")
 
+    profiles = signed.select("doc_id", "profile")
     groups = written(_groups(texts, points, shingle_frequencies(texts)), "groups")
-    measured, placed = _voronoi(groups, texts)
+    measured, placed = _voronoi(groups, texts, profiles)
     links = measured.filter("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
     found = components(links)
 
@@ -311,7 +342,7 @@ def similarity_components(docs: DataFrame) -> DataFrame:
         groups.select("doc_id").distinct().join(found, "doc_id", "left").select("doc_id", F.coalesce("component_id", "doc_id").alias("component_id")), "found"
     )
     open_pairs = _region_pairs(measured, placed, component).union(_far_pairs(placed, component)).distinct()
-    more = _measured(open_pairs.join(measured, ["pivot", "doc_id"], "left_anti"), texts).filter("linked")
+    more = _measured(open_pairs.join(measured, ["pivot", "doc_id"], "left_anti"), texts, profiles).filter("linked")
     if not more.isEmpty():
         found = components(links.unionByName(more.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))))
 

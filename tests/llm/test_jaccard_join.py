@@ -82,3 +82,12 @@ def test_linked_sets_share_a_rare_shingle():
         a, b = np.delete(union, np.flatnonzero(side)), np.delete(union, np.flatnonzero(~side))
         keys = [set(jaccard_join.rare_shingles(np.sort(s), np.array([len(s)]), frequencies)[0].tolist()) for s in (a, b)]
         assert keys[0] & keys[1]
+
+
+def test_profiles_never_overrate_a_distance():
+    rng = np.random.default_rng(8)
+    for _ in range(300):
+        union = np.unique(rng.integers(0, 1 << 62, int(rng.integers(1, 900))).astype(np.uint64))
+        a, b = (union[rng.random(len(union)) < share] for share in rng.choice([0.1, 0.5, 0.9, 1.0], 2))
+        true = len(np.setxor1d(a, b)) / max(len(np.union1d(a, b)), 1)
+        assert jaccard_join.least_distance(jaccard_join.profile(a), jaccard_join.profile(b)) <= true + 1e-12
