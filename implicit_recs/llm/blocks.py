@@ -39,6 +39,10 @@ class Block:
         """A numeric column without nulls."""
         return self.rows.column(name).to_numpy(zero_copy_only=False)
 
+    def texts(self) -> list[str]:
+        """The texts as strings."""
+        return [self.data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(self.offsets[:-1], self.offsets[1:], strict=True)]
+
     def row_of(self, positions: np.ndarray) -> np.ndarray:
         """The row that holds each position of ``data``."""
         return np.searchsorted(self.offsets, positions, side="right") - 1

@@ -17,7 +17,8 @@ Character classes are read off the tokenizer itself, not from Python's Unicode t
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -128,6 +129,7 @@ class TokenCounter:
         self._tokenizer.no_padding()
         self.classes = character_classes(self._tokenizer) if classes is None else classes
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = re.compile(f"({'|'.join(re.escape(s) for s in sorted(self._special, key=len, reverse=True))})")
         self._forget()
 
     def _symbols(self, codes: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,34 +158,42 @@ class TokenCounter:
         out[places] = symbols
         return out, places
 
-    def count(self, block: Block) -> np.ndarray:
-        """Tokens of each text of the block."""
-        texts = [block.data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(block.offsets[:-1], block.offsets[1:], strict=True)]
-        counts = np.zeros(len(texts), np.int64)
-        parts, owners = [], []
-        for i, text in enumerate(texts):
-            # The strings of added tokens are tokens, and what is between them stands alone.
-            pieces = [text]
-            for special in self._special:
-                if special in text:
-                    pieces = [p for piece in pieces for p in piece.split(special)]
-            counts[i] = len(pieces) - 1
-            for piece in pieces:
-                if piece:
-                    parts.append(piece)
-                    owners.append(i)
+    def pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Where each piece of the joined ``texts`` begins, in characters, and how many tokens it has.
+
+        The string of an added token is a piece of one token; what is between such strings stands alone.
+        """
+        parts, added = [], []
+        for text in texts:
+            own = self._added.split(text) if any(s in text for s in self._special) else [text]
+            for i, part in enumerate(own):
+                if part:
+                    parts.append(part)
+                    added.append(i % 2 == 1)
         if not parts:
-            return counts
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         joined = "".join(parts)
         codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-        text_starts = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
-        symbols, places = self._symbols(codes, text_starts[:-1])
+        part_starts = np.concatenate([[0], np.cumsum([len(p) for p in parts])])[:-1]
+        symbols, places = self._symbols(codes, part_starts)
         starts = np.flatnonzero(piece_starts(symbols)[places])
         ends = np.append(starts[1:], len(codes))
         keys, at, inverse = np.unique(Fingerprints(codes).of(starts, ends), return_index=True, return_inverse=True)
-        emitted = self._emitted(keys, at, joined, starts, ends)
-        owner = np.asarray(owners)[np.searchsorted(text_starts, starts, side="right") - 1]
-        return counts + np.bincount(owner, emitted[inverse], len(texts)).astype(np.int64)
+        tokens = self._emitted(keys, at, joined, starts, ends)[inverse]
+        if any(added):
+            part = np.searchsorted(part_starts, starts, side="right") - 1
+            whole = np.asarray(added)[part]
+            tokens[whole] = 1
+            kept = ~whole | (starts == part_starts[part])
+            starts, tokens = starts[kept], tokens[kept]
+        return starts, tokens
+
+    def count(self, block: Block) -> np.ndarray:
+        """Tokens of each text of the block."""
+        texts = block.texts()
+        starts, tokens = self.pieces(texts)
+        owner = np.searchsorted(np.cumsum([len(t) for t in texts]), starts, side="right")
+        return np.bincount(owner, tokens, len(texts)).astype(np.int64)
 
     def _forget(self) -> None:
         self._keys, self._counts = np.full(1, (1 << 64) - 1, np.uint64), np.zeros(1, np.int64)
@@ -210,19 +220,32 @@ def _worker_counter(tokenizer_json: str, classes: bytes) -> TokenCounter:
     return TokenCounter(tokenizer_json, np.frombuffer(classes, np.uint8))
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", max_tokens: int = MAX_TOKENS) -> DataFrame:
-    """``doc_id, n_bytes, n_tokens, over_limit`` for every row; a null text is an empty one, with no tokens.
+def shared_counter(spark: SparkSession, tokenizer_path: str) -> Callable[[], TokenCounter]:
+    """A function that gives tasks the counter of a tokenizer file.
 
-    ``tokenizer_path`` is a byte-level BPE file on the machine that plans the query.  Its
-    contents (a few megabytes, whatever the corpus) are sent to the tasks.
+    The file has to be on the machine that plans the query only.  Its contents (a few
+    megabytes, whatever the corpus) are sent to the tasks.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         source = file.read()
-    model = docs.sparkSession.sparkContext.broadcast((source, TokenCounter(source).classes.tobytes()))
+    model = spark.sparkContext.broadcast((source, TokenCounter(source).classes.tobytes()))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counter() -> TokenCounter:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        counter = _worker_counter(*model.value)
+        return _worker_counter(*model.value)
+
+    return counter
+
+
+def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", max_tokens: int = MAX_TOKENS) -> DataFrame:
+    """``doc_id, n_bytes, n_tokens, over_limit`` for every row; a null text is an empty one, with no tokens.
+
+    ``tokenizer_path`` is a byte-level BPE file.
+    """
+    shared = shared_counter(docs.sparkSession, tokenizer_path)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = shared()
         for block in text_blocks(batches):
             tokens = counter.count(block)
             yield pa.RecordBatch.from_arrays(
@@ -234,7 +257,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", m
     return rows.mapInArrow(count, "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean")
 
 
+def tokenizer_file(folder: str | None = None) -> str:
+    """The path of the tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def document_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document; the tokenizer's folder defaults to ``TOKENIZER_DIR``."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return count_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"), os.path.join(folder, TOKENIZER_FILE))
+    return count_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer_file(tokenizer_dir))

@@ -197,18 +197,22 @@ def test_word_order_counts(spark):
         assert got[i + 1].score / got[i + 1].n_tokens < -0.9
 
 
-def test_token_counts_equal_the_tokenizer(docs, spark):
-    tokenizer = pytest.importorskip("tokenizers")
+@pytest.fixture(scope="module")
+def tokenizer_path():
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR names no tokenizers")
-    path = os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER_FILE)
+    return tokens.tokenizer_file()
+
+
+def test_token_counts_equal_the_tokenizer(docs, spark, tokenizer_path):
+    tokenizer = pytest.importorskip("tokenizers")
     rng = random.Random(1)
     parts = ["'", "'s", "'re", "'ll", "'l", "t", "r", "e", "É", "1", "²", " ", "  ", "\n", "\t", "\x85", "!", "<|endoftext|>", "漢", "😀"]
     odd = [(k, "".join(rng.choices(parts, k=rng.randint(0, 12)))) for k in range(3000)]
     rows = docs.select("doc_id", "text").collect() + odd
-    encode = tokenizer.Tokenizer.from_file(path).encode
+    encode = tokenizer.Tokenizer.from_file(tokenizer_path).encode
     frame = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id bigint, text string")
-    got = {r.doc_id: r.n_tokens for r in tokens.count_tokens(frame, path).collect()}
+    got = {r.doc_id: r.n_tokens for r in tokens.count_tokens(frame, tokenizer_path).collect()}
     assert got == {i: len(encode(t or "", add_special_tokens=False)) for i, (_, t) in enumerate(rows)}
 
 
@@ -234,14 +238,62 @@ def test_packing_holds_every_word_once(docs, nothing, texts):
     packed = packing.pack_documents(docs, lengths=(64, 256, 512), portion_bytes=5000).collect()
     found = collections.defaultdict(list)
     for row in packed:
-        assert row.n_words <= row.length and all(row.n_words > c for c in (64, 256, 512) if c < row.length)
+        assert row.n_tokens <= row.length and all(row.n_tokens > c for c in (64, 256, 512) if c < row.length)
         for piece in row.pieces:
-            found[piece.doc_id] += [(piece.first_word + k, w) for k, w in enumerate(WORD.findall(piece.text))]
+            found[piece.doc_id] += [(piece.first_token + k, w) for k, w in enumerate(WORD.findall(piece.text))]
     for i, text in texts:
         assert [w for _, w in sorted(found[i])] == WORD.findall(text or "")
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_packing_in_tokens_restores_every_text(spark, docs, tokenizer_path):
+    tokenizer = pytest.importorskip("tokenizers")
+    encode = tokenizer.Tokenizer.from_file(tokenizer_path).encode
+    rng = random.Random(8)
+    parts = ["a", "I'll", " ", "  ", "\n\n", "\t", "!!", "é漢😀", "<|endoftext|>", "word", " word"]
+    rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
+    rows += [(1000 + k, "".join(rng.choices(parts, k=rng.randint(0, 300)))) for k in range(200)]
+    rows += [(2000, "漢" * 400), (2001, "a" + " \n" * 300 + "b"), (2002, "!?" * 500)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    found = collections.defaultdict(list)
+    for row in packing.pack_documents(frame, tokenizer_path, lengths=(32, 64)).collect():
+        assert sum(p.n_tokens for p in row.pieces) == row.n_tokens <= row.length
+        for piece in row.pieces:
+            assert len(encode(piece.text, add_special_tokens=False)) == piece.n_tokens
+            found[piece.doc_id].append((piece.first_token, piece.text))
+    assert {i: "".join(t for _, t in sorted(found[i])) for i, _ in rows} == {i: t or "" for i, t in rows}
+
+
+def test_packing_weighs_lengths_against_each_other():
+    assert {length for length, _ in packing.best_fit([1400] * 90, (1536, 4096))} == {1536}
+    assert {length for length, _ in packing.best_fit([1300] * 90, (1536, 4096))} == {4096}
+
+
+def least_cost(sizes, lengths, cost):
+    """The least total cost over all ways to put ``sizes`` into sequences."""
+    if not sizes:
+        return 0
+    best = math.inf
+    for others in range(1 << (len(sizes) - 1)):
+        own = [sizes[0], *(s for k, s in enumerate(sizes[1:]) if others >> k & 1)]
+        if sum(own) <= max(lengths):
+            rest = [s for k, s in enumerate(sizes[1:]) if not others >> k & 1]
+            best = min(best, min(c for c in lengths if c >= sum(own)) + cost + least_cost(rest, lengths, cost))
+    return best
+
+
+def test_packing_is_close_to_the_least_cost():
+    rng = random.Random(4)
+    packed = least = 0
+    for _ in range(100):
+        sizes = [rng.randint(1, 100) for _ in range(rng.randint(1, 7))]
+        sequences = packing.best_fit(sizes, (30, 60, 100), 2)
+        assert sorted(i for _, own in sequences for i in own) == list(range(len(sizes)))
+        packed += sum(length + 2 for length, _ in sequences)
+        least += least_cost(sizes, (30, 60, 100), 2)
+    assert packed <= 1.05 * least
+
+
 def test_toxicity_on_unseen_texts(spark, nothing):
     """Made-up insults mark the toxic texts; half of the texts are not learnt from."""
     rng = random.Random(2)
