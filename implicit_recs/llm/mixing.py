@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from implicit_recs.llm.blocks import WORD_PATTERN, mix, text_blocks, word_spans
@@ -112,6 +112,11 @@ def _drawn_slots(sources: DataFrame, seed: int) -> DataFrame:
     return ranges.select("sid", "shard", F.explode(F.sequence("first", "last")).alias("slot"))
 
 
+def _document() -> Column:
+    """What tells documents apart: rows that are equal in it were delivered more than once."""
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("source", "text").alias("version")).alias("document")
+
+
 def mix_sources(
     docs: DataFrame,
     weights: tuple[float, ...] = (3, 1, 2),
@@ -122,15 +127,17 @@ def mix_sources(
 ) -> tuple[DataFrame, DataFrame]:
     """Choose the words that the mix takes from ``docs`` (``doc_id``, ``source``, ``text``).
 
-    Returns two tables.  The first has a row per document: ``doc_id, size,
-    source_size, target, taken``.  The second has the chosen pieces: ``doc_id,
+    Returns two tables.  The first has a row per document: ``document, doc_id, size,
+    source_size, target, taken, n_rows``.  The second has the chosen pieces: ``document,
     pass_no, shard, first_word, n_words``; within a pass no word is taken twice.
-    Texts without words, or null, take no part and have ``taken`` 0.  Rows without a
-    ``doc_id`` count for their source and can be taken, but share one row of the second table's keys.
+    Texts without words, or null, take no part and have ``taken`` 0.  Rows with the same
+    ``doc_id``, source and text are one document, which counts once; ``n_rows`` says how many
+    there are.  Rows that share only their ``doc_id``, or have none, are documents of their own.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
     # Texts are read once; all that follows works on their sizes.
-    sized = written(docs.select("doc_id", "source", size.alias("size")), "source-sizes")
+    each = docs.select(_document(), "source", size.alias("size"))
+    sized = written(each.groupBy("document", "source", "size").agg(F.count("*").alias("n_rows")), "source-sizes")
     targets = source_targets(sized.select("source", "size"), weights, share, most)
     n_blocks = F.ceil(F.col("source_size") / block_words)
     wanted = F.round("target").cast("bigint")
@@ -149,13 +156,13 @@ def mix_sources(
     known = sized.join(sources, sized["source"].eqNullSafe(sources["source"])).drop("source")
 
     # Where each document starts in its source's stream.
-    grouped = known.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(STREAM_GROUPS)))
+    grouped = known.withColumn("group", F.pmod(F.xxhash64("document"), F.lit(STREAM_GROUPS)))
     earlier = lambda w: F.coalesce(F.sum("size").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     groups = grouped.groupBy("sid", "group").agg(F.sum("size").alias("size"))
     group_starts = groups.select("sid", "group", earlier(Window.partitionBy("sid").orderBy("group")).alias("group_start"))
     placed = (
         grouped.filter("size > 0")
-        .withColumn("within", earlier(Window.partitionBy("sid", "group").orderBy("doc_id")))
+        .withColumn("within", earlier(Window.partitionBy("sid", "group").orderBy("document")))
         .join(group_starts, ["sid", "group"])
         .withColumn("start", F.col("group_start") + F.col("within"))
     )
@@ -163,11 +170,11 @@ def mix_sources(
     edge = lambda b: F.expr(f"({b}) * source_size div n_blocks")
     touched = F.sequence(F.expr("greatest(start * n_blocks div source_size - 1, 0)"), F.expr("least((start + size) * n_blocks div source_size, n_blocks - 1)"))
     pieces = (
-        placed.select("sid", "doc_id", "start", "size", "source_size", "n_blocks", F.explode(touched).alias("block"))
+        placed.select("sid", "document", "start", "size", "source_size", "n_blocks", F.explode(touched).alias("block"))
         .withColumns({"from": F.greatest("start", edge("block")), "to": F.least(F.col("start") + F.col("size"), edge("block + 1"))})
         .filter("from < to")
         .withColumn("block_start", edge("block"))
-        .select("sid", "block", "doc_id", "start", "from", "to", "block_start")
+        .select("sid", "block", "document", "start", "from", "to", "block_start")
     )
 
     @F.pandas_udf("bigint")
@@ -188,11 +195,11 @@ def mix_sources(
         pieces.join(slots, ["sid", "block"])
         .withColumn("to", F.least("to", F.coalesce(F.col("block_start") + F.col("words"), F.col("to"))))
         .filter("from < to")
-        .select("doc_id", "pass_no", "shard", (F.col("from") - F.col("start")).alias("first_word"), (F.col("to") - F.col("from")).alias("n_words"))
+        .select("document", "pass_no", "shard", (F.col("from") - F.col("start")).alias("first_word"), (F.col("to") - F.col("from")).alias("n_words"))
     )
-    taken = picks.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-    per_document = known.join(taken, "doc_id", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")
+    taken = picks.groupBy("document").agg(F.sum("n_words").alias("taken"))
+    per_document = known.join(taken, "document", "left").select(
+        "document", "document.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"), "n_rows"
     )
     return per_document, picks
 
@@ -200,14 +207,17 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself, as rows of ``docs``: for each pass one row per document taken, with the words taken.
 
-    A document taken twice gives two rows.  Texts keep their own white space; where
+    A document taken twice gives two rows, however many rows of ``docs`` it has.  Texts keep their own white space; where
     words between two pieces are left out, a line break stands for them.  ``n_chars``,
     if there is one, is counted anew.
     """
-    _, picks = mix_sources(docs.select("doc_id", "source", "text"), **options)
-    spans = picks.groupBy("doc_id", "pass_no").agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_spans"))
+    per_document, picks = mix_sources(docs.select("doc_id", "source", "text"), **options)
+    spans = picks.groupBy("document", "pass_no").agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("_spans"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("_row")
-    joined = docs.select(row, "text", F.col("doc_id").alias("_id")).join(spans.withColumnRenamed("doc_id", "_id"), "_id")
+    rows = docs.select(row, "text", _document())
+    if not per_document.filter("n_rows > 1").isEmpty():
+        rows = rows.dropDuplicates(["document"])
+    joined = rows.join(spans, "document")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -235,4 +245,4 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that a mix of 1.5 times the corpus takes from every document."""
     per_document, _ = mix_sources(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    return per_document
+    return per_document.drop("document", "n_rows")

@@ -219,6 +219,7 @@ def test_token_counts_equal_the_tokenizer(docs, spark, tokenizer_path):
 def test_mix_reaches_its_targets(docs, nothing, texts):
     per_document, picks = mixing.mix_sources(docs, block_words=16)
     rows = per_document.join(docs.select("doc_id", "source"), "doc_id").collect()
+    assert len(rows) == len(texts)
     by_source = collections.defaultdict(list)
     for r in rows:
         assert 0 <= r.taken <= 2 * r.size
@@ -234,6 +235,20 @@ def test_mix_reaches_its_targets(docs, nothing, texts):
     assert mixing.mixed_documents(nothing).count() == 0
 
 
+def test_rows_delivered_twice_are_mixed_once(spark):
+    """Made-up rows: one that comes three times, another text under the same doc_id, and rows without one."""
+    text = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    rows = [(1, "a", text("x", 40))] * 3 + [(1, "a", text("y", 30)), (None, "b", text("z", 50)), (None, "b", text("w", 20)), (2, "a", text("v", 90))]
+    frame = spark.createDataFrame(rows, "doc_id bigint, source string, text string").repartition(3)
+    got = mixing.mix_sources(frame, block_words=8)[0].collect()
+    assert sorted((r.size, r.n_rows) for r in got) == [(20, 1), (30, 1), (40, 3), (50, 1), (90, 1)]
+    assert all(r.taken <= 2 * r.size for r in got) and {r.source_size for r in got} == {160, 70}
+    mixed = [WORD.findall(r.text) for r in mixing.mixed_documents(frame, block_words=8).collect()]
+    assert all(len(set(words)) == len(words) and len({w[0] for w in words}) == 1 for words in mixed)
+    for name, r in (("x", 40), ("y", 30), ("z", 50), ("w", 20), ("v", 90)):
+        assert sum(len(words) for words in mixed if words[0][0] == name) == next(g.taken for g in got if g.size == r)
+
+
 def test_packing_holds_every_word_once(docs, nothing, texts):
     packed = packing.pack_documents(docs, lengths=(64, 256, 512), portion_bytes=5000).collect()
     found = collections.defaultdict(list)
