@@ -1,7 +1,7 @@
 """Near-duplicate documents by min-max hashing, confirmed on full shingle sets.
 
-A document is the set of its distinct four-word shingles.  Equal sets are put together
-first, so a page copied many times is compared once.  For the others, each hash
+A document is the set of its distinct shingles (four words unless asked otherwise).  Equal
+sets are put together first, so a page copied many times is compared once.  For the others, each hash
 function gives two signature values, its minimum and its maximum over the set, which
 halves the hashing for a signature of the same length.  Values are banded: two sets that
 share a band become candidates, which finds a pair at the threshold with all but about
@@ -11,13 +11,15 @@ Candidates that share a band are first compared with one of them only, its pivot
 documents linked that way are one component.  A document that is not similar to the
 pivot can still be linked with another candidate, but only if the two differ from the
 pivot in the same shingles (``_differences`` has the bound).  So only candidates that
-share such a difference are compared, rare differences first: a large group of near
-copies takes about as many comparisons as it has members, and no link is missed.
+share such a difference are compared, rare differences first, and differences found in one
+component only are left out: a large group of near copies takes about as many comparisons
+as it has members, and no link is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -77,9 +79,9 @@ def band_keys(shingles: np.ndarray, counts: np.ndarray, bands: int = BANDS, valu
     return keys.T
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
-        shingles, counts = shingle_sets(block)
+        shingles, counts = shingle_sets(block, words)
         full = np.flatnonzero(counts)
         keys = np.zeros((len(counts), 2), np.uint64)
         bands = np.full(len(counts), None, object)
@@ -97,11 +99,11 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full sets are similar enough."""
     for block in text_blocks(batches, "text_a", PAIR_BLOCK):
         other = next(text_blocks([block.rows], "text_b", block_bytes=1 << 62))
-        (a, n_a), (b, n_b) = shingle_sets(block), shingle_sets(other)
+        (a, n_a), (b, n_b) = shingle_sets(block, words), shingle_sets(other, words)
         row_a, row_b = np.repeat(np.arange(len(n_a)), n_a), np.repeat(np.arange(len(n_b)), n_b)
         # A shingle that both sets of a row hold occurs twice among the row's hashes.
         rows, hashes = np.concatenate([row_a, row_b]), np.concatenate([a, b])
@@ -112,7 +114,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block.rows.select(["a", "b"]).filter(pa.array(similar))
 
 
-def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _differences(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """The shingles that only one of a document and its pivot holds, and how many of them count.
 
     Let y differ from pivot p by ``a`` shingles added and ``r`` removed, and let x not be
@@ -123,7 +125,7 @@ def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for block in text_blocks(batches, "text_a", PAIR_BLOCK):
         other = next(text_blocks([block.rows], "text_b", block_bytes=1 << 62))
-        (p, n_p), (y, n_y) = shingle_sets(block), shingle_sets(other)
+        (p, n_p), (y, n_y) = shingle_sets(block, words), shingle_sets(other, words)
         ends_p, ends_y = np.cumsum(n_p), np.cumsum(n_y)
         differ, tried = [], []
         for row in range(len(n_p)):
@@ -144,9 +146,9 @@ def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
 
 
-def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def linked(pairs: DataFrame, texts: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """The pairs ``(a, b)`` that are near duplicates, from ``texts (doc_id, text)``."""
-    return _with_texts(pairs, texts).mapInArrow(_compare, "a bigint, b bigint")
+    return _with_texts(pairs, texts).mapInArrow(partial(_compare, words=words), "a bigint, b bigint")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -198,7 +200,7 @@ def _band_stars(members: DataFrame) -> DataFrame:
     return banded.join(pivots, "band").filter("doc_id != pivot").select("pivot", "doc_id", "n_shingles").distinct()
 
 
-def _open_pairs(stars: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
+def _open_pairs(stars: DataFrame, found: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """Pairs ``(a, b)`` around a common pivot that are in different components but may still be linked."""
     own = found.select("doc_id", "component_id")
     of_pivot = found.select(F.col("doc_id").alias("pivot"), F.col("component_id").alias("_main"))
@@ -214,12 +216,19 @@ def _open_pairs(stars: DataFrame, found: DataFrame, texts: DataFrame) -> DataFra
 
     pairs = placed.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
     differences = written(
-        _with_texts(pairs, texts).mapInArrow(_differences, "pivot bigint, doc_id bigint, n_tried bigint, differ array<bigint>"),
+        _with_texts(pairs, texts).mapInArrow(partial(_differences, words=words), "pivot bigint, doc_id bigint, n_tried bigint, differ array<bigint>"),
         "differences",
     )
-    each = differences.select("pivot", "doc_id", "n_tried", F.explode("differ").alias("shingle"))
-    frequency = each.groupBy("pivot", "shingle").agg(F.count("*").alias("n_documents")).filter("n_documents > 1")
-    # A difference that no other document has cannot be a common one, but it takes a place among those tried.
+    each = differences.join(placed.select("pivot", "doc_id", "component_id"), ["pivot", "doc_id"]).select(
+        "pivot", "doc_id", "n_tried", "component_id", F.explode("differ").alias("shingle")
+    )
+    frequency = (
+        each.groupBy("pivot", "shingle")
+        .agg(F.count("*").alias("n_documents"), F.min("component_id").alias("_least"), F.max("component_id").alias("_most"))
+        .filter("_least < _most")
+        .drop("_least", "_most")
+    )
+    # A difference that no document of another component has leads to no new pair, but it takes a place among those tried.
     rarest = Window.partitionBy("pivot", "doc_id").orderBy(F.coalesce("n_documents", F.lit(1)), "shingle")
     tried = (
         each.join(frequency, ["pivot", "shingle"], "left")
@@ -228,6 +237,7 @@ def _open_pairs(stars: DataFrame, found: DataFrame, texts: DataFrame) -> DataFra
         .select("pivot", "doc_id", "shingle")
         .join(placed, ["pivot", "doc_id"])
     )
+    each = each.drop("component_id")
     strays = each.select("pivot", "doc_id", "shingle").join(placed.filter("stray"), ["pivot", "doc_id"])
     x, y = strays.alias("x"), tried.alias("y")
     return (
@@ -239,8 +249,8 @@ def _open_pairs(stars: DataFrame, found: DataFrame, texts: DataFrame) -> DataFra
     )
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every document.
+def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` for every document, from shingles of ``words`` words.
 
     Documents are linked when their shingle sets overlap by at least 80 % of their
     union; ``component_id`` is the smallest ``doc_id`` that links lead to, and only that
@@ -249,7 +259,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     taken for the same document.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    signed = written(texts.mapInArrow(_signatures, "doc_id bigint, n_shingles bigint, set_key bigint, set_check bigint, bands array<bigint>"), "signatures")
+    signed = written(texts.mapInArrow(partial(_signatures, words=words), "doc_id bigint, n_shingles bigint, set_key bigint, set_check bigint, bands array<bigint>"), "signatures")
     same = ["n_shingles", "set_key", "set_check"]
     filled = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = cut_lineage(filled.groupBy(*same).agg(F.min("doc_id").alias("first")))
@@ -262,11 +272,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     sizes = classes.select(F.col("first").alias("pivot"), F.col("n_shingles").alias("n_pivot"))
     pairs = stars.join(sizes, "pivot").filter(_sizes_fit("n_shingles", "n_pivot")).select(*_pair("pivot", "doc_id")).distinct()
-    links = cut_lineage(linked(pairs, candidates))
+    links = cut_lineage(linked(pairs, candidates, words))
     found = components(links)
 
-    rest = _open_pairs(stars, found, candidates).join(pairs, ["a", "b"], "left_anti")
-    more = cut_lineage(linked(rest, candidates))
+    rest = _open_pairs(stars, found, candidates, words).join(pairs, ["a", "b"], "left_anti")
+    more = cut_lineage(linked(rest, candidates, words))
     if more.limit(1).count():
         found = components(links.unionByName(more))
 
@@ -284,7 +294,7 @@ def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest ``doc_id``; columns unchanged."""
-    dropped = near_duplicates(docs).filter("NOT kept").select(F.col("doc_id").alias("_dropped"))
+    dropped = near_duplicates(docs, words).filter("NOT kept").select(F.col("doc_id").alias("_dropped"))
     return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
