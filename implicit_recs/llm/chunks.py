@@ -199,17 +199,17 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     return found.select(*place, "at", "size").unionByName(more).groupBy(*place).agg(F.collect_list(F.struct("at", "size")).alias("spans"))
 
 
-def without_repeats(docs: DataFrame, min_repeat: int = MIN_REPEAT) -> DataFrame:
+def without_repeats(docs: DataFrame, min_repeat: int = MIN_REPEAT, removed_col: str | None = "removed") -> DataFrame:
     """``docs`` with passages removed that an earlier document, or the same one further up, holds.
 
     The passage that stays is the one in the smallest ``doc_id``.  Only stretches of
-    ``min_repeat`` bytes or more go.  Adds ``removed``: the (start, end) byte runs taken out of
-    the text as it was.  Null texts stay null, rows without a ``doc_id`` are left as
+    ``min_repeat`` bytes or more go.  Adds ``removed_col``, in place of any column of that name: the
+    (start, end) byte runs taken out of the text as it was.  Without a name, columns stay as they are.  Null texts stay null, rows without a ``doc_id`` are left as
     they are.  Rows with the same ``doc_id`` and text are one document and keep or lose the
     same passages; with different texts they are different documents.
     ``n_chars``, if there is one, is counted anew.
     """
-    carried = [c for c in docs.columns if c not in ("text", "removed")]
+    carried = [c for c in docs.columns if c not in ("text", removed_col)]
     row = docs.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("_row"), "text", F.col("doc_id").alias("_id"), F.hash("text").alias("_version"))
     joined = row.join(repeated_passages(docs).withColumnsRenamed({"doc_id": "_id", "version": "_version"}), ["_id", "_version"], "left").select("_row", "text", "spans")
 
@@ -233,7 +233,8 @@ def without_repeats(docs: DataFrame, min_repeat: int = MIN_REPEAT) -> DataFrame:
     schema = joined.select("_row", "text", F.expr("cast(null as array<struct<start: bigint, end: bigint>>)").alias("removed")).schema
     cleaned = joined.mapInArrow(remove, schema)
     columns = {"text": F.col("text"), "n_chars": F.char_length("text").cast("bigint")}
-    return cleaned.select(*[columns.get(c, F.col(f"_row.`{c}`")).alias(c) for c in docs.columns if c != "removed"], "removed")
+    kept = [columns.get(c, F.col(f"_row.`{c}`")).alias(c) for c in docs.columns if c != removed_col]
+    return cleaned.select(*kept, *([F.col("removed").alias(removed_col)] if removed_col else []))
 
 
 def passage_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -129,8 +129,8 @@ def accepted(docs: DataFrame, policy: str = CURRENT_POLICY) -> DataFrame:
     Rows are dropped by a generator: Spark would push a filter below the ledger and
     repeat all of its measurements in the condition.
     """
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    return rule_ledger(docs).select(F.inline(F.when(passes(F.col("ledger.failed"), policy), F.array(row))))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    return rule_ledger(docs.select(row, "text")).select(F.inline(F.when(passes(F.col("ledger.failed"), policy), F.array("document"))))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
