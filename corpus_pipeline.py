@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept and returns documents with
 the same columns; the last one returns sequences.  ``run`` writes every stage's result
-to the shared folder, so a stage never repeats the work of an earlier one.
+to the shared folder, so a stage never repeats the work of an earlier one.  The tokenizer that
+sequence lengths are counted with is in the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from implicit_recs.llm.mixing import mixed_documents
 from implicit_recs.llm.near_duplicates import without_near_duplicates
 from implicit_recs.llm.packing import pack_documents
 from implicit_recs.llm.quality import accepted
+from implicit_recs.llm.tokens import tokenizer_file
 from implicit_recs.plans.checkpoints import written
 
 
@@ -24,12 +26,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return without_near_duplicates(docs)
+    return without_near_duplicates(docs, words=5)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages out that an earlier document holds."""
-    return without_repeats(docs).drop("removed")
+    return without_repeats(docs, removed_col=None)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +41,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into training sequences."""
-    return pack_documents(docs)
+    return pack_documents(docs, tokenizer_file())
 
 
 STAGES = [
