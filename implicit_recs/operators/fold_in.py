@@ -35,7 +35,17 @@ def item_gram(item_factors: DataFrame) -> np.ndarray:
     return total.reshape(rank, rank)
 
 
-def fold_in(interactions: DataFrame, item_factors: DataFrame, reg: float, alpha: float) -> DataFrame:
+def item_pulls(interactions: DataFrame, alpha: float) -> DataFrame:
+    """``user, item, weight, pull, n``: what a user's rows on an item add to the two sides of their equations."""
+    liked = F.col("rating") > 0
+    return interactions.groupBy("user", "item").agg(
+        F.sum(F.abs("rating")).alias("weight"),
+        F.sum(F.when(liked, 1 + alpha * F.col("rating")).otherwise(0.0)).alias("pull"),
+        F.count_if(liked).alias("n"),
+    )
+
+
+def fold_in(interactions: DataFrame, item_factors: DataFrame, reg: float, alpha: float, with_inverse: bool = False) -> DataFrame:
     """``user, features`` for every user of ``interactions`` with a row on an item that has factors.
 
     Solves ``(Y'Y + sum alpha*r*y*y' + reg*m*I) x = sum (1 + alpha*r)*y`` over a user's ``m``
@@ -44,14 +54,9 @@ def fold_in(interactions: DataFrame, item_factors: DataFrame, reg: float, alpha:
 
     Rows are summed up for each user and item first, so the heaviest user is as many rows
     as there are items; systems are built and solved for many users at a time.
+    ``with_inverse`` adds ``inverse``, the rows of the inverse of each user's matrix.
     """
-    liked = F.col("rating") > 0
-    pairs = interactions.groupBy("user", "item").agg(
-        F.sum(F.abs("rating")).alias("weight"),
-        F.sum(F.when(liked, 1 + alpha * F.col("rating")).otherwise(0.0)).alias("pull"),
-        F.count_if(liked).alias("n"),
-    )
-    joined = pairs.join(item_factors.select(F.col("id").alias("item"), "features"), "item")
+    joined = item_pulls(interactions, alpha).join(item_factors.select(F.col("id").alias("item"), "features"), "item")
     gram = item_gram(item_factors)
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,8 +92,12 @@ def fold_in(interactions: DataFrame, item_factors: DataFrame, reg: float, alpha:
         left = sums[:, : rank * rank].reshape(-1, rank, rank) + gram + reg * sums[:, -1][:, None, None] * np.eye(rank)
         right = sums[:, rank * rank : -1]
         x = np.linalg.solve(left, right[:, :, None])[:, :, 0] if len(users) else right
-        return pa.RecordBatch.from_arrays([pa.array(users, pa.int64()), pa.array(list(x), pa.list_(pa.float64()))], ["user", "features"])
+        columns = {"user": pa.array(users, pa.int64()), "features": pa.array(list(x), pa.list_(pa.float64()))}
+        if with_inverse:
+            columns["inverse"] = pa.array(np.linalg.inv(left).tolist(), pa.list_(pa.list_(pa.float64())))
+        return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     rows = joined.select("user", "weight", "pull", "n", "features").repartition("user").sortWithinPartitions("user")
     kind = interactions.schema["user"].dataType
-    return rows.mapInArrow(solve, "user bigint, features array<double>").select(F.col("user").cast(kind).alias("user"), "features")
+    schema = "user bigint, features array<double>" + (", inverse array<array<double>>" if with_inverse else "")
+    return rows.mapInArrow(solve, schema).withColumn("user", F.col("user").cast(kind))

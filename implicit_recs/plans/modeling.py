@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from implicit_recs.operators import als, metrics
 from implicit_recs.operators.bootstrap import bootstrap_means, interval
 from implicit_recs.operators.recommend import recommend_for_all_users
+from implicit_recs.operators.sampling import item_universe_index, sample_negatives
 from implicit_recs.operators.scoring import model_scorer
-from implicit_recs.plans.checkpoints import fresh_path, written
-from implicit_recs.plans.evaluation import HoldoutData, leaderboard, prepare_holdout
+from implicit_recs.plans.checkpoints import cut_lineage, fresh_path, written
+from implicit_recs.plans.evaluation import SAMPLER_SEED, HoldoutData, leaderboard, prepare_holdout
 from implicit_recs.plans import inputs
 from implicit_recs.plans.ingest import reported
 from implicit_recs.plans.inputs import view_interactions, view_log_rate_variant
@@ -231,3 +232,45 @@ __all__ = [
     "tune_view_grid_job",
     "watch_time_eval_job",
 ]
+
+
+def promote_model_job(
+    spark: SparkSession,
+    base_dir: str,
+    saved_until: str = "2026-11-17T00:00:00Z",
+    new_until: str = "2026-11-24T00:00:00Z",
+    model_path: str | None = None,
+    num_blocks: int | None = None,
+) -> DataFrame:
+    """Replace the saved view model by one fitted on the rows logged before ``new_until``, if that is better.
+
+    Both are judged by mean AUC on the rows logged from ``new_until`` on, with the same negatives, and on
+    pairs that both can score.  The saved model stays unless the new one has the higher AUC.
+    Without a ``model_path``, the saved model is first fitted on the rows logged before
+    ``saved_until`` and saved under the shared folder.  Afterwards ``als.load_model`` gives the kept
+    model for that path.  Returns ``model, auc, n_users, kept`` for both.
+    """
+    ingested = inputs.view_log(spark, base_dir)
+    reported("view_log", ingested)
+    rows = written(ingested.tagged.filter("_status = 'ok'").select("user", "item", "rating", "logged_at"), "views")
+    before = lambda moment: rows.filter(F.col("logged_at") < F.lit(moment).cast("timestamp"))
+    if model_path is None:
+        model_path = fresh_path(spark, "view-model")
+        als.save_model(als.train_implicit_als(before(saved_until), VIEW_MODEL, num_blocks), model_path, overwrite=True)
+    models = {"saved": als.load_model(model_path), "new": als.train_implicit_als(before(new_until), VIEW_MODEL, num_blocks)}
+
+    test = rows.filter(F.col("logged_at") >= F.lit(new_until).cast("timestamp")).select("user", "item")
+    negatives = sample_negatives(test, cut_lineage(item_universe_index(rows)), SAMPLER_SEED)
+    pairs = test.withColumn("positive", F.lit(True)).unionByName(negatives.select("user", "item", F.lit(False).alias("positive")))
+    for name, model in models.items():
+        pairs = model_scorer(model)(pairs).withColumnRenamed("prediction", name)
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("model"), F.col(name).alias("prediction")) for name in models]))
+    scored = written(pairs.select("user", "positive", each.alias("s")).select("user", "positive", "s.*"), "scored-views")
+    wins = metrics.compare_pos_neg(scored.filter("positive"), scored.filter("NOT positive"), ["model"])
+    found = {r["model"]: r for r in metrics.mean_auc(metrics.auc_per_user(wins, ["model"]), ["model"]).collect()}
+    auc = {name: found[name]["mean_auc"] if name in found else None for name in models}
+    better = auc["new"] is not None and auc["new"] > auc["saved"]
+    if better:
+        als.save_model(models["new"], model_path, overwrite=True)
+    result = [(name, auc[name], found[name]["n_users"] if name in found else 0, (name == "new") == better) for name in models]
+    return spark.createDataFrame(result, "model string, auc double, n_users bigint, kept boolean")
