@@ -105,10 +105,11 @@ def _cut_by_tokens(block: Block, longest: int, counter: TokenCounter) -> Iterato
     edges = np.searchsorted(starts, text_starts)
     clean[edges] = True
     cuts = np.flatnonzero(clean)
+    before_cut = total[cuts]
     for row, (at, end) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)):
         n_before = 0
         while at < end:
-            to = min(int(cuts[np.searchsorted(total[cuts], total[at] + longest, side="right") - 1]), end)
+            to = min(int(cuts[np.searchsorted(before_cut, total[at] + longest, side="right") - 1]), end)
             if to > at:
                 parts = [(int(total[to] - total[at]), joined[starts[at] : starts[to]])]
             else:
