@@ -89,7 +89,7 @@ def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = block.row_of(starts)
         digests = Fingerprints(block.data).of(starts, ends)
         doc_ids, versions, at, sizes = block.column("doc_id")[row], block.column("version")[row], starts - block.offsets[row], ends - starts
-        rows = occurrences(digests, doc_ids, versions, at, sizes, with_first=False)
+        rows = occurrences(digests, doc_ids, versions, at, sizes)
         order, follows = ordered(digests, doc_ids, versions, at)
         repeats, sources = order[follows], _sources(order, follows)
         by_place = np.argsort(repeats)

@@ -9,8 +9,6 @@ per key and block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,18 +40,13 @@ def ordered(keys: np.ndarray, *place: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return order, follows
 
 
-def occurrences(keys: np.ndarray, doc_ids: np.ndarray, versions: np.ndarray, at: np.ndarray, sizes: np.ndarray, with_first: bool) -> pa.RecordBatch:
-    """The rows of a block, settled as far as the block can tell.
-
-    ``with_first`` says whether the earliest row of a repeated key is wanted as well.
-    """
+def occurrences(keys: np.ndarray, doc_ids: np.ndarray, versions: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    """The rows of a block, settled as far as the block can tell."""
     keys = keys.copy()
     order, follows = ordered(keys, doc_ids, versions, at)
     known = np.zeros(len(keys), bool)
     known[order[follows]] = True
     keys[known] = mix(keys[known] + mix(doc_ids[known].astype(np.uint64) + at[known].astype(np.uint64)))
-    if with_first:
-        known[order[:-1][follows[1:]]] = True
     rows = np.sort(order)
     columns = {
         "key": keys.view(np.int64),
@@ -64,24 +57,3 @@ def occurrences(keys: np.ndarray, doc_ids: np.ndarray, versions: np.ndarray, at:
         "known": known,
     }
     return pa.RecordBatch.from_arrays([pa.array(x[rows]) for x in columns.values()], list(columns))
-
-
-def repeated(rows: DataFrame, with_first: bool) -> DataFrame:
-    """From the ``occurrences`` of all blocks, the repeated ones as ``doc_id``, ``version`` and ``spans`` (at, size)."""
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if not held:
-            return
-        table = pa.Table.from_batches(held).combine_chunks()
-        keys, doc_ids, versions, at, known = (table.column(c).to_numpy() for c in ("key", "doc_id", "version", "at", "known"))
-        order, follows = ordered(keys, doc_ids, versions, at)
-        wanted = known.copy()
-        wanted[order[follows]] = True
-        if with_first:
-            wanted[order[:-1][follows[1:]]] = True
-        found = table.filter(pa.array(wanted)).select(["doc_id", "version", "at", "size"])
-        yield from found.to_batches(max_chunksize=100_000)
-
-    found = rows.repartition("key").mapInArrow(settle, "doc_id bigint, version int, at bigint, size int")
-    return found.groupBy("doc_id", "version").agg(F.collect_list(F.struct("at", "size")).alias("spans"))

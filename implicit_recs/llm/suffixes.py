@@ -6,11 +6,15 @@ that matter are sorted:
 1. Every 100-byte window names one anchor, the 32-byte string in it with the smallest
    hash.  Equal windows name equal anchors, so a window can only repeat where its
    anchor does, and anchors that occur once drop out.
-2. For the others, the suffixes are dealt over buckets by their leading bytes, with
+2. An anchor's context is the stretch that the windows naming it cover.  Where a whole
+   context is the same as an earlier one, all its windows are repeats, and fingerprints are
+   enough to tell.  That settles copies of documents without moving their text.
+3. Anchors left with several different contexts need sorting.  Their suffixes are dealt
+   over buckets by their leading bytes, with
    splitters taken from a sample of the corpus.  Suffixes of equal anchors share a bucket,
    so no match lies across a boundary; where many share the same leading bytes, the
    anchor's hash splits them further.
-3. Each bucket sorts its windows so that equal ones are neighbours, in order of where
+4. Each bucket sorts its windows so that equal ones are neighbours, in order of where
    they start; all but the first of each are repeats.
 """
 
@@ -24,9 +28,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from implicit_recs.llm.blocks import Fingerprints, text_blocks
+from implicit_recs.llm.blocks import Fingerprints, mix, text_blocks
 from implicit_recs.llm.chunks import merged
-from implicit_recs.llm.repeats import OCCURRENCES, occurrences, ordered, repeated, versioned
+from implicit_recs.llm.repeats import ordered, versioned
 
 WINDOW = 100
 ANCHOR = 32
@@ -71,12 +75,66 @@ class Anchors:
         self.row = np.searchsorted(offsets, self.first, side="right") - 1
 
 
-def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+CONTEXTS = "key bigint, context bigint, doc_id bigint, version int, start bigint, length int, kind tinyint"
+# What a block can tell of a context: nothing yet; that its anchor has others in the block;
+# that it is one of those others; that it equals an earlier one.
+OPEN, VARIED, FURTHER, COPY = range(4)
+
+
+def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All contexts with their anchors, settled as far as a block can tell.
+
+    Only one row for each anchor and block still has to meet those of other blocks; the
+    rest are dealt out evenly.
+    """
     for block in text_blocks(batches, block_bytes=ANCHOR_BLOCK):
         anchors = Anchors(block.data, block.offsets)
-        if len(anchors.at):
-            at = anchors.at - block.offsets[anchors.row]
-            yield occurrences(anchors.grams, block.column("doc_id")[anchors.row], block.column("version")[anchors.row], at, np.zeros(len(at)), with_first=True)
+        if not len(anchors.at):
+            continue
+        row, keys = anchors.row, anchors.grams.copy()
+        doc_ids, versions = block.column("doc_id")[row].astype(np.int64), block.column("version")[row].astype(np.int32)
+        start, end = anchors.first - block.offsets[row], anchors.last + WINDOW
+        contexts = anchors.prints.of(anchors.first, end)
+        order, follows = ordered(contexts, doc_ids, versions, start)
+        kinds = np.full(len(keys), OPEN, np.int8)
+        kinds[order[follows]] = COPY
+        distinct = order[~follows]
+        distinct = distinct[np.argsort(keys[distinct], kind="stable")]
+        again = keys[distinct][1:] == keys[distinct][:-1]
+        kinds[distinct[:-1][again]] = VARIED
+        kinds[distinct[1:][again]] = FURTHER
+        settled = kinds >= FURTHER
+        keys[settled] = mix(contexts[settled] + mix(doc_ids[settled].astype(np.uint64) + start[settled].astype(np.uint64)))
+        rows = np.sort(order)
+        columns = {
+            "key": keys.view(np.int64),
+            "context": contexts.view(np.int64),
+            "doc_id": doc_ids,
+            "version": versions,
+            "start": start,
+            "length": (end - anchors.first).astype(np.int32),
+            "kind": kinds,
+        }
+        yield pa.RecordBatch.from_arrays([pa.array(x[rows]) for x in columns.values()], list(columns))
+
+
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Contexts that equal an earlier one (``copy``), and those whose windows have to be sorted."""
+    held = [b for b in batches if b.num_rows]
+    if not held:
+        return
+    table = pa.Table.from_batches(held).combine_chunks()
+    kinds = table.column("kind").to_numpy()
+    unsettled = np.flatnonzero(kinds <= VARIED)
+    _, anchor = np.unique(table.column("key").to_numpy()[unsettled], return_inverse=True)
+    order, follows = ordered(*(table.column(c).to_numpy()[unsettled] for c in ("context", "doc_id", "version", "start")))
+    distinct = order[~follows]
+    several = (np.bincount(anchor[distinct], minlength=1) > 1) | (np.bincount(anchor, kinds[unsettled] == VARIED, minlength=1) > 0)
+    copy, sort = kinds == COPY, kinds == FURTHER
+    copy[unsettled[order[follows]]] = True
+    sort[unsettled[distinct[several[anchor[distinct]]]]] = True
+    table = table.select(["doc_id", "version", "start", "length"]).append_column("copy", pa.array(copy))
+    yield from table.filter(pa.array(copy | sort)).combine_chunks().to_batches(max_chunksize=100_000)
 
 
 def _leading(data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -98,18 +156,19 @@ def _splitters(docs: DataFrame, buckets: int) -> np.ndarray:
     return np.asarray(found, np.int64).astype(np.uint64) << np.uint64(1)
 
 
+RUNS = "doc_id bigint, version int, start bigint, length int"
 SUFFIXES = "bucket int, doc_id bigint, version int, start bigint, length int, lead int, context binary"
 
 
 def _suffix_rows(splitters: np.ndarray):
-    """Context of each repeated anchor: the bytes that its windows cover."""
+    """The bytes of each context that has to be sorted."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks((b.filter(b.column("spans").is_valid()) for b in batches), block_bytes=ANCHOR_BLOCK):
+        for block in text_blocks((b.filter(b.column("starts").is_valid()) for b in batches), block_bytes=ANCHOR_BLOCK):
             anchors = Anchors(block.data, block.offsets)
-            spans = block.rows.column("spans")
-            marked = spans.flatten().field("at").to_numpy() + np.repeat(block.offsets[:-1], np.diff(spans.offsets))
-            chosen = np.flatnonzero(np.isin(anchors.at, marked))
+            starts = block.rows.column("starts")
+            marked = starts.flatten().to_numpy() + np.repeat(block.offsets[:-1], np.diff(starts.offsets))
+            chosen = np.flatnonzero(np.isin(anchors.first, marked))
             if not len(chosen):
                 continue
             first, row = anchors.first[chosen], anchors.row[chosen]
@@ -201,11 +260,14 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
     texts = versioned(docs)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     splitters = _splitters(docs, partitions * BUCKETS_PER_PARTITION)
-    anchors = repeated(texts.filter("doc_id is not null").mapInArrow(_anchor_rows, OCCURRENCES), with_first=True)
+    contexts = texts.filter("doc_id is not null").mapInArrow(_context_rows, CONTEXTS).repartition("key")
+    # Both uses read the same shuffled contexts.
+    settled = contexts.mapInArrow(_settle, f"{RUNS}, copy boolean")
+    unsorted = settled.filter("not copy").groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts"))
     # Both joins deal the texts in the same way, so Spark shuffles them once.
-    suffixes = texts.join(anchors, ["doc_id", "version"], "left").mapInArrow(_suffix_rows(splitters), SUFFIXES)
-    runs = suffixes.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeated_runs, "doc_id bigint, version int, start bigint, length int")
-    spans = runs.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
+    suffixes = texts.join(unsorted, ["doc_id", "version"], "left").mapInArrow(_suffix_rows(splitters), SUFFIXES)
+    runs = suffixes.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeated_runs, RUNS)
+    spans = runs.unionByName(settled.filter("copy").drop("copy")).groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "length")).alias("runs"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):

@@ -91,8 +91,9 @@ def test_repeated_strings_are_removed_exactly(docs, nothing, texts):
                 covered[k : k + 100] = [True] * 100
             seen.add(data[k : k + 100])
         kept = bytes(b for b, c in zip(data, covered, strict=True) if not c)
-        want[i] = (len(data), sum(covered), hashlib.sha256(kept).hexdigest())
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in suffixes.without_repeated_strings(docs).collect()}
+        n_spans = sum(c and not before for before, c in zip([False, *covered], covered))
+        want[i] = (len(data), sum(covered), n_spans, hashlib.sha256(kept).hexdigest())
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in suffixes.without_repeated_strings(docs).collect()}
     assert got == want
     assert suffixes.without_repeated_strings(nothing).count() == 0
 
