@@ -1,10 +1,11 @@
 """Toxicity scores from two class-conditional Kneser-Ney word models.
 
-One model is learnt from toxic texts, one from ordinary ones.  A word's count is
-discounted, and the mass freed that way goes to its stem (its first bytes), whose
-counts come from all words that share it; how words divide a stem, and stems the rest,
-is counted over both classes.  Rare and unseen expressions therefore say something only
-as far as their relatives do.
+One model is learnt from toxic texts, one from ordinary ones.  Each predicts a word from
+the one before it.  A pair's count is discounted, and the mass freed that way goes to all
+pairs that either class knows, by the word's own share in the class.  A word's freed mass
+goes to its stem (its first bytes), whose counts come from all words that share it; how
+words divide a stem, and stems the rest, is counted over both classes.  Rare and unseen
+expressions therefore say something only as far as their relatives do.
 
 A text's evidence is the difference of its two log-likelihoods per word, together with
 the part that its most telling words have in it, so that a few insults in a long text
@@ -22,14 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from implicit_recs.llm.blocks import Block, Fingerprints, lower_ascii, text_blocks, word_spans
+from implicit_recs.llm.blocks import Block, Fingerprints, lower_ascii, mix, text_blocks, word_spans
 from implicit_recs.plans.checkpoints import written
 
 # The classifier learns from at most this many labelled documents of each class.
 MAX_DOCUMENTS = 8_000
 STEM_BYTES = 5
 DISCOUNT = 0.75
-# Words in fewer training documents are known by their stem only.
+# Words in fewer training documents are known by their stem only, pairs by their second word.
 MIN_DOCUMENTS = 3
 TELLING = 2.0
 THRESHOLD = 0.3
@@ -57,17 +58,46 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
-def _smoothed(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Discounted shares of each class (column), interpolated with ``lower``; the freed mass is the pooled one."""
-    totals = np.maximum(counts.sum(axis=0), 1)
-    freed = DISCOUNT * (counts > 0).sum() / max(counts.sum(), 1)
-    return np.maximum(counts - DISCOUNT, 0) / totals + freed * lower
+def _preceding(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The word before each word; zero at the start of a text."""
+    before = np.roll(words, 1)
+    before[first[:-1][np.diff(first) > 0]] = 0
+    return before
+
+
+def _pairs(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of words together with the one before."""
+    return mix(mix(before + np.uint64(1)) + words)
+
+
+def _distinct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches):
+        words, _, first = _words(block)
+        before, text = _preceding(words, first), np.repeat(np.arange(len(block)), np.diff(first))
+        _, at = np.unique(_pairs(before, words) + mix(text.astype(np.uint64)), return_index=True)
+        columns = (before[at].view(np.int64), words[at].view(np.int64), block.column("toxic")[text[at]].astype(np.int32))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["before", "word", "toxic"])
+
+
+def _smoothed(counts: np.ndarray, lower: np.ndarray, totals: np.ndarray | None = None, kinds: np.ndarray | None = None) -> np.ndarray:
+    """Discounted shares of each class (column), interpolated with ``lower``.
+
+    ``totals`` and ``kinds`` say how often each row's context occurs in each class, and with
+    how many different words; without them all rows have the same context.  If each class's ``lower``
+    sums to one, so do its shares.
+    """
+    if totals is None:
+        totals, kinds = counts.sum(axis=0, keepdims=True), (counts > 0).sum(axis=0, keepdims=True)
+    shares = (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * kinds * lower) / np.maximum(totals, 1)
+    return np.where(totals > 0, shares, lower)
 
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios of known words and stems, sorted by hash, and the logistic curve."""
+    """Log-likelihood ratios of known pairs, words and stems, sorted by hash, and the logistic curve."""
 
+    pairs: np.ndarray
+    pair_ratios: np.ndarray
     words: np.ndarray
     word_ratios: np.ndarray
     stems: np.ndarray
@@ -82,6 +112,9 @@ class ToxicityModel:
         unknown = np.flatnonzero(self.words[at] != words)
         at = np.minimum(np.searchsorted(self.stems, stems[unknown]), len(self.stems) - 1)
         ratios[unknown] = np.where(self.stems[at] == stems[unknown], self.stem_ratios[at], 0)
+        pairs = _pairs(_preceding(words, first), words)
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        ratios = np.where(self.pairs[at] == pairs, self.pair_ratios[at], ratios)
         sums = lambda x: np.diff(np.concatenate([[0.0], np.cumsum(x)])[first])
         n = np.maximum(np.diff(first), 1)
         telling = sums(np.where(ratios > TELLING, ratios, 0))
@@ -102,6 +135,20 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _common_pairs(sample: DataFrame) -> DataFrame:
+    """Pairs of words in ``MIN_DOCUMENTS`` texts or more, with how often and how variedly their first word is followed."""
+    classes = ("ordinary", "toxic")
+    counts = (
+        sample.mapInArrow(_distinct_pairs, "before bigint, word bigint, toxic int")
+        .groupBy("before", "word")
+        .agg(F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic"))
+    )
+    contexts = counts.groupBy("before").agg(
+        *[F.sum(c).alias(f"{c}_total") for c in classes], *[F.count_if(F.col(c) > 0).alias(f"{c}_kinds") for c in classes]
+    )
+    return counts.filter(F.col("ordinary") + F.col("toxic") >= MIN_DOCUMENTS).join(contexts, "before")
+
+
 def fit_toxicity(labelled: DataFrame, max_documents: int = MAX_DOCUMENTS) -> ToxicityModel:
     """Learn from ``labelled (doc_id, text, toxic)``, at most ``max_documents`` of each class, chosen by hash.
 
@@ -128,7 +175,7 @@ def fit_toxicity(labelled: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Tox
     common = counts.filter(F.col("ordinary") + F.col("toxic") >= MIN_DOCUMENTS).toPandas()
     if stems.empty:
         none = np.zeros(1)
-        return ToxicityModel(none.astype(np.uint64), none, none.astype(np.uint64), none, np.zeros(4))
+        return ToxicityModel(*[none.astype(np.uint64), none] * 3, np.zeros(4))
 
     shared = (stems["n_words"] / stems["n_words"].sum()).to_numpy()[:, None]
     stem_shares = _smoothed(stems[["ordinary", "toxic"]].to_numpy(np.float64), shared)
@@ -138,12 +185,24 @@ def fit_toxicity(labelled: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Tox
     word_shares = _smoothed(common[["ordinary", "toxic"]].to_numpy(np.float64), lower)
     common["ratio"] = np.log(word_shares[:, 1] / word_shares[:, 0])
 
+    pairs = _common_pairs(sample.filter("fold != 0")).toPandas()
+    at = common.reset_index().set_index("word")["index"].reindex(pairs["word"]).to_numpy(np.int64)
+    per_class = lambda name: pairs[[f"ordinary{name}", f"toxic{name}"]].to_numpy(np.float64)
+    counts, totals, kinds = (per_class(name) for name in ("", "_total", "_kinds"))
+    # In how many classes a pair occurs, tilted to the words that each class prefers.
+    # With the class's words alone, a pair met three times by chance would look like strong evidence.
+    both = (counts > 0).sum(axis=1, keepdims=True) / kinds.sum(axis=1, keepdims=True)
+    usual = (totals * word_shares[at]).sum(axis=1, keepdims=True) / totals.sum(axis=1, keepdims=True)
+    pair_shares = _smoothed(counts, both * word_shares[at] / usual, totals, kinds)
+    pairs["ratio"] = np.log(pair_shares[:, 1] / pair_shares[:, 0])
+    pairs["pair"] = _pairs(*(pairs[c].to_numpy(np.int64).view(np.uint64) for c in ("before", "word"))).view(np.int64)
+
     def table(frame, key: str) -> tuple[np.ndarray, np.ndarray]:
         keys = frame[key].to_numpy(np.int64).view(np.uint64)
         order = np.argsort(keys)
         return (keys[order], frame["ratio"].to_numpy()[order]) if len(keys) else (np.zeros(1, np.uint64), np.zeros(1))
 
-    model = ToxicityModel(*table(common, "word"), *table(stems, "stem"), np.zeros(4))
+    model = ToxicityModel(*table(pairs, "pair"), *table(common, "word"), *table(stems, "stem"), np.zeros(4))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):

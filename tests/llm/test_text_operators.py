@@ -9,6 +9,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -323,6 +324,26 @@ def test_toxicity_on_unseen_texts(spark, nothing):
     assert {r.score for r in toxicity.score_toxicity(frame.limit(3), empty).collect()} == {0.5}
 
 
+def test_toxicity_hears_the_order_of_words(spark):
+    """Made-up texts of both classes hold the same words; only two of them change places."""
+    rng = random.Random(4)
+    plain = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(1000)]
+    phrases = ("lost get", "get lost")
+    rows = [(i, " ".join([*rng.choices(plain, k=30), phrases[i % 2], *rng.choices(plain, k=30)]), i % 2) for i in range(1000)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit_toxicity(frame.filter("doc_id < 600"))
+    scored = toxicity.score_toxicity(frame.filter("doc_id >= 600"), model).collect()
+    assert sum(r.predicted == r.doc_id % 2 for r in scored) >= 0.95 * len(scored)
+
+
+def test_toxicity_models_are_distributions():
+    counts = np.array([[3.0, 0], [1, 2], [0, 5], [4, 4]])
+    lower = np.array([[0.4, 0.1], [0.3, 0.2], [0.2, 0.3], [0.1, 0.4]])
+    assert toxicity._smoothed(counts, lower).sum(axis=0) == pytest.approx([1, 1])
+    unseen = toxicity._smoothed(counts * [1, 0], lower)
+    assert unseen[:, 1] == pytest.approx(lower[:, 1])
+
+
 def test_toxicity_keeps_the_share_of_toxic_texts(spark):
     """Made-up labels that the words say nothing about: a score can only be the share of toxic texts."""
     rng = random.Random(3)
