@@ -36,6 +36,8 @@ SAMPLE = 20_000
 CELL_ROWS, MAX_CELLS = 1_000, 1_024
 FIRST_CELLS = 4
 BATCH_QUERIES = 50_000
+# Rows of a query and a cell made at a time; each holds the query's vector.
+VISITS_AT_ONCE = 16_384
 
 
 def chi_square_quantile(freedom: int, normal: float) -> float:
@@ -85,6 +87,28 @@ def _fit_cuts(points: np.ndarray, levels: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(dimensions, np.int64), np.array(cuts)
 
 
+@dataclass
+class Cells:
+    """The boxes around the projected vectors of all cells."""
+
+    names: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def visits(self, projection: Projection, queries: pd.DataFrame, first: bool) -> Iterator[pd.DataFrame]:
+        """The cells that each query looks into first, or those that the test leaves after that."""
+        step = max(1, VISITS_AT_ONCE // len(self.names))
+        for start in range(0, len(queries), step):
+            part = queries.iloc[start : start + step]
+            points = projection.points(np.array(part["embedding"].tolist()), queries=True)
+            gaps = np.maximum(np.maximum(self.low - points[:, None], points[:, None] - self.high), 0)
+            gaps = (gaps**2).sum(axis=2)
+            ranks = np.argsort(np.argsort(gaps, axis=1, kind="stable"), axis=1)
+            wanted = ranks < FIRST_CELLS if first else (ranks >= FIRST_CELLS) & (gaps <= part["reach"].to_numpy()[:, None])
+            q, c = np.nonzero(wanted)
+            yield part.iloc[q][["query", "embedding", "reach", "worst"]].assign(cell=self.names[c])
+
+
 def _best(scores: np.ndarray, first_ids: np.ndarray, k: int) -> np.ndarray:
     """Indices of the ``k`` largest scores, ties to the smaller id."""
     if len(scores) > 4 * k:
@@ -141,7 +165,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, seed: int = 2) -> DataFra
         F.array(*[F.max(F.col("point")[d]) for d in range(DIRECTIONS)]).alias("high"),
     )
     cells = bounds.toPandas()  # at most MAX_CELLS rows
-    low, high, names = np.array(cells["low"].tolist()), np.array(cells["high"].tolist()), cells["cell"].to_numpy()
+    boxes = Cells(cells["cell"].to_numpy(), np.array(cells["low"].tolist()), np.array(cells["high"].tolist()))
 
     rows = usable.filter(is_query & (F.size("embedding") == size)).select("vec_id", "key", "embedding").distinct()
     queries = cut_lineage(rows.groupBy("key", "embedding").agg(F.min("vec_id").alias("query")))
@@ -151,19 +175,9 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, seed: int = 2) -> DataFra
     quantile = chi_square_quantile(DIRECTIONS, CERTAINTY)
 
     def visits(first: bool):
-        """The cells that each query looks into first, or those that the test leaves after that."""
-
         def choose(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
-                for start in range(0, len(frame), 1000):
-                    part = frame.iloc[start : start + 1000]
-                    points = projection.points(np.array(part["embedding"].tolist()), queries=True)
-                    gaps = np.maximum(np.maximum(low - points[:, None], points[:, None] - high), 0)
-                    gaps = (gaps**2).sum(axis=2)
-                    ranks = np.argsort(np.argsort(gaps, axis=1, kind="stable"), axis=1)
-                    wanted = ranks < FIRST_CELLS if first else (ranks >= FIRST_CELLS) & (gaps <= part["reach"].to_numpy()[:, None])
-                    q, c = np.nonzero(wanted)
-                    yield part.iloc[q][["query", "embedding", "reach", "worst"]].assign(cell=names[c])
+                yield from boxes.visits(projection, frame, first)
 
         return choose
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
+from implicit_recs.llm import neighbours
 from implicit_recs.llm.neighbours import nearest
 
 
@@ -32,3 +34,13 @@ def test_recall_and_order(spark):
 
 def test_no_vectors(spark):
     assert nearest(spark.createDataFrame([], "vec_id bigint, embedding array<float>"), F.lit(True)).count() == 0
+
+
+def test_queries_that_look_into_every_cell_go_there_in_small_steps():
+    rng = np.random.default_rng(2)
+    cells = neighbours.Cells(np.arange(512), np.full((512, 8), -9.0), np.full((512, 8), 9.0))
+    projection = neighbours.Projection(rng.standard_normal((17, 8)), 1.0, np.zeros(0, np.int64), np.zeros(0))
+    queries = pd.DataFrame({"query": range(500), "embedding": list(rng.standard_normal((500, 16))), "reach": np.inf, "worst": -np.inf})
+    steps = [len(part) for part in cells.visits(projection, queries, False)]
+    assert sum(steps) == 500 * (512 - neighbours.FIRST_CELLS)
+    assert max(steps) <= neighbours.VISITS_AT_ONCE
