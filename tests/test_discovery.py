@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from implicit_recs.operators import topk, variety
+from implicit_recs.operators import longest, topk, variety
 from implicit_recs.operators.als import load_model, save_model, train_implicit_als
 from implicit_recs.operators.fold_in import fold_in
 from implicit_recs.operators.similarity import similar_items
@@ -46,6 +46,37 @@ def test_most_blocks_are_never_visited(spark):
     assert boxes.visits(users, wanted, floors).sum() <= 8
 
 
+@pytest.mark.parametrize("held", [1, 100, 500])
+def test_best_new_items_equal_scoring_all_pairs(spark, monkeypatch, held):
+    monkeypatch.setattr(longest, "HELD_ITEMS", held)
+    monkeypatch.setattr(longest, "STEP_ITEMS", 16)
+    rng = np.random.default_rng(3)
+    users, items = rng.integers(-3, 4, (40, 3)) / 2, rng.integers(-3, 4, (500, 3)) / 2
+    items[100:] /= 8
+    known = {(u, k) for u in range(40) for k in rng.choice(500, rng.choice([0, 3, 80, 498]), replace=False).tolist()}
+    u = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(users)], "user int, features array<double>")
+    i = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(items)], "item int, features array<double>")
+    pairs = spark.createDataFrame([*known, *list(known)[:9]], "user int, item int")
+    scores = users @ items.T
+    for hidden, frame in ((known, pairs), (set(), None)):
+        want = []
+        for user in range(40):
+            best = sorted((k for k in range(500) if (user, k) not in hidden), key=lambda k: (-scores[user, k], k))[:5]
+            want += [(user, place + 1, k, scores[user, k]) for place, k in enumerate(best)]
+        assert sorted(tuple(r) for r in longest.best_new_items(u, i, 5, frame).collect()) == want
+
+
+def test_long_items_settle_users_of_trained_factors():
+    rng = np.random.default_rng(4)
+    # Lengths fall as they do in trained factors: few items are popular.
+    items = rng.normal(size=(5000, 10)) / np.arange(1, 5001)[:, None] ** 0.7
+    items = items[np.argsort(-np.linalg.norm(items, axis=1))]
+    held = longest.LongestItems(np.arange(1000), items[:1000], float(np.linalg.norm(items[1000])))
+    rows, places, _, settled = held.best(users := rng.normal(size=(200, 10)), 5)
+    assert settled.all()
+    assert np.array_equal(places.reshape(200, 5), np.argsort(-(users @ items.T), axis=1)[:, :5])
+
+
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_similar_items_equal_comparing_all_pairs(spark, seed):
     rng = random.Random(seed)
