@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from implicit_recs.functions.vectors import dot
-from implicit_recs.operators.indexing import positions_within
+from implicit_recs.operators.longest import best_new_items
 from implicit_recs.operators.scoring import Scorer
-from implicit_recs.plans.checkpoints import cut_lineage
 
 
 def candidate_items(items: DataFrame, user: int) -> DataFrame:
@@ -64,15 +61,14 @@ def top_n_from_model(model: ALSModel, user: int, n: int = 10) -> DataFrame:
     return _number(top, order).select("rank", "item", "prediction")
 
 
-def recommend_for_all_users(model: ALSModel, n: int = 5) -> DataFrame:
-    """Every user's top ``n`` items from the model: ``(user, rank, item, prediction)``.
+def _best_from_model(model: ALSModel, users: DataFrame, n: int, known: DataFrame | None = None) -> DataFrame:
+    items = model.itemFactors.select(F.col("id").alias("item"), "features")
+    return best_new_items(users, items, int(n), known).withColumn("prediction", F.col("prediction").cast("float"))
 
-    Spark's blocked top-k: user and item factors are grouped into blocks,
-    each block pair is scored as a matrix product, and only ``n`` candidates
-    per user and block survive before the final per-user merge.
-    """
-    recs = model.recommendForAllUsers(int(n))
-    return _explode_recommendations(recs)
+
+def recommend_for_all_users(model: ALSModel, n: int = 5) -> DataFrame:
+    """Every user's top ``n`` items from the model: ``(user, rank, item, prediction)``, ties by ascending item."""
+    return _best_from_model(model, model.userFactors.select(F.col("id").alias("user"), "features"), n)
 
 
 def recommend_for_users(model: ALSModel, users: DataFrame, n: int = 5) -> DataFrame:
@@ -82,28 +78,9 @@ def recommend_for_users(model: ALSModel, users: DataFrame, n: int = 5) -> DataFr
 
 
 def recommend_new_items(model: ALSModel, known: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:
-    """Top ``n`` items that each user of ``users.user`` has no row for in ``known (user, item)``.
-
-    A user with k known items needs the best ``n + k`` at most.  Users are scored in
-    groups whose k is alike, so the rows made stay in proportion to ``known``.
-    """
-    pairs = known.select("user", "item").distinct()
-    counts = pairs.groupBy("user").agg(F.count("*").alias("_k"))
-    sized = cut_lineage(
-        users.select("user").distinct().join(counts, "user", "left").select(
-            "user", F.ceil(F.log2(F.coalesce("_k", F.lit(0)) + F.lit(1))).cast("int").alias("_size")
-        )
-    )
-    sizes = [r["_size"] for r in sized.select("_size").distinct().collect()]
-    ranked = [recommend_for_users(model, sized.filter(F.col("_size") == size), n + 2**size - 1) for size in sorted(sizes)]
-    if not ranked:
-        ranked = [recommend_for_users(model, sized, n)]
-    new = reduce(DataFrame.unionByName, ranked).join(pairs, ["user", "item"], "left_anti")
-    return (
-        positions_within(new, ["user"], "rank", "_place")
-        .filter(F.col("_place") < n)
-        .select("user", (F.col("_place") + 1).cast("int").alias("rank"), "item", "prediction")
-    )
+    """Top ``n`` items that each user of ``users.user`` has no row for in ``known (user, item)``."""
+    asked = model.userFactors.select(F.col("id").alias("user"), "features").join(users.select("user"), "user", "left_semi")
+    return _best_from_model(model, asked, n, known)
 
 
 def _explode_recommendations(recs: DataFrame) -> DataFrame:
