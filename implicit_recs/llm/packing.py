@@ -29,6 +29,8 @@ LENGTHS = (512, 1024, 2048, 4096)
 # Fixed cost of a sequence, in tokens: what makes many short ones dearer than a long one.
 SEQUENCE_COST = 16
 PORTION_BYTES = 32 << 20
+# Finding a text's tokens takes many times the memory of the text.
+CUT_BLOCK = 1 << 20
 
 PACKED = pa.schema(
     [
@@ -124,6 +126,14 @@ def _cut_by_tokens(block: Block, longest: int, counter: TokenCounter) -> Iterato
             at = to
 
 
+def _pieces(batches: Iterator[pa.RecordBatch], longest: int, counter: TokenCounter | None) -> Iterator[list[tuple[int, int, int, str]]]:
+    """(doc_id, first token, number of tokens, text) of the pieces of one block after the other."""
+    for block in text_blocks(batches, block_bytes=CUT_BLOCK):
+        doc_ids = block.rows.column("doc_id").to_pylist()
+        cut = _cut_by_tokens(block, longest, counter) if counter else _cut_by_words(block, longest)
+        yield [(doc_ids[row], first, n, text) for row, first, n, text in cut]
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str | None = None,
@@ -160,11 +170,9 @@ def pack_documents(
             for first in range(0, len(rows), 1000):
                 yield pa.RecordBatch.from_pylist(rows[first : first + 1000], schema=PACKED)
 
-        for block in text_blocks(batches):
-            doc_ids = block.rows.column("doc_id").to_pylist()
-            for row, first, n, text in _cut_by_tokens(block, longest, counter) if counter else _cut_by_words(block, longest):
-                pieces.append((doc_ids[row], first, n, text))
-                held += len(text)
+        for found in _pieces(batches, longest, counter):
+            pieces += found
+            held += sum(len(piece[3]) for piece in found)
             if held >= portion_bytes:
                 yield from flush()
         if pieces:

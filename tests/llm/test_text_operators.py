@@ -8,8 +8,10 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -353,3 +355,17 @@ def test_toxicity_keeps_the_share_of_toxic_texts(spark):
     model = toxicity.fit_toxicity(frame.filter("doc_id < 3000"), max_documents=300)
     scored = toxicity.score_toxicity(frame.filter("doc_id >= 3000"), model)
     assert scored.agg(F.avg("score")).collect()[0][0] == pytest.approx(0.1, abs=0.05)
+
+
+def test_packing_cuts_texts_in_small_blocks(tokenizer_path):
+    pytest.importorskip("tokenizers")
+    with open(tokenizer_path, encoding="utf-8") as file:
+        counter = tokens.TokenCounter(file.read())
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(400)), "text": [f"{i} one more line of text " * 400 for i in range(400)]})
+    list(packing._pieces([batch.slice(0, 1)], 4096, counter))
+    tracemalloc.start()
+    found = sum(sum(piece[2] for piece in block) for block in packing._pieces([batch], 4096, counter))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == counter.pieces(batch.column("text").to_pylist())[1].sum()
+    assert peak < 150 << 20
