@@ -2,17 +2,37 @@
 
 The folder is the context's checkpoint folder: the one named in
 ``spark.checkpoint.dir`` or set with ``SparkContext.setCheckpointDir``.
-Nothing here changes the session's settings.
+
+What a table was shuffled for is removed from the executors' disks as soon as the table is
+stored, so a job of many steps takes the disk of its largest step, not of all of them.
+Only the setting for that is changed, and only while a table is being stored.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries planned and run inside leave no shuffle files behind."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, None)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_CONF)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
 
 
 def shared_checkpoint_dir(spark: SparkSession) -> str | None:
@@ -34,7 +54,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     if shared_checkpoint_dir(df.sparkSession) is None:
         return df.persist(StorageLevel.MEMORY_AND_DISK)
-    return df.checkpoint(eager=True)
+    with shuffles_removed(df.sparkSession):
+        # A plan of its own: the setting holds for queries that are planned under it.
+        return df.select("*").checkpoint(eager=True)
 
 
 def shared_scratch_dir(spark: SparkSession) -> str:
@@ -60,5 +82,6 @@ def written(df: DataFrame, name: str) -> DataFrame:
     Cheaper on disk than ``cut_lineage`` for wide rows, and later reads prune columns.
     """
     path = fresh_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
