@@ -11,7 +11,8 @@ Texts are read once, into blocks that hold each distinct word once and the texts
 references to them.  Counts are then summed and looked up by distinct word and block
 instead of by word, so frequent words weigh no more than rare ones.  Contexts are counted the
 same way, one length after the other; each length only takes up contexts that the
-shorter one found to be frequent.  The tree is never in one place.
+shorter one found to be frequent.  The tree is never in one place.  Blocks stay where they are
+stored; only words, contexts and the answers to them are shuffled.
 """
 
 from __future__ import annotations
@@ -28,10 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from implicit_recs.llm.blocks import Fingerprints, lower_ascii, mix, text_blocks, word_spans
-from implicit_recs.plans.checkpoints import written
+from implicit_recs.plans.checkpoints import written, written_by
 
-# Contexts are up to this many words long and occur at least so often.
-DEPTH, MIN_COUNT = 4, 4
+# Contexts are kept if they occur at least so often.
+MIN_COUNT = 4
+# Contexts are up to four words long.  Those of each length are counted in so many turns, to hold less on disk at a time.
+TURNS = (2, 2, 1, 1)
 # Contexts are dealt over more buckets when there are more tokens than this for each.
 BUCKET_TOKENS = 10_000_000
 CODED_BYTES = 2 << 20
@@ -46,12 +49,19 @@ CODED = (
 
 def _packed(values: np.ndarray) -> bytes:
     """Compressed bytes of an array: what is shuffled is mostly small numbers."""
-    return pa.compress(np.ascontiguousarray(values).tobytes(), "zstd", asbytes=True)
+    return values.nbytes.to_bytes(8, "little") + pa.compress(np.ascontiguousarray(values), "zstd", asbytes=True)
 
 
 def _unpacked(held: bytes, kind: type) -> np.ndarray:
-    with pa.input_stream(pa.py_buffer(held), compression="zstd") as stream:
-        return np.frombuffer(stream.read(), kind)
+    return np.frombuffer(pa.decompress(memoryview(held)[8:], int.from_bytes(held[:8], "little"), "zstd"), kind)
+
+
+def _sorted_order(keys: np.ndarray, strings: np.ndarray) -> np.ndarray:
+    """An order by key in which equal strings stand together; it depends on the values only."""
+    order = np.argsort(keys)
+    same = keys[order[1:]] == keys[order[:-1]]
+    # Halves of hashes that collide are rare, so a second key is seldom needed.
+    return np.lexsort((strings, keys)) if (strings[order[1:]] != strings[order[:-1]])[same].any() else order
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,13 +186,18 @@ class Walk:
 
     def _lengthen(self, strings: np.ndarray, counts: np.ndarray) -> None:
         """Let the string that ends before each token be its context, if it is frequent."""
-        contexts = np.roll(strings, 1)
         self.open = np.flatnonzero(np.roll(counts, 1) >= MIN_COUNT)
-        contexts = contexts[self.open]
+        self.contexts = np.roll(strings, 1)[self.open]
+
+    def arrange(self, turn: int = 0, turns: int = 1) -> None:
+        """Sort the tokens with a frequent context by context and word, only those whose context has its ``turn``."""
+        half, contexts = np.uint64(32), self.contexts
+        if turns > 1:
+            due = ((contexts >> half) * np.uint64(turns)) >> half == turn
+            self.open, contexts = self.open[due], contexts[due]
         strings = mix(contexts + self.words[self.open] * np.uint64(0x9E3779B97F4A7C15))
         # Where halves of hashes collide, a string may come up twice; it then gets the same answer twice.
-        half = np.uint64(32)
-        self.order = np.argsort((contexts >> half << half) | (strings >> half), kind="stable")
+        self.order = _sorted_order((contexts >> half << half) | (strings >> half), strings)
         self.strings, self.contexts = strings[self.order], contexts[self.order]
         changes = lambda x: np.append(True, x[1:] != x[:-1])[: len(x)]
         new_context = changes(self.contexts)
@@ -192,6 +207,7 @@ class Walk:
 
     def step(self, counts: np.ndarray, totals: np.ndarray, kinds: np.ndarray) -> None:
         """Predict from the current contexts, given the counts of each string, and of what follows each kept context."""
+        self.arrange()
         at = self.open[self.order]
         count, total, kind = counts[self.string_of], totals[self.context_of], kinds[self.context_of]
         self.shares[at] = np.where(total > 0, (count + kind * self.shares[at]) / np.maximum(total + kind, 1), self.shares[at])
@@ -203,22 +219,25 @@ class Walk:
     def follow(self, found: list[dict] | None) -> Walk:
         """Take all steps for which counts were ``found``."""
         for _, parts in groupby(found or (), key=lambda part: part["depth"]):
-            parts = list(parts)
-            self.step(*(np.concatenate([_unpacked(p[name], np.int32) for p in parts]) for name in ("counts", "totals", "kinds")))
+            answers = [_unpacked(part["answers"], np.int32) for part in parts]
+            # An answer is the number of contexts, their totals and kinds, and the counts of strings.
+            totals, kinds, counts = zip(*(np.split(a[1:], [a[0], 2 * a[0]]) for a in answers), strict=True)
+            self.step(*(np.concatenate(x) for x in (counts, totals, kinds)))
         return self
 
 
 ASKED = "bucket int, block bigint, contexts binary, sizes binary, strings binary, counts binary, surprise binary"
-FOUND = "block bigint, bucket int, counts binary, totals binary, kinds binary"
+FOUND = "block bigint, bucket int, answers binary"
 
 
-def _ask(root: Root, buckets: int):
-    """The distinct contexts of each block with the words that follow them, packed into a row for each bucket."""
+def _ask(root: Root, buckets: int, turn: int, turns: int):
+    """The distinct contexts of each block with the words that follow them, packed into a row for each bucket of this turn."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 walk = Walk(batch, row, root).follow(batch.column("found")[row].as_py())
+                walk.arrange(turn, turns)
                 if not len(walk.open):
                     continue
                 contexts, at = walk.contexts[walk.first_context], walk.open[walk.order]
@@ -252,7 +271,11 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = lambda name, kind: [_unpacked(r[name], kind) for r in rows]
         asked, strings = held("contexts", np.uint64), held("strings", np.uint64)
         contexts = np.repeat(np.concatenate(asked), np.concatenate(held("sizes", np.int32)))
-        _, at, inverse = np.unique(np.concatenate(strings), return_index=True, return_inverse=True)
+        together = np.concatenate(strings)
+        order = np.argsort(together)
+        first = np.append(True, together[order[1:]] != together[order[:-1]])
+        at, inverse = order[first], np.empty(len(order), np.int64)
+        inverse[order] = np.cumsum(first) - 1
         counts = np.bincount(inverse, np.concatenate(held("counts", np.int32)))
         lower = -np.concatenate(held("surprise", np.uint16))[at].astype(np.float64) / 1000
         keys, owner = np.unique(contexts[at], return_inverse=True)
@@ -268,10 +291,9 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.split(counts.astype(np.int32)[inverse], np.cumsum([len(s) for s in strings])[:-1])
         for row, own, own_sums in zip(rows, asked, sums, strict=True):
             place = np.searchsorted(keys, own)
-            packed = [pa.array([_packed(x)]) for x in (own_sums, totals[place], kinds[place])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([row["block"]]), pa.array([bucket], pa.int32()), *packed], ["block", "bucket", "counts", "totals", "kinds"]
-            )
+            answers = np.concatenate([np.array([len(own)], np.int32), totals[place], kinds[place], own_sums])
+            columns = [pa.array([row["block"]]), pa.array([bucket], pa.int32()), pa.array([_packed(answers)])]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "bucket", "answers"])
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -281,10 +303,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     its end only.  Returns ``doc_id, held_out, n_tokens, n_known, train_tokens,
     base_score, score``, one row for each of ``docs``.
     """
-    coded = written(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", "held_out").mapInArrow(_encode, CODED), "coded-texts")
+    coded = written_by(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", "held_out").mapInArrow(_encode, CODED), "block", "coded-texts")
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     split = coded.select("block", "words", "counts").mapInArrow(_split_words(buckets), "bucket int, block bigint, words binary, at binary, counts binary")
-    summed = written(split.repartition("bucket").mapInArrow(_sum_words, "block bigint, at binary, counts binary, tokens bigint, n_words bigint, once bigint"), "word-counts")
+    summed = split.repartition("bucket").mapInArrow(_sum_words, "block bigint, at binary, counts binary, tokens bigint, n_words bigint, once bigint")
+    summed = written_by(summed, "block", "word-counts")
     total = lambda name: F.coalesce(F.sum(name), F.lit(0))
     root = Root(*summed.agg(total("tokens"), total("n_words"), total("once")).collect()[0])
     pairs = F.sort_array(F.collect_list(F.struct("at", "counts")))
@@ -297,14 +320,16 @@ def score_texts(docs: DataFrame) -> DataFrame:
         """The blocks with the answers to their contexts so far, shortest contexts first."""
         if not levels:
             return ready.withColumn("found", F.lit(None).cast("array<struct<depth: int>>"))
-        answers = reduce(DataFrame.unionByName, [x.withColumn("depth", F.lit(i)) for i, x in enumerate(levels)])
-        answer = F.struct("depth", "bucket", "counts", "totals", "kinds")
-        return ready.join(answers.groupBy("block").agg(F.sort_array(F.collect_list(answer)).alias("found")), "block", "left")
+        found = F.sort_array(F.collect_list(F.struct("depth", "turn", "bucket", "answers"))).alias("found")
+        return ready.join(reduce(DataFrame.unionByName, levels).groupBy("block").agg(found), "block", "left")
 
     levels: list[DataFrame] = []
-    for _ in range(DEPTH):
-        asked = with_found(levels).mapInArrow(_ask(root, buckets), ASKED)
-        levels.append(written(asked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_grow, FOUND), "contexts"))
+    for depth, turns in enumerate(TURNS):
+        asked = with_found(levels)
+        for turn in range(turns):
+            contexts = asked.mapInArrow(_ask(root, buckets, turn, turns), ASKED).repartition("bucket").sortWithinPartitions("bucket")
+            answers = written(contexts.mapInArrow(_grow, FOUND), "contexts")
+            levels.append(answers.withColumns({"depth": F.lit(depth), "turn": F.lit(turn)}))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -85,3 +85,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     with shuffles_removed(df.sparkSession):
         df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def written_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Like ``written``, with equal keys kept together, so that joins and groups by ``key`` need no shuffle.
+
+    Spark only knows how rows are dealt for tables with a name, so the table is entered in the session's catalog.
+    """
+    spark = df.sparkSession
+    path, parts = fresh_path(spark, name), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = path.rsplit("/", 1)[-1].replace("-", "_")
+    with shuffles_removed(spark):
+        writer = df.repartition(parts, key).write.format("parquet").option("compression", "zstd").option("path", path)
+        writer.bucketBy(parts, key).saveAsTable(table)
+    return spark.table(table)

@@ -201,6 +201,21 @@ def test_word_order_counts(spark):
         assert got[i + 1].score / got[i + 1].n_tokens < -0.9
 
 
+def test_scoring_leaves_texts_where_they_are_stored(docs, spark, capsys, monkeypatch):
+    split = docs.withColumn("held_out", F.col("doc_id") % 3 == 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scored = language_model.score_texts(split)
+        scored.explain()
+        expected = sorted(scored.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Only the answers to contexts are dealt anew.
+    assert capsys.readouterr().out.count("Exchange") == 1
+    monkeypatch.setattr(language_model, "TURNS", (3, 1, 2, 1))
+    assert sorted(language_model.score_texts(split).collect()) == expected
+
+
 @pytest.fixture(scope="module")
 def tokenizer_path():
     if "TOKENIZER_DIR" not in os.environ:
